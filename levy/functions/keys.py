@@ -30,7 +30,7 @@ def utc_date(ts: Column) -> Column:
 def period_from_name(file_name: Column) -> Column:
     """Date in the first run of exactly eight digits of a file name (yyyymmdd)."""
     digits = F.regexp_extract(file_name, r"(?<![0-9])([0-9]{8})(?![0-9])", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def hours_between(start_date: Column, ts: Column) -> Column:

@@ -19,7 +19,7 @@ PLAIN_FIELD = r'[^,"]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
 LINE_GRAMMAR = f"^{FIELD}(?:,{FIELD})*+$"
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def strip_trailing_cr(c: Column) -> Column:

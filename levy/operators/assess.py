@@ -89,3 +89,24 @@ def assess(readings: DataFrame, lookups: Lookups) -> DataFrame:
         .withColumn("branch", clamp_branch(F.col("base"), F.col("floor_amount"), F.col("cap_amount")))
         .withColumn("tax", to_cents(F.col("bounded")))
     )
+
+
+def assess_both(readings: DataFrame, corrected: Lookups, as_written: Lookups) -> DataFrame:
+    """Both rule sets in one pass over the readings (no join of two assessments).
+
+    Adds tax_corrected, branch_corrected, tax_as_written, branch_as_written
+    and cap_found_as_written next to the reading columns.
+    """
+    first = assess(readings, corrected)
+    first = first.select(
+        *readings.columns,
+        F.col("tax").alias("tax_corrected"),
+        F.col("branch").alias("branch_corrected"),
+    )
+    second = assess(first, as_written)
+    return second.select(
+        *first.columns,
+        F.col("tax").alias("tax_as_written"),
+        F.col("branch").alias("branch_as_written"),
+        F.col("cap_found").alias("cap_found_as_written"),
+    )
