@@ -108,19 +108,29 @@ def running_max(df: DataFrame, order: Sequence[str | Column], value: str, name:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Multi-pass algorithms use it so that each pass reads a stored table
+    instead of recomputing the whole upstream plan.
+    """
+    return df.checkpoint(eager=True)
+
+
 def exact_quantiles(
     df: DataFrame, group: Sequence[str], value: str, probabilities: dict[str, float], tie_break: Sequence[str]
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position p·(n−1).
 
     Returns one row per group with ``n`` and one double column per entry of
-    ``probabilities``.  Only the two neighbouring rows of each position are
-    kept after ranking, so no group is ever collected in one place.
+    ``probabilities``.  Rows are ranked with :func:`rank_within`; only the two
+    neighbouring ranks of each position are kept, so at most
+    2·len(probabilities) values per group are ever brought together.
     """
     group = list(group)
-    ranked = rank_within(df.filter(F.col(value).isNotNull()), group, [value, *tie_break])
-    sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    wanted = sizes
+    base = materialize(df.filter(F.col(value).isNotNull()).select(*group, value, *tie_break))
+    ranked = rank_within(base, group, [value, *tie_break])
+    wanted = base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
     for label, p in probabilities.items():
         pos = (F.col("n") - 1) * F.lit(p)
         wanted = wanted.withColumn(f"_pos_{label}", pos).withColumn(f"_lo_{label}", F.floor(pos).cast("long")).withColumn(
@@ -130,17 +140,14 @@ def exact_quantiles(
         F.array(*[F.col(f"_{side}_{label}") for label in probabilities for side in ("lo", "hi")])
     )
     needs = wanted.select(*group, F.explode(needed_ranks).alias("rank0"))
-    picked = join_null_safe(ranked, needs, [*group, "rank0"], "left_semi").select(
-        *group, "rank0", F.col(value).cast("double").alias("_v")
+    picked = join_null_safe(ranked, needs, [*group, "rank0"], "left_semi")
+    values = picked.groupBy(*group).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank0", F.col(value).cast("double")))).alias("_vals")
     )
-    out = wanted
+    out = join_null_safe(wanted, values, group, "left")
     for label in probabilities:
-        lo = picked.select(*group, F.col("rank0").alias(f"_lo_{label}"), F.col("_v").alias(f"_vlo_{label}"))
-        hi = picked.select(*group, F.col("rank0").alias(f"_hi_{label}"), F.col("_v").alias(f"_vhi_{label}"))
-        out = join_null_safe(out, lo, [*group, f"_lo_{label}"], "left")
-        out = join_null_safe(out, hi, [*group, f"_hi_{label}"], "left")
+        lo = F.element_at(F.col("_vals"), F.col(f"_lo_{label}"))
+        hi = F.element_at(F.col("_vals"), F.col(f"_hi_{label}"))
         frac = F.col(f"_pos_{label}") - F.col(f"_lo_{label}")
-        out = out.withColumn(
-            label, F.col(f"_vlo_{label}") + frac * (F.col(f"_vhi_{label}") - F.col(f"_vlo_{label}"))
-        )
+        out = out.withColumn(label, lo + frac * (hi - lo))
     return out.select(*group, "n", *probabilities.keys())

@@ -114,7 +114,7 @@ class CommittedTables:
     """Tables written per batch, made visible all at once by a commit record.
 
     ``write(batch, {"taxes": df, "audit": df2})`` writes each table in the
-    given order into ``<root>/<name>/batch=<batch>/attempt=<id>`` and then
+    given order (``batch`` must not look like a number) into ``<root>/<name>/batch=<batch>/attempt=<id>`` and then
     records the commit.  A batch already committed is skipped, so replaying
     it after a failure adds nothing; an attempt cut off before its commit is
     never read.
@@ -140,7 +140,8 @@ class CommittedTables:
     def write(self, batch: str, tables: Mapping[str, DataFrame], on_written=None) -> bool:
         if self.is_committed(batch):
             return False
-        attempt = uuid.uuid4().hex
+        # Letters keep partition discovery from reading the folder values as numbers.
+        attempt = f"a{uuid.uuid4().hex}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch}/attempt={attempt}")
             if on_written is not None:
@@ -149,14 +150,18 @@ class CommittedTables:
         record.coalesce(1).write.mode("append").parquet(self._commits)
         return True
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Rows of committed attempts only."""
+    def read_with_batch(self, name: str, schema: str | None = None) -> DataFrame:
+        """Rows of committed attempts only, with their ``batch``."""
         path = f"{self.root}/{name}"
         try:
-            data = self.spark.read.parquet(path)
+            data = self.spark.read.option("basePath", path).parquet(path)
         except Exception:
             if schema is None:
                 raise
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], f"{schema}, batch string")
         data = data.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
-        return data.join(F.broadcast(self.committed()), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        return data.join(F.broadcast(self.committed()), ["batch", "attempt"], "left_semi").drop("attempt")
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Rows of committed attempts only."""
+        return self.read_with_batch(name, schema).drop("batch")

@@ -195,3 +195,13 @@ def restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "registro_id", "tax_calculada", F.col("tax").alias("corrected_tax"),
         (F.col("tax_calculada") - F.col("tax")).cast("decimal(19,2)").alias("difference"),
     )
+
+
+def rewrite_deduped(spark: SparkSession, ledger_root: str) -> str:
+    """Rewrite a versioned ledger without rerun duplicates, as its new version.
+
+    Earlier versions stay on disk untouched; readers take the newest.
+    """
+    from levy.operators.sinks import read_latest, write_version
+
+    return write_version(dedupe_ledger(read_latest(spark, ledger_root)), ledger_root)

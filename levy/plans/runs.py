@@ -115,7 +115,7 @@ def run_assessment(
         *[c for c in LEDGER_COLUMNS if c not in ("id", "registro_id", "anio", "destino", "estrato", "consumo", "tax_calculada")],
     )
     store = CommittedTables(spark, f"{out_dir}/committed")
-    batch = run_id or uuid.uuid4().hex
+    batch = f"r{run_id or uuid.uuid4().hex}"
     if not store.is_committed(batch):
         taxes_dir = f"{out_dir}/staged-taxes-{uuid.uuid4().hex[:8]}"
         taxes.write.mode("errorifexists").parquet(taxes_dir)

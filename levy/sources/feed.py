@@ -96,25 +96,29 @@ LAYOUT_COLUMNS = (
 
 
 def distinct_lines(feed_lines: DataFrame, bucket_span: int = BUCKET_SPAN) -> DataFrame:
-    """Lines after the header, copies removed, hash-partitioned by (file, bucket).
+    """Non-empty lines after the header, copies removed, numbered inside their bucket.
 
-    ``text`` is the line without one trailing CR; empty lines are kept here
-    and flagged by ``is_data``.
+    Lines are hash-partitioned by (file, bucket) and sorted by line_no inside
+    each bucket.  In that one sorted pass ``dense_rank`` numbers the distinct
+    line numbers and ``lag`` spots repeated copies, which are dropped.
+    ``text`` is the line without one trailing CR.
     """
+    in_bucket = Window.partitionBy("file_name", "bucket").orderBy("line_no")
     return (
         feed_lines.filter(F.col("line_no") > 0)
         .withColumn("bucket", F.floor(F.col("line_no") / F.lit(bucket_span)).cast("long"))
-        .repartition("file_name", "bucket")
-        .dropDuplicates(["file_name", "bucket", "line_no"])
         .withColumn("text", strip_trailing_cr(F.col("line")))
-        .withColumn("is_data", F.col("text") != "")
+        # Stated here so both consumers of the shuffle carry the same filter
+        # and Spark reuses one exchange instead of shuffling the lines twice.
+        .filter(F.col("bucket").isNotNull() & F.col("file_name").isNotNull() & (F.col("text") != ""))
+        .repartition("file_name", "bucket")
+        .withColumn("rank_in_bucket", F.dense_rank().over(in_bucket))
+        .withColumn("_previous", F.lag("line_no").over(in_bucket))
+        .filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("line_no")))
+        .drop("_previous")
     )
 
 
-def _field(fields: Column, position: Column) -> Column:
-    return F.when(position > 0, unquote(F.try_element_at(fields, position)))
-
-
 def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int = BUCKET_SPAN) -> DataFrame:
     """Every distinct non-empty data line of every input file, parsed.
 
@@ -124,30 +128,39 @@ def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int =
     estrato, consumo and observacion (null on malformed lines and on rejected
     files).
     """
-    lines = distinct_lines(feed_lines, bucket_span).filter("is_data").drop("is_data")
-    per_bucket = lines.groupBy("file_name", "bucket").agg(F.count(F.lit(1)).alias("bucket_lines"))
+    ranked = distinct_lines(feed_lines, bucket_span)
+    per_bucket = ranked.groupBy("file_name", "bucket").agg(F.max("rank_in_bucket").cast("long").alias("bucket_lines"))
     earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         per_bucket.withColumn("bucket_offset", F.coalesce(F.sum("bucket_lines").over(earlier), F.lit(0)))
         .join(file_layouts(feed_files, feed_lines).select("file_name", *LAYOUT_COLUMNS), "file_name")
         .drop("bucket_lines")
     )
-    in_bucket = Window.partitionBy("file_name", "bucket").orderBy("line_no")
-    ranked = lines.withColumn("rank_in_bucket", F.row_number().over(in_bucket))
-    joined = ranked.join(offsets, ["file_name", "bucket"]).withColumn(
+    # The offsets (one row per bucket) are the build side; the lines keep
+    # their (file, bucket) partitioning and are never broadcast or reshuffled.
+    joined = ranked.join(offsets.hint("shuffle_hash"), ["file_name", "bucket"]).withColumn(
         "row_index", F.col("bucket_offset") + F.col("rank_in_bucket") - 1
     )
-    fields = split_fields(F.col("text"))
+    fields = F.col("_fields")
     n = F.size(fields)
     problem = (
         F.when(fields.isNull(), F.lit("unbalanced quote"))
         .when(n < F.col("n_fields"), F.lit("too few fields"))
         .when(n > F.col("n_fields"), F.lit("too many fields"))
     )
-    parsed = joined.withColumn("_fields", fields).withColumn("problem", problem)
+    # Split once; the problem and every field read the stored array.
+    parsed = joined.withColumn("_fields", split_fields(F.col("text"))).select("*", problem.alias("problem"))
     usable = F.col("accepted") & F.col("problem").isNull()
-    for name in (*FIELD_NAMES, FREE_TEXT_COLUMN):
-        parsed = parsed.withColumn(name, F.when(usable, _field(F.col("_fields"), F.col(f"pos_{name}"))))
+    # Pick each raw field once, then unquote it in a second projection, so
+    # the array lookup is not repeated inside the unquoting expression.
+    raw = parsed.select(
+        "*",
+        *[
+            F.when(usable & (F.col(f"pos_{n}") > 0), F.try_element_at(F.col("_fields"), F.col(f"pos_{n}"))).alias(f"_raw_{n}")
+            for n in (*FIELD_NAMES, FREE_TEXT_COLUMN)
+        ],
+    )
+    parsed = raw.select("*", *[unquote(F.col(f"_raw_{n}")).alias(n) for n in (*FIELD_NAMES, FREE_TEXT_COLUMN)])
     return parsed.select(
         "file_name", "line_no", "line", "text", "row_index", "landed_at", "accepted", "n_fields",
         (F.col("pos_observacion") > 0).alias("has_free_text"), "problem",

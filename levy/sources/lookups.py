@@ -178,14 +178,16 @@ def load_lookups(raw: RawLookups, policy: Policy) -> Lookups:
         "floors": clean_floors(raw.floors, policy),
         "caps": clean_caps(raw.caps, policy),
     }
-    counts = {
-        r["lookup"]: r["n"]
-        for r in scan_lookups(raw).groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    sizes = scan_lookups(raw).groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).select(
+        "lookup", F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("problem"), "n"
+    )
+    found = lookup_problems(cleaned).limit(MAX_REPORTED_PROBLEMS).withColumn("n", F.lit(None).cast("long"))
+    report = sizes.unionByName(found).collect()
+    counts = {r["lookup"]: r["n"] for r in report if r["problem"] is None}
+    problems = [r for r in report if r["problem"] is not None]
     empty = [n for n in _KEYS if counts.get(n, 0) == 0]
     if empty:
         raise LookupValidationError(f"empty lookup: {', '.join(empty)}")
-    problems = lookup_problems(cleaned).limit(MAX_REPORTED_PROBLEMS).collect()
     if problems:
         listed = "; ".join(f"{p['lookup']} [{p['key']}]: {p['problem']}" for p in problems)
         raise LookupValidationError(f"invalid lookups under '{policy.name}' rules: {listed}")
