@@ -495,3 +495,18 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
 
+
+def file_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files linked, directly or through other files, by sharing record keys."""
+    from levy.operators.graph import component_labels
+
+    keyed = _keyed(spark, tables_dir)
+    files = keyed.select("file_name").distinct()
+    pairs = keyed.filter(F.coalesce(is_mergeable_key(F.col("record_key")), F.lit(False))).select("file_name", "record_key")
+    labels = component_labels(pairs, "file_name", "record_key")
+    grouped = files.join(labels, "file_name", "left").withColumn(
+        "group_file", F.coalesce(F.col("label"), F.col("file_name"))
+    )
+    sizes = grouped.groupBy("group_file").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_file").select("file_name", "group_file", "group_size")
+

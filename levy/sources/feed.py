@@ -128,7 +128,10 @@ def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int =
     estrato, consumo and observacion (null on malformed lines and on rejected
     files).
     """
-    ranked = distinct_lines(feed_lines, bucket_span)
+    # Split on the lines' side of the join: filters on the parse result that
+    # Spark pushes into the join condition then refer to this one column
+    # instead of repeating the whole splitting expression.
+    ranked = distinct_lines(feed_lines, bucket_span).withColumn("_fields", split_fields(F.col("text")))
     per_bucket = ranked.groupBy("file_name", "bucket").agg(F.max("rank_in_bucket").cast("long").alias("bucket_lines"))
     earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -148,8 +151,7 @@ def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int =
         .when(n < F.col("n_fields"), F.lit("too few fields"))
         .when(n > F.col("n_fields"), F.lit("too many fields"))
     )
-    # Split once; the problem and every field read the stored array.
-    parsed = joined.withColumn("_fields", split_fields(F.col("text"))).select("*", problem.alias("problem"))
+    parsed = joined.select("*", problem.alias("problem"))
     usable = F.col("accepted") & F.col("problem").isNull()
     # Pick each raw field once, then unquote it in a second projection, so
     # the array lookup is not repeated inside the unquoting expression.
