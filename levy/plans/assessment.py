@@ -19,6 +19,15 @@ from levy.functions.numbers import (
 )
 from levy.operators.assess import ASSESSED_COLUMNS, with_cap, with_floor, with_rate
 from levy.plans.context import assessed, feed_readings, lookups_for
+from levy.plans.feed_sql import (
+    ASSESSED_COLS,
+    FEED_CTES,
+    READING_COLS,
+    amount_as_written_sql,
+    amount_corrected_sql,
+    percent_as_written_sql,
+    percent_corrected_sql,
+)
 from levy.policy import AS_WRITTEN, CORRECTED
 from levy.sources.lookups import LookupValidationError, RawLookups
 from levy.sources.lookups import scan_lookups as scan_lookup_rows
@@ -125,3 +134,37 @@ def assess_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assess_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded tax of every reading under the original job's value rules."""
     return assessed(spark, tables_dir, AS_WRITTEN).select(*ASSESSED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the jobs above; see levy.plans.feed_sql.
+SCAN_LOOKUPS_SQL = """
+SELECT 'rates' AS lookup, destino, estrato, CAST(NULL AS VARCHAR) AS anio, tarifa_sobre_consumo AS value_text FROM rates
+UNION ALL SELECT 'floors', NULL, NULL, anio, minimo FROM floors
+UNION ALL SELECT 'caps', destino, NULL, anio, maximo FROM caps
+"""
+NORMALIZE_PERCENT_SQL = f"""
+SELECT destino, estrato, tarifa_sobre_consumo AS text,
+       {percent_as_written_sql('tarifa_sobre_consumo')} AS as_written,
+       {percent_corrected_sql('tarifa_sobre_consumo')} AS corrected
+FROM rates
+"""
+NORMALIZE_AMOUNT_SQL = f"""
+SELECT 'floors' AS lookup, anio, CAST(NULL AS VARCHAR) AS destino, minimo AS text,
+       {amount_as_written_sql('minimo')} AS as_written, {amount_corrected_sql('minimo')} AS corrected FROM floors
+UNION ALL
+SELECT 'caps', anio, destino, maximo, {amount_as_written_sql('maximo')}, {amount_corrected_sql('maximo')} FROM caps
+"""
+LOOKUP_LOAD_SQL = FEED_CTES + """
+SELECT 'rates' AS lookup, CAST(NULL AS INTEGER) AS tax_year, category, tier, CAST(rate AS DECIMAL(18,6)) AS value FROM rates_c
+UNION ALL SELECT 'floors', tax_year, NULL, NULL, CAST(floor_amount AS DECIMAL(18,6)) FROM floors_c
+UNION ALL SELECT 'caps', tax_year, category, NULL, CAST(cap_amount AS DECIMAL(18,6)) FROM caps_c
+"""
+JOIN_RATE_SQL = FEED_CTES + f"SELECT {READING_COLS}, CASE WHEN rate_found THEN rate END AS rate FROM assessed_corrected"
+JOIN_FLOOR_SQL = FEED_CTES + f"SELECT {READING_COLS}, floor_amount FROM assessed_corrected"
+JOIN_CAP_SQL = FEED_CTES + f"SELECT {READING_COLS}, cap_amount FROM assessed_corrected"
+APPLY_RATE_SQL = FEED_CTES + "SELECT file_name, line_no, rate, quantity, base FROM assessed_corrected"
+CLAMP_BOUNDS_SQL = FEED_CTES + (
+    "SELECT file_name, line_no, base, floor_amount, cap_amount, bounded, branch FROM assessed_corrected"
+)
+ASSESS_CORRECTED_SQL = FEED_CTES + f"SELECT {ASSESSED_COLS} FROM assessed_corrected"
+ASSESS_AS_WRITTEN_SQL = FEED_CTES + f"SELECT {ASSESSED_COLS} FROM assessed_as_written"

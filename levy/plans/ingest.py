@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from levy.operators.conform import READING_COLUMNS, batch_number
 from levy.plans.context import feed_data_lines, feed_readings
+from levy.plans.feed_sql import FEED_CTES, READING_COLS
 from levy.sources.feed import (
     FIELD_NAMES,
     FREE_TEXT_COLUMN,
@@ -135,3 +136,49 @@ __all__ = [
     "REQUIRED_COLUMNS", "scan_folder", "scan_delimited", "scan_quoted", "header_variants", "ingest_status",
     "quarantine_bad_lines", "conform_readings", "row_index", "assign_batches", "file_row_counts", "slice_rows",
 ]
+
+
+# Reference SQL (DuckDB) for the jobs above; see levy.plans.feed_sql.
+
+SCAN_FOLDER_SQL = """
+SELECT f.file_name, f.landed_at, CAST(coalesce(n.n_lines, 0) AS BIGINT) AS n_lines
+FROM (SELECT file_name, landed_at FROM feed_files WHERE folder = 'incoming' AND suffix(file_name, '.txt')) f
+LEFT JOIN (SELECT file_name, count(DISTINCT line_no) AS n_lines FROM feed_lines GROUP BY file_name) n USING (file_name)
+"""
+SCAN_DELIMITED_SQL = FEED_CTES + "SELECT file_name, line_no, id, anio, destino, estrato, consumo FROM parsed"
+SCAN_QUOTED_SQL = FEED_CTES + (
+    "SELECT file_name, line_no, id, anio, destino, estrato, consumo, observacion FROM parsed "
+    "WHERE has_free_text AND n_fields = 6"
+)
+HEADER_VARIANTS_SQL = FEED_CTES + """
+SELECT header, CAST(count(*) AS BIGINT) AS n_files, max(missing) AS missing, max(missing) = '' AS accepted
+FROM file_layouts GROUP BY header
+"""
+INGEST_STATUS_SQL = FEED_CTES + """
+SELECT f.file_name,
+       CASE WHEN NOT f.accepted THEN 'rejected' WHEN coalesce(c.n_data, 0) = 0 THEN 'empty' ELSE 'accepted' END AS status,
+       CASE WHEN NOT f.accepted THEN 'missing column: ' || f.missing END AS reason,
+       CAST(coalesce(c.n_data, 0) AS BIGINT) AS n_data,
+       CAST(CASE WHEN f.accepted THEN coalesce(c.n_readings, 0) ELSE 0 END AS BIGINT) AS n_readings,
+       CAST(CASE WHEN f.accepted THEN coalesce(c.n_data, 0) - coalesce(c.n_readings, 0) ELSE 0 END AS BIGINT) AS n_quarantined
+FROM file_layouts f
+LEFT JOIN (SELECT file_name, count(*) AS n_data, count(*) FILTER (WHERE accepted AND problem IS NULL) AS n_readings
+           FROM data_lines GROUP BY file_name) c USING (file_name)
+"""
+QUARANTINE_BAD_LINES_SQL = FEED_CTES + (
+    "SELECT file_name, line_no, text AS line, problem AS reason FROM data_lines WHERE accepted AND problem IS NOT NULL"
+)
+CONFORM_READINGS_SQL = FEED_CTES + f"SELECT {READING_COLS} FROM readings"
+ROW_INDEX_SQL = FEED_CTES + "SELECT file_name, line_no, CAST(row_index AS BIGINT) AS row_index FROM data_lines WHERE accepted"
+ASSIGN_BATCHES_SQL = FEED_CTES + """
+SELECT file_name, CAST(floor(row_index / 1000) + 1 AS INTEGER) AS batch_no,
+       min(line_no) AS first_line_no, max(line_no) AS last_line_no, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE problem IS NULL) AS BIGINT) AS n_readings
+FROM data_lines WHERE accepted GROUP BY 1, 2
+"""
+FILE_ROW_COUNTS_SQL = FEED_CTES + "SELECT file_name, CAST(count(*) AS BIGINT) AS n_rows FROM parsed GROUP BY file_name"
+SLICE_ROWS_SQL = FEED_CTES + """
+SELECT CAST(d.row_index AS BIGINT) AS row_index, d.line_no, d.line, p.id, p.anio, p.destino, p.estrato, p.consumo
+FROM data_lines d LEFT JOIN parsed p USING (file_name, line_no)
+WHERE d.accepted AND d.file_name = 'lecturas_historico_consolidado.txt' AND d.row_index >= 100 AND d.row_index < 1100
+"""

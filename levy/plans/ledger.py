@@ -205,3 +205,54 @@ def rewrite_deduped(spark: SparkSession, ledger_root: str) -> str:
     from levy.operators.sinks import read_latest, write_version
 
     return write_version(dedupe_ledger(read_latest(spark, ledger_root)), ledger_root)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_LEDGER = "id, registro_id, anio, destino, estrato, consumo, tax_calculada, tarifa_sobre_consumo, minimo, maximo"
+SCAN_STORED_SQL = f"SELECT {_LEDGER} FROM tax_ledger"
+SUMMARY_STATISTICS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(sum(tax_calculada) AS DOUBLE) / nullif(count(tax_calculada), 0) AS avg_tax,
+       CAST(sum(tax_calculada) AS DECIMAL(20,2)) AS sum_tax, min(tax_calculada) AS min_tax, max(tax_calculada) AS max_tax
+FROM tax_ledger
+"""
+LEDGER_RERUN_DUPLICATES_SQL = """
+SELECT registro_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (anio, destino, estrato, consumo, tax_calculada, tarifa_sobre_consumo, minimo, maximo)) AS BIGINT)
+         AS n_versions,
+       min(id) AS first_id
+FROM tax_ledger WHERE registro_id IS NOT NULL GROUP BY registro_id HAVING count(*) >= 2
+"""
+LEDGER_DEDUPE_SQL = f"""
+SELECT {_LEDGER} FROM (
+  SELECT *, row_number() OVER (PARTITION BY registro_id ORDER BY id) AS rn FROM tax_ledger WHERE registro_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL SELECT {_LEDGER} FROM tax_ledger WHERE registro_id IS NULL
+"""
+LEDGER_TOTALS_BY_YEAR_SQL = """
+SELECT anio, destino, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT registro_id) AS BIGINT) AS n_records,
+       CAST(coalesce(sum(tax_calculada), 0) AS DECIMAL(28,2)) AS total_tax,
+       CAST(coalesce(sum(tax_calculada) FILTER (WHERE registro_id IS NULL OR rn = 1), 0) AS DECIMAL(28,2)) AS total_tax_deduped
+FROM (SELECT *, row_number() OVER (PARTITION BY anio, destino, registro_id ORDER BY id) AS rn FROM tax_ledger)
+GROUP BY anio, destino
+"""
+AUDIT_DUPLICATES_SQL = """
+SELECT id, previous_id, count_records, sum_calculated_tax, seconds_apart FROM (
+  SELECT id, count_records, sum_calculated_tax, table_name, "timestamp",
+         lag(id) OVER w AS previous_id, lag(table_name) OVER w AS p_table, lag(count_records) OVER w AS p_count,
+         lag(sum_calculated_tax) OVER w AS p_sum,
+         (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w)) / 1000000.0 AS seconds_apart
+  FROM load_audit WINDOW w AS (ORDER BY id))
+WHERE previous_id IS NOT NULL AND table_name IS NOT DISTINCT FROM p_table AND count_records IS NOT DISTINCT FROM p_count
+  AND sum_calculated_tax IS NOT DISTINCT FROM p_sum AND seconds_apart >= 0 AND seconds_apart <= 60
+"""
+AUDIT_RECONCILIATION_SQL = """
+WITH l AS (SELECT CAST(count(*) AS BIGINT) AS ledger_rows,
+                  CAST(coalesce(sum(tax_calculada), 0) AS DECIMAL(28,2)) AS ledger_tax FROM tax_ledger),
+a AS (SELECT CAST(count(*) AS BIGINT) AS audit_rows, CAST(coalesce(sum(count_records), 0) AS BIGINT) AS audit_count,
+             coalesce(sum(sum_calculated_tax), 0.0) AS audit_tax FROM load_audit)
+SELECT ledger_rows, ledger_tax, audit_rows, audit_count, audit_tax, audit_count - ledger_rows AS row_gap,
+       audit_tax - CAST(ledger_tax AS DOUBLE) AS tax_gap
+FROM l, a
+"""
+

@@ -12,6 +12,7 @@ from levy.operators.assess import assess_both, with_bounds
 from levy.operators.conform import READING_COLUMNS
 from levy.operators.ordering import exact_quantiles, join_null_safe, rank_within, running_max, running_totals
 from levy.plans.context import assessed, feed_data_lines, feed_readings, lookups_for, trimmed_category
+from levy.plans.feed_sql import FEED_CTES, READING_COLS
 from levy.policy import AS_WRITTEN, CORRECTED
 from levy.sources.feed import Feed, data_lines, input_files, parsed_fields
 from levy.sources.lookups import RawLookups, clean_caps, clean_floors, clean_rates
@@ -510,3 +511,214 @@ def file_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = grouped.groupBy("group_file").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_file").select("file_name", "group_file", "group_size")
 
+
+# Reference SQL (DuckDB) for the jobs above; see levy.plans.feed_sql.
+_KEYED = "lower(trim(record_id, ' '))"
+_MERGEABLE = f"({_KEYED} IS NOT NULL AND {_KEYED} <> '' AND {_KEYED} <> '00000000-0000-0000-0000-000000000000')"
+
+CONTROL_TOTALS_SQL = FEED_CTES + """
+SELECT file_name, batch_no, CAST(count(*) AS BIGINT) AS count_records, CAST(coalesce(sum(tax), 0) AS DECIMAL(20,2)) AS sum_tax
+FROM assessed_corrected GROUP BY 1, 2
+"""
+PER_FILE_TOTALS_SQL = FEED_CTES + """
+SELECT file_name, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS n_readings,
+       CAST(count(*) FILTER (WHERE tax IS NULL) AS BIGINT) AS n_null_tax,
+       CAST(sum(tax) AS DECIMAL(20,2)) AS sum_tax, min(tax) AS min_tax, max(tax) AS max_tax
+FROM assessed_corrected GROUP BY file_name
+"""
+CUMULATIVE_STATISTICS_SQL = FEED_CTES + """
+, per_file AS (
+  SELECT file_name, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS file_rows,
+         CAST(coalesce(sum(tax), 0) AS DECIMAL(20,2)) AS file_tax
+  FROM assessed_corrected GROUP BY file_name)
+SELECT file_name, landed_at, file_rows, file_tax,
+       CAST(sum(file_rows) OVER w AS BIGINT) AS cum_rows, CAST(sum(file_tax) OVER w AS DECIMAL(22,2)) AS cum_tax
+FROM per_file WINDOW w AS (ORDER BY landed_at, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+_BY_CATEGORY_YEAR = """
+SELECT tax_year, trim(category, ' ') AS category, CAST(count(*) AS BIGINT) AS n_readings,
+       CAST(coalesce(sum(quantity), 0) AS DECIMAL(28,2)) AS total_quantity,
+       CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS total_tax,
+       CAST(count(*) FILTER (WHERE tax IS NULL) AS BIGINT) AS n_null_tax
+FROM assessed_corrected GROUP BY 1, 2
+"""
+TAX_BY_CATEGORY_YEAR_SQL = FEED_CTES + _BY_CATEGORY_YEAR
+YEAR_OVER_YEAR_SQL = FEED_CTES + f"""
+, totals AS (SELECT category, tax_year, total_tax FROM ({_BY_CATEGORY_YEAR}) t
+             WHERE tax_year IS NOT NULL AND category IS NOT NULL)
+SELECT a.category, a.tax_year, a.total_tax, b.total_tax AS prev_tax,
+       CAST(a.total_tax - b.total_tax AS DECIMAL(29,2)) AS change,
+       CASE WHEN b.total_tax <> 0 THEN CAST(a.total_tax - b.total_tax AS DOUBLE) / CAST(b.total_tax AS DOUBLE) END AS pct_change
+FROM totals a LEFT JOIN totals b ON a.category = b.category AND b.tax_year = a.tax_year - 1
+"""
+RESIDENTIAL_TIER_REVENUE_SQL = FEED_CTES + """
+SELECT tax_year, tier, CAST(count(*) AS BIGINT) AS n_readings,
+       CAST(count(*) FILTER (WHERE rate_found AND rate <> 0) AS BIGINT) AS n_rated,
+       CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS total_tax, avg(CAST(rate AS DOUBLE)) AS avg_rate
+FROM assessed_corrected WHERE trim(category, ' ') = 'Residencial' GROUP BY 1, 2
+"""
+TOP_ASSESSMENTS_SQL = FEED_CTES + """
+SELECT tax_year, CAST(rank AS INTEGER) AS rank, file_name, line_no, record_id, category, tax FROM (
+  SELECT *, row_number() OVER (PARTITION BY tax_year ORDER BY tax DESC, file_name, line_no) AS rank
+  FROM assessed_corrected WHERE tax IS NOT NULL AND tax_year IS NOT NULL) WHERE rank <= 10
+"""
+QUANTITY_MEDIANS_SQL = FEED_CTES + """
+SELECT tax_year, trim(category, ' ') AS category, CAST(count(*) AS BIGINT) AS n,
+       quantile_cont(CAST(quantity AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(quantity AS DOUBLE), 0.5) AS median,
+       quantile_cont(CAST(quantity AS DOUBLE), 0.75) AS q3
+FROM readings WHERE quantity IS NOT NULL GROUP BY 1, 2
+"""
+QUANTITY_OUTLIERS_SQL = FEED_CTES + """
+, q AS (SELECT *, trim(category, ' ') AS g FROM readings WHERE quantity IS NOT NULL),
+med AS (SELECT tax_year, g, quantile_cont(CAST(quantity AS DOUBLE), 0.5) AS median FROM q GROUP BY 1, 2),
+dev AS (SELECT q.*, m.median, abs(CAST(q.quantity AS DOUBLE) - m.median) AS d
+        FROM q JOIN med m ON q.tax_year IS NOT DISTINCT FROM m.tax_year AND q.g IS NOT DISTINCT FROM m.g),
+mad AS (SELECT tax_year, g, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY 1, 2)
+SELECT dev.file_name, dev.line_no, dev.quantity, dev.median, mad.mad, dev.d / mad.mad AS score
+FROM dev JOIN mad ON dev.tax_year IS NOT DISTINCT FROM mad.tax_year AND dev.g IS NOT DISTINCT FROM mad.g
+WHERE mad.mad > 0 AND dev.d / mad.mad > 5
+"""
+_BOTH = """
+, both_sets AS (
+  SELECT c.tax_year, trim(c.category, ' ') AS category, c.tax AS tax_c, c.branch AS branch_c,
+         w.tax AS tax_w, w.branch AS branch_w, w.cap_found
+  FROM assessed_corrected c JOIN assessed_as_written w USING (file_name, line_no))
+"""
+BOUND_BRANCH_COUNTS_SQL = FEED_CTES + _BOTH + """
+SELECT 'corrected' AS preset, tax_year, category,
+       CAST(count(*) FILTER (WHERE branch_c = 'within') AS BIGINT) AS n_within,
+       CAST(count(*) FILTER (WHERE branch_c = 'floor') AS BIGINT) AS n_floored,
+       CAST(count(*) FILTER (WHERE branch_c = 'cap') AS BIGINT) AS n_capped,
+       CAST(0 AS BIGINT) AS n_zeroed,
+       CAST(count(*) FILTER (WHERE branch_c = 'null') AS BIGINT) AS n_null
+FROM both_sets GROUP BY 2, 3
+UNION ALL
+SELECT 'as_written', tax_year, category,
+       CAST(count(*) FILTER (WHERE branch_w = 'within') AS BIGINT),
+       CAST(count(*) FILTER (WHERE branch_w = 'floor') AS BIGINT),
+       CAST(count(*) FILTER (WHERE branch_w = 'cap' AND cap_found) AS BIGINT),
+       CAST(count(*) FILTER (WHERE branch_w = 'cap' AND NOT cap_found) AS BIGINT),
+       CAST(count(*) FILTER (WHERE branch_w = 'null') AS BIGINT)
+FROM both_sets GROUP BY 2, 3
+"""
+PRESET_IMPACT_SQL = FEED_CTES + _BOTH + """
+SELECT tax_year, category, CAST(count(*) AS BIGINT) AS n_readings,
+       CAST(coalesce(sum(tax_c), 0) AS DECIMAL(28,2)) AS tax_corrected,
+       CAST(coalesce(sum(tax_w), 0) AS DECIMAL(28,2)) AS tax_as_written,
+       CAST(count(*) FILTER (WHERE tax_c IS DISTINCT FROM tax_w) AS BIGINT) AS n_differ,
+       CAST(coalesce(sum(tax_w), 0) - coalesce(sum(tax_c), 0) AS DECIMAL(29,2)) AS difference
+FROM both_sets GROUP BY 1, 2
+"""
+LOOKUP_GAPS_SQL = FEED_CTES + """
+, caps_cats AS (SELECT DISTINCT category FROM caps_c)
+SELECT 'rates' AS lookup, CAST(NULL AS INTEGER) AS tax_year, trim(category, ' ') AS category, tier, CAST(count(*) AS BIGINT) AS n
+FROM assessed_corrected WHERE NOT rate_found GROUP BY 3, 4
+UNION ALL
+SELECT 'floors', tax_year, NULL, NULL, CAST(count(*) AS BIGINT) FROM assessed_corrected WHERE floor_amount IS NULL GROUP BY 2
+UNION ALL
+SELECT 'caps', tax_year, trim(category, ' '), NULL, CAST(count(*) AS BIGINT) FROM assessed_corrected
+WHERE cap_amount IS NULL AND trim(category, ' ') IN (SELECT category FROM caps_cats) GROUP BY 2, 3
+"""
+LOOKUP_USAGE_SQL = FEED_CTES + """
+SELECT 'rates' AS lookup, CAST(NULL AS INTEGER) AS tax_year, r.category, r.tier, CAST(r.rate AS DECIMAL(18,6)) AS value,
+       CAST((SELECT count(*) FROM readings x WHERE trim(x.category, ' ') = r.category AND x.tier = r.tier) AS BIGINT) AS n_matched
+FROM rates_c r
+UNION ALL
+SELECT 'floors', f.tax_year, NULL, NULL, CAST(f.floor_amount AS DECIMAL(18,6)),
+       CAST((SELECT count(*) FROM readings x WHERE x.tax_year = f.tax_year) AS BIGINT)
+FROM floors_c f
+UNION ALL
+SELECT 'caps', c.tax_year, c.category, NULL, CAST(c.cap_amount AS DECIMAL(18,6)),
+       CAST((SELECT count(*) FROM readings x WHERE x.tax_year = c.tax_year AND trim(x.category, ' ') = c.category) AS BIGINT)
+FROM caps_c c
+"""
+CATEGORY_SPELLINGS_SQL = FEED_CTES + """
+SELECT category, CAST(count(*) AS BIGINT) AS n_readings,
+       coalesce(bool_or(trim(category, ' ') IN (SELECT trim(destino, ' ') FROM rates WHERE destino IS NOT NULL)), false) AS matches_corrected,
+       coalesce(bool_or(category IN (SELECT destino FROM rates WHERE destino IS NOT NULL)), false) AS matches_as_written
+FROM readings GROUP BY category
+"""
+DUPLICATE_RECORDS_SQL = FEED_CTES + f"""
+SELECT {_KEYED} AS record_key, CAST(count(*) AS BIGINT) AS n_readings, CAST(count(DISTINCT file_name) AS BIGINT) AS n_files,
+       CAST(count(DISTINCT quantity) AS BIGINT) AS n_quantities
+FROM readings WHERE {_KEYED} IS NOT NULL AND {_KEYED} <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+DEDUPE_READINGS_SQL = FEED_CTES + f"""
+SELECT {READING_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEYED} ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM readings WHERE {_MERGEABLE}) WHERE rn = 1
+UNION ALL SELECT {READING_COLS} FROM readings WHERE NOT coalesce({_MERGEABLE}, false)
+"""
+CORRECTION_LOG_SQL = FEED_CTES + f"""
+SELECT file_name, line_no, record_key, previous_file, previous_line_no, previous_quantity, quantity FROM (
+  SELECT file_name, line_no, {_KEYED} AS record_key, quantity,
+         lag(file_name) OVER w AS previous_file, lag(line_no) OVER w AS previous_line_no,
+         lag(quantity) OVER w AS previous_quantity, row_number() OVER w AS rn
+  FROM readings WHERE {_MERGEABLE}
+  WINDOW w AS (PARTITION BY {_KEYED} ORDER BY landed_at, file_name, line_no))
+WHERE rn > 1 AND quantity IS DISTINCT FROM previous_quantity
+"""
+_LEDGER_KEYS = "(SELECT DISTINCT lower(trim(registro_id, ' ')) AS k FROM tax_ledger WHERE registro_id IS NOT NULL)"
+KEY_VIOLATIONS_SQL = FEED_CTES + f"""
+, keyed AS (SELECT {_KEYED} AS k FROM readings)
+SELECT CAST(NULL AS VARCHAR) AS record_key, 'null' AS kind, CAST(count(*) AS BIGINT) AS n
+FROM keyed WHERE k IS NULL OR k = '' HAVING count(*) > 0
+UNION ALL
+SELECT k, 'repeated', CAST(count(*) AS BIGINT) FROM keyed WHERE k IS NOT NULL AND k <> '' GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT k, 'stored', CAST(count(*) AS BIGINT) FROM keyed WHERE k IN {_LEDGER_KEYS} AND k <> '' GROUP BY k
+"""
+UNSTORED_READINGS_SQL = FEED_CTES + f"""
+SELECT {READING_COLS} FROM readings
+WHERE NOT coalesce({_MERGEABLE}, false) OR {_KEYED} NOT IN {_LEDGER_KEYS}
+"""
+STORED_NOT_IN_FEED_SQL = FEED_CTES + f"""
+SELECT id, registro_id, anio, tax_calculada FROM tax_ledger
+WHERE registro_id IS NOT NULL
+  AND lower(trim(registro_id, ' ')) NOT IN (SELECT {_KEYED} FROM readings WHERE record_id IS NOT NULL)
+"""
+FILE_LATENESS_SQL = """
+WITH f AS (
+  SELECT file_name, landed_at,
+         CAST(try_strptime(nullif(regexp_extract(file_name, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), ''), '%Y%m%d') AS DATE) AS period
+  FROM feed_files WHERE folder = 'incoming' AND suffix(file_name, '.txt'))
+SELECT a.file_name, a.period, a.landed_at,
+       CASE WHEN a.period IS NOT NULL THEN (epoch_us(a.landed_at) - epoch_us(CAST(a.period AS TIMESTAMP))) / 3600000000.0 END AS lag_hours,
+       coalesce(a.period IS NOT NULL AND EXISTS (SELECT 1 FROM f b WHERE b.period > a.period AND b.landed_at < a.landed_at), false) AS late
+FROM f a
+"""
+LANDING_VOLUME_DAILY_SQL = FEED_CTES + """
+SELECT CAST(f.landed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_files, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS n_data_lines
+FROM input_files f LEFT JOIN (SELECT file_name, count(*) AS n FROM data_lines GROUP BY file_name) c USING (file_name)
+GROUP BY 1
+"""
+REDELIVERED_FILES_SQL = FEED_CTES + """
+, content_lines AS (
+  SELECT file_name, 0 AS pos, htext AS text FROM header_text WHERE htext IS NOT NULL AND htext <> ''
+  UNION ALL SELECT file_name, row_index + 1, text FROM data_lines),
+contents AS (
+  SELECT c.file_name, string_agg(c.text, chr(10) ORDER BY c.pos) AS body, count(*) AS n_lines,
+         count(*) FILTER (WHERE c.pos > 0) AS n_data
+  FROM content_lines c GROUP BY c.file_name),
+ranked AS (
+  SELECT c.*, f.landed_at, row_number() OVER (PARTITION BY body ORDER BY f.landed_at, c.file_name) AS rn,
+         first_value(c.file_name) OVER (PARTITION BY body ORDER BY f.landed_at, c.file_name) AS original_file,
+         first_value(f.landed_at) OVER (PARTITION BY body ORDER BY f.landed_at, c.file_name) AS original_at
+  FROM contents c JOIN input_files f USING (file_name) WHERE c.n_data > 0)
+SELECT file_name, original_file, CAST(n_lines AS BIGINT) AS n_lines,
+       (epoch_us(landed_at) - epoch_us(original_at)) / 86400000000.0 AS days_after
+FROM ranked WHERE rn > 1
+"""
+FILE_OVERLAP_GROUPS_SQL = FEED_CTES.replace("WITH input_files", "WITH RECURSIVE input_files", 1) + f"""
+, pairs AS (SELECT DISTINCT file_name, {_KEYED} AS k FROM readings WHERE {_MERGEABLE}),
+links AS (SELECT DISTINCT a.file_name AS src, b.file_name AS dst FROM pairs a JOIN pairs b USING (k)),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
+files AS (SELECT DISTINCT file_name FROM readings),
+groups AS (
+  SELECT f.file_name, least(f.file_name, coalesce(min(r.dst), f.file_name)) AS group_file
+  FROM files f LEFT JOIN reach r ON r.src = f.file_name GROUP BY f.file_name)
+SELECT file_name, group_file, CAST(count(*) OVER (PARTITION BY group_file) AS BIGINT) AS group_size FROM groups
+"""
