@@ -221,7 +221,7 @@ def merge_into_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Ledger with ``new_rows`` merged in, one row per record key.
 
     For a key present among the new rows, the reading from the latest landed
-    file (then highest line) wins and the ledger's rows for it are dropped; a
+    file (then highest line number) wins and the ledger's rows for it are dropped; a
     key only in the ledger keeps its row with the smallest id.  Null, empty
     and placeholder ids are never merged.  Both reductions are max/min over
     structs, i.e. partial aggregations that stay cheap for a hot key.
@@ -231,7 +231,7 @@ def merge_into_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     old = ledger.withColumn("_key", record_key(F.col("registro_id")))
     mergeable_new = new.filter(F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False)))
     winners = mergeable_new.groupBy("_key").agg(
-        F.max(F.struct("landed_at", "file_name", "line_no", *cols)).alias("r")
+        F.max(F.struct("landed_at", "line_no", "file_name", *cols)).alias("r")
     ).select("_key", *[F.col(f"r.{c}").alias(c) for c in cols])
     mergeable_old = old.filter(F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False))).join(
         winners.select("_key"), "_key", "left_anti"
