@@ -165,3 +165,42 @@ class CommittedTables:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Rows of committed attempts only."""
         return self.read_with_batch(name, schema).drop("batch")
+
+
+def rebalance(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread rows evenly over ``partitions`` tasks before a write (content unchanged)."""
+    return df.repartition(partitions)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str], batch_size: int = 10_000,
+                max_connections: int | None = None) -> None:
+    """Append rows to a relational table over JDBC.
+
+    Rows go in inserts of ``batch_size``; ``max_connections`` caps the number
+    of concurrent writers (one per partition) so a large cluster does not
+    open thousands of connections to one database.
+    """
+    writer = df.write.option("batchsize", batch_size)
+    if max_connections is not None:
+        writer = writer.option("numPartitions", max_connections)
+    writer.jdbc(url, table, mode="append", properties=dict(properties))
+
+
+def statistics_in_database(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
+                           tax: str = "tax_calculada") -> DataFrame:
+    """Count, average, sum, minimum and maximum computed by the database itself.
+
+    The aggregate is sent as a query, so only one row crosses the connection.
+    """
+    query = (
+        f"SELECT COUNT(*) AS total_rows, AVG({tax}) AS avg_tax, SUM({tax}) AS sum_tax, "
+        f"MIN({tax}) AS min_tax, MAX({tax}) AS max_tax FROM {table}"
+    )
+    return spark.read.jdbc(url, f"({query}) AS stats", properties=dict(properties))
+
+
+def append_with_audit_jdbc(taxes: DataFrame, audit: DataFrame, url: str, properties: Mapping[str, str],
+                           taxes_table: str = "taxes", audit_table: str = "tracking_table") -> None:
+    """Rows first, then their per-batch audit rows, as the original loader did."""
+    append_jdbc(taxes, url, taxes_table, properties)
+    append_jdbc(audit, url, audit_table, properties)
