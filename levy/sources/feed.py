@@ -67,15 +67,19 @@ def _header_names(header_line: Column) -> Column:
     return F.when(header_line.isNotNull(), F.transform(raw, strip_quotes))
 
 
-def file_layouts(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """One row per input file: header names, column positions and acceptance."""
+def file_layouts(feed_files: DataFrame, feed_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """One row per input file: header names, column positions and acceptance.
+
+    ``headers`` (file_name, header_line) may be given when the caller already
+    has line 0 of each file; otherwise it is read from ``feed_lines``.
+    """
     names = _header_names(F.col("header_line"))
     lower = F.transform(F.coalesce(F.col("names"), F.array().cast("array<string>")), F.lower)
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     missing = F.array_sort(F.filter(required, lambda r: ~F.array_contains(F.col("lower_names"), r)))
     out = (
         input_files(feed_files)
-        .join(header_lines(feed_lines), "file_name", "left")
+        .join(header_lines(feed_lines) if headers is None else headers, "file_name", "left")
         .withColumn("names", names)
         .withColumn("lower_names", lower)
         .withColumn("header", F.array_join("names", ","))
@@ -96,23 +100,32 @@ LAYOUT_COLUMNS = (
 
 
 def distinct_lines(feed_lines: DataFrame, bucket_span: int = BUCKET_SPAN) -> DataFrame:
-    """Non-empty lines after the header, copies removed, numbered inside their bucket.
+    """Header and non-empty lines, copies removed, numbered inside their bucket.
 
     Lines are hash-partitioned by (file, bucket) and sorted by line_no inside
     each bucket.  In that one sorted pass ``dense_rank`` numbers the distinct
-    line numbers and ``lag`` spots repeated copies, which are dropped.
-    ``text`` is the line without one trailing CR.
+    line numbers, ``lag`` spots repeated copies (dropped), and the header
+    (line 0, always in bucket 0) is kept but not counted, so
+    ``rank_in_bucket`` numbers data lines only.  ``text`` is the line without
+    one trailing CR.  Headers come out of the same scan and shuffle as the
+    data, so the feed is read once.
     """
     in_bucket = Window.partitionBy("file_name", "bucket").orderBy("line_no")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    header_first = F.when(F.first("line_no").over(so_far) == 0, 1).otherwise(0)
     return (
-        feed_lines.filter(F.col("line_no") > 0)
+        feed_lines.filter(F.col("line_no") >= 0)
         .withColumn("bucket", F.floor(F.col("line_no") / F.lit(bucket_span)).cast("long"))
-        .withColumn("text", strip_trailing_cr(F.col("line")))
-        # Stated here so both consumers of the shuffle carry the same filter
-        # and Spark reuses one exchange instead of shuffling the lines twice.
-        .filter(F.col("bucket").isNotNull() & F.col("file_name").isNotNull() & (F.col("text") != ""))
+        # Stated here so every consumer of the shuffle carries the same filter,
+        # and ``text`` is derived after the shuffle, so the header and data
+        # consumers ship the same columns and Spark reuses one exchange.
+        .filter(
+            F.col("bucket").isNotNull() & F.col("file_name").isNotNull()
+            & ((F.col("line_no") == 0) | (strip_trailing_cr(F.col("line")) != ""))
+        )
         .repartition("file_name", "bucket")
-        .withColumn("rank_in_bucket", F.dense_rank().over(in_bucket))
+        .withColumn("text", strip_trailing_cr(F.col("line")))
+        .withColumn("rank_in_bucket", F.dense_rank().over(in_bucket) - header_first)
         .withColumn("_previous", F.lag("line_no").over(in_bucket))
         .filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("line_no")))
         .drop("_previous")
@@ -131,12 +144,14 @@ def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int =
     # Split on the lines' side of the join: filters on the parse result that
     # Spark pushes into the join condition then refer to this one column
     # instead of repeating the whole splitting expression.
-    ranked = distinct_lines(feed_lines, bucket_span).withColumn("_fields", split_fields(F.col("text")))
+    shuffled = distinct_lines(feed_lines, bucket_span)
+    headers = shuffled.filter(F.col("line_no") == 0).select("file_name", F.col("line").alias("header_line"))
+    ranked = shuffled.filter(F.col("line_no") > 0).withColumn("_fields", split_fields(F.col("text")))
     per_bucket = ranked.groupBy("file_name", "bucket").agg(F.max("rank_in_bucket").cast("long").alias("bucket_lines"))
     earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         per_bucket.withColumn("bucket_offset", F.coalesce(F.sum("bucket_lines").over(earlier), F.lit(0)))
-        .join(file_layouts(feed_files, feed_lines).select("file_name", *LAYOUT_COLUMNS), "file_name")
+        .join(file_layouts(feed_files, feed_lines, headers).select("file_name", *LAYOUT_COLUMNS), "file_name")
         .drop("bucket_lines")
     )
     # The offsets (one row per bucket) are the build side; the lines keep
