@@ -166,6 +166,22 @@ class CommittedTables:
         """Rows of committed attempts only."""
         return self.read_with_batch(name, schema).drop("batch")
 
+    def read_newest(self, name: str, schema: str) -> DataFrame:
+        """Only the newest committed batch's rows of ``name`` (empty when none).
+
+        Used for state tables that each batch rewrites whole, so readers never
+        scan older versions.
+        """
+        commits = self.committed().collect()
+        paths = sorted((r["batch"], r["attempt"]) for r in commits)
+        for batch, attempt in reversed(paths):
+            path = f"{self.root}/{name}/batch={batch}/attempt={attempt}"
+            try:
+                return self.spark.read.schema(schema).parquet(path)
+            except Exception:
+                continue
+        return self.spark.createDataFrame([], schema)
+
 
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:
     """Spread rows evenly over ``partitions`` tasks before a write (content unchanged)."""
