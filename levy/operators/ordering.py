@@ -114,6 +114,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Multi-pass algorithms use it so that each pass reads a stored table
     instead of recomputing the whole upstream plan.
     """
+    from levy.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

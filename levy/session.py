@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set for local sessions when missing."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
