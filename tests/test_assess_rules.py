@@ -15,7 +15,7 @@ READINGS_SCHEMA = "file_name string, line_no bigint, record_id string, tax_year
 
 
 def _sheets(spark, rates=None, floors=None, caps=None):
-    # Made-up sheets shaped like the delivered ones (comma decimals, dot thousands).
+    # Sample sheets used by the worked examples below: comma decimals, dot thousands.
     rates = rates or [
         ("Comercial", None, "1,7%"), ("Industrial", None, "1,7%"), ("Oficial", None, "1,0%"),
         ("Especial", None, "1,7%"), ("Otros ", None, "1,7%"),
