@@ -37,7 +37,7 @@ from levy.plans.ingest import ingest_status_of
 from levy.plans.ledger import read_ledger, summary_statistics_of
 from levy.policy import AS_WRITTEN, CORRECTED, Policy
 from levy.session import fresh_dir
-from levy.sources.feed import Feed, data_lines, file_layouts, quarantined_lines
+from levy.sources.feed import RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
 from levy.sources.lookups import Lookups
 
 log = logging.getLogger(__name__)
@@ -98,7 +98,7 @@ def run_assessment(
     lookups = lookups_for(spark, tables_dir, policy)
     feed = Feed.read(spark, tables_dir)
     lines_path = f"{out_dir}/lines"
-    data_lines(feed.feed_files, feed.feed_lines).write.mode("errorifexists").parquet(lines_path)
+    data_lines(feed.feed_files, feed.feed_lines).select(*RUN_LINE_COLUMNS).write.mode("errorifexists").parquet(lines_path)
     lines = spark.read.parquet(lines_path)
 
     layouts = file_layouts(feed.feed_files, feed.feed_lines)

@@ -195,3 +195,12 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("accepted") & F.col("problem").isNotNull()).select(
         "file_name", "line_no", F.col("text").alias("line"), F.col("problem").alias("reason")
     )
+
+
+# Columns a run keeps when it stores parsed lines: everything the readings,
+# the status and the quarantine need, without the raw line or free text.
+RUN_LINE_COLUMNS = (
+    "file_name", "line_no", "text", "row_index", "landed_at", "accepted", "n_fields", "has_free_text",
+    "problem", *FIELD_NAMES,
+)
+
