@@ -89,6 +89,16 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_lines(feed_data_lines(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per accepted file and reason, with the first and last line number."""
+    bad = quarantined_lines(feed_data_lines(spark, tables_dir))
+    return bad.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )
+
+
 def conform_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings of every accepted file."""
     return feed_readings(spark, tables_dir).select(*READING_COLUMNS)
@@ -134,7 +144,7 @@ def slice_rows(
 
 __all__ = [
     "REQUIRED_COLUMNS", "scan_folder", "scan_delimited", "scan_quoted", "header_variants", "ingest_status",
-    "quarantine_bad_lines", "conform_readings", "row_index", "assign_batches", "file_row_counts", "slice_rows",
+    "quarantine_bad_lines", "quarantine_summary", "conform_readings", "row_index", "assign_batches", "file_row_counts", "slice_rows",
 ]
 
 
@@ -168,6 +178,11 @@ LEFT JOIN (SELECT file_name, count(*) AS n_data, count(*) FILTER (WHERE accepted
 QUARANTINE_BAD_LINES_SQL = FEED_CTES + (
     "SELECT file_name, line_no, text AS line, problem AS reason FROM data_lines WHERE accepted AND problem IS NOT NULL"
 )
+QUARANTINE_SUMMARY_SQL = FEED_CTES + """
+SELECT file_name, problem AS reason, CAST(count(*) AS BIGINT) AS n_lines, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no
+FROM data_lines WHERE accepted AND problem IS NOT NULL GROUP BY 1, 2
+"""
 CONFORM_READINGS_SQL = FEED_CTES + f"SELECT {READING_COLS} FROM readings"
 ROW_INDEX_SQL = FEED_CTES + "SELECT file_name, line_no, CAST(row_index AS BIGINT) AS row_index FROM data_lines WHERE accepted"
 ASSIGN_BATCHES_SQL = FEED_CTES + """

@@ -142,6 +142,12 @@ def tax_run_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.taxes.select(*TAXES_COLUMNS)
 
 
+def run_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, average, sum, minimum and maximum over the taxes a corrected run wrote."""
+    result = run_assessment(spark, tables_dir, fresh_dir(spark, "tax-run"), CORRECTED)
+    return result.statistics
+
+
 def load_with_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the taxes and then their audit; returns the audit as stored."""
     result = run_assessment(spark, tables_dir, fresh_dir(spark, "load"), CORRECTED)

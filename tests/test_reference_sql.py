@@ -14,6 +14,7 @@ JOBS = {
     "header_variants": ingest,
     "ingest_status": ingest,
     "quarantine_bad_lines": ingest,
+    "quarantine_summary": ingest,
     "conform_readings": ingest,
     "row_index": ingest,
     "assign_batches": ingest,
