@@ -82,6 +82,7 @@ def running_totals(
     out = ranged
     for c in sums:
         out = out.withColumn(f"_l_{c}", F.sum(c).over(local))
+    # One row per range partition: bounded by the partition count, not the data.
     out = out.join(F.broadcast(offsets), "_part", "left")
     for c in sums:
         zero = F.lit(0).cast(df.schema[c].dataType)
@@ -102,7 +103,7 @@ def running_max(df: DataFrame, order: Sequence[str | Column], value: str, name:
     local = Window.partitionBy("_part").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
     return (
         ranged.withColumn("_l", F.max(value).over(local))
-        .join(F.broadcast(offsets), "_part", "left")
+        .join(F.broadcast(offsets), "_part", "left")  # one row per range partition
         .withColumn(name, F.greatest(F.col("_o"), F.col("_l")))
         .drop("_part", "_o", "_l")
     )

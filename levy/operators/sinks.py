@@ -160,6 +160,7 @@ class CommittedTables:
                 raise
             return self.spark.createDataFrame([], f"{schema}, batch string")
         data = data.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
+        # One commit record per batch: small next to the rows of any batch.
         return data.join(F.broadcast(self.committed()), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:

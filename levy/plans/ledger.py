@@ -10,8 +10,9 @@ from levy.functions.numbers import RATE_TYPE
 from levy.operators.assess import assess
 from levy.operators.ordering import rank_within
 from levy.plans.context import lookups_for
+from levy.plans.feed_sql import FEED_CTES, percent_as_written_sql
 from levy.policy import AS_WRITTEN, CORRECTED
-from levy.sources.lookups import RawLookups, clean_rates
+from levy.sources.lookups import RawLookups, broadcast_if_small, clean_rates
 from levy.sources.tables import LOAD_AUDIT, TAX_LEDGER, read_table
 
 LEDGER_COLUMNS = (
@@ -165,7 +166,7 @@ def ledger_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = clean_rates(RawLookups.read(spark, tables_dir).rates, AS_WRITTEN).select(
         F.col("category").alias("_c"), F.col("tier").alias("_t"), F.col("rate").alias("_r")
     )
-    rates = F.broadcast(rates.groupBy("_c", "_t").agg(F.max("_r").alias("_r")))
+    rates = broadcast_if_small(rates.groupBy("_c", "_t").agg(F.max("_r").alias("_r")))
     base = base_tax(F.col("tarifa_sobre_consumo").cast(RATE_TYPE), F.col("consumo"))
     expected = to_cents(clamp(base, F.col("minimo"), F.col("maximo").cast("decimal(18,2)")))
     tier = F.coalesce(F.col("estrato"), F.lit(0))
@@ -255,4 +256,43 @@ SELECT ledger_rows, ledger_tax, audit_rows, audit_count, audit_tax, audit_count
        audit_tax - CAST(ledger_tax AS DOUBLE) AS tax_gap
 FROM l, a
 """
+LEDGER_RECHECK_SQL = f"""
+WITH rates_w AS (
+  SELECT destino AS category,
+         CASE WHEN estrato IS NULL THEN 0 ELSE TRY_CAST(trim(estrato, ' ') AS INTEGER) END AS tier,
+         max({percent_as_written_sql('tarifa_sobre_consumo')}) AS rate
+  FROM rates GROUP BY 1, 2),
+checked AS (
+  SELECT l.id, l.registro_id, l.tax_calculada,
+         CAST(round(CASE WHEN CAST(l.tarifa_sobre_consumo AS DECIMAL(9,6)) * CAST(l.consumo AS DECIMAL(20,2)) < l.minimo THEN CAST(l.minimo AS DECIMAL(28,8))
+                         WHEN CAST(l.tarifa_sobre_consumo AS DECIMAL(9,6)) * CAST(l.consumo AS DECIMAL(20,2)) > CAST(l.maximo AS DECIMAL(18,2)) THEN CAST(CAST(l.maximo AS DECIMAL(18,2)) AS DECIMAL(28,8))
+                         ELSE CAST(CAST(l.tarifa_sobre_consumo AS DECIMAL(9,6)) * CAST(l.consumo AS DECIMAL(20,2)) AS DECIMAL(28,8)) END, 2) AS DECIMAL(18,2)) AS expected_tax,
+         l.tarifa_sobre_consumo,
+         CAST(coalesce(CASE WHEN l.estrato IS NOT NULL THEN r.rate END, 0) AS DECIMAL(9,6)) AS sheet_rate
+  FROM tax_ledger l LEFT JOIN rates_w r ON l.destino = r.category AND l.estrato = r.tier)
+SELECT id, registro_id, tax_calculada, expected_tax, tarifa_sobre_consumo, sheet_rate,
+       tax_calculada IS NOT DISTINCT FROM expected_tax AS tax_ok,
+       tarifa_sobre_consumo IS NOT DISTINCT FROM CAST(round(sheet_rate, 3) AS DECIMAL(4,3)) AS rate_ok
+FROM checked
+WHERE NOT (tax_calculada IS NOT DISTINCT FROM expected_tax)
+   OR NOT (tarifa_sobre_consumo IS NOT DISTINCT FROM CAST(round(sheet_rate, 3) AS DECIMAL(4,3)))
+"""
+RESTATEMENT_REPORT_SQL = FEED_CTES + """
+, restated AS (
+  SELECT l.id, l.registro_id, l.tax_calculada,
+         CAST(coalesce(rc.rate, 0) AS DECIMAL(9,6)) * CAST(l.consumo AS DECIMAL(20,2)) AS base,
+         fc.floor_amount, cc.cap_amount
+  FROM tax_ledger l
+  LEFT JOIN rates_c rc ON trim(l.destino, ' ') = rc.category AND l.estrato = rc.tier
+  LEFT JOIN floors_c fc ON l.anio = fc.tax_year
+  LEFT JOIN caps_c cc ON l.anio = cc.tax_year AND trim(l.destino, ' ') = cc.category)
+SELECT id, registro_id, tax_calculada,
+       CAST(round(CASE WHEN base < floor_amount THEN CAST(floor_amount AS DECIMAL(28,8))
+                       WHEN base > cap_amount THEN CAST(cap_amount AS DECIMAL(28,8)) ELSE CAST(base AS DECIMAL(28,8)) END, 2)
+            AS DECIMAL(18,2)) AS corrected_tax,
+       CAST(tax_calculada - CAST(round(CASE WHEN base < floor_amount THEN CAST(floor_amount AS DECIMAL(28,8))
+                       WHEN base > cap_amount THEN CAST(cap_amount AS DECIMAL(28,8)) ELSE CAST(base AS DECIMAL(28,8)) END, 2)
+            AS DECIMAL(18,2)) AS DECIMAL(19,2)) AS difference
+FROM restated
+"""
 

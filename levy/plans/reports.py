@@ -15,7 +15,7 @@ from levy.plans.context import assessed, feed_data_lines, feed_readings, lookups
 from levy.plans.feed_sql import FEED_CTES, READING_COLS
 from levy.policy import AS_WRITTEN, CORRECTED
 from levy.sources.feed import Feed, data_lines, input_files, parsed_fields
-from levy.sources.lookups import RawLookups, clean_caps, clean_floors, clean_rates
+from levy.sources.lookups import RawLookups, broadcast_if_small, clean_caps, clean_floors, clean_rates
 from levy.sources.tables import TAX_LEDGER, read_table
 
 SUM2 = "decimal(20,2)"
@@ -217,7 +217,7 @@ def lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     floors = rows.filter(~F.col("floor_found")).groupBy(
         F.lit("floors").alias("lookup"), "tax_year", null_str.alias("category"), null_int.alias("tier")
     ).count()
-    caps = rows.filter(~F.col("cap_found")).join(F.broadcast(capped), "_cat", "left_semi").groupBy(
+    caps = rows.filter(~F.col("cap_found")).join(broadcast_if_small(capped), "_cat", "left_semi").groupBy(
         F.lit("caps").alias("lookup"), "tax_year", F.col("_cat").alias("category"), null_int.alias("tier")
     ).count()
     return rates.unionByName(floors).unionByName(caps).withColumnRenamed("count", "n")
@@ -280,8 +280,8 @@ def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     trimmed_keys = rates.select(ascii_trim(F.col("destino")).alias("_t")).distinct().withColumn("_mc", F.lit(True))
     exact_keys = rates.select(F.col("destino").alias("_e")).distinct().withColumn("_mw", F.lit(True))
     groups = feed_readings(spark, tables_dir).groupBy("category").agg(F.count(F.lit(1)).alias("n_readings"))
-    out = groups.join(F.broadcast(trimmed_keys), ascii_trim(F.col("category")) == F.col("_t"), "left").join(
-        F.broadcast(exact_keys), F.col("category") == F.col("_e"), "left"
+    out = groups.join(broadcast_if_small(trimmed_keys), ascii_trim(F.col("category")) == F.col("_t"), "left").join(
+        broadcast_if_small(exact_keys), F.col("category") == F.col("_e"), "left"
     )
     return out.select(
         "category", "n_readings",
@@ -297,7 +297,7 @@ def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         RawLookups.read(spark, tables_dir).rates.select(ascii_trim(F.col("destino")).alias("_k")).distinct()
         .withColumn("_known", F.lit(True))
     )
-    rows = rows.join(F.broadcast(rate_keys), ascii_trim(F.col("destino")) == F.col("_k"), "left")
+    rows = rows.join(broadcast_if_small(rate_keys), ascii_trim(F.col("destino")) == F.col("_k"), "left")
     invalid = {
         "id": ~F.col("id").rlike(UUID_PATTERN),
         "año": integer_part(F.col("anio")).isNull(),

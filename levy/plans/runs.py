@@ -24,7 +24,6 @@ from levy.operators.ordering import rank_within
 from levy.operators.sinks import (
     CommittedTables,
     LEDGER_COLUMNS,
-    append,
     append_to_latest,
     fit_to_ledger,
     overflowing,
@@ -154,13 +153,12 @@ def load_with_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.audit.select("file_name", "batch_no", "table_name", "count_records", "sum_calculated_tax")
 
 
-def ledger_form(taxes: DataFrame) -> DataFrame:
-    """Written taxes rows under the ledger's names (plus file, line and batch)."""
-    return taxes.select(
+def ledger_form(fitted: DataFrame) -> DataFrame:
+    """Fitted assessed rows under the ledger's names and stored types (plus file, line, batch)."""
+    return fitted.select(
         F.col("row_id").alias("id"), F.col("record_id").alias("registro_id"), F.col("tax_year").alias("anio"),
-        F.col("category").alias("destino"), F.col("tier").alias("estrato"), F.col("quantity").alias("consumo"),
-        F.col("tax").alias("tax_calculada"), "tarifa_sobre_consumo", "minimo", "maximo",
-        "file_name", "line_no", "batch_no", "landed_at",
+        F.col("category").alias("destino"), F.col("tier").alias("estrato"), "consumo", "tax_calculada",
+        "tarifa_sobre_consumo", "minimo", "maximo", "file_name", "line_no", "batch_no", "landed_at",
     )
 
 
@@ -169,12 +167,7 @@ def as_written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookups = lookups_for(spark, tables_dir, AS_WRITTEN)
     feed = Feed.read(spark, tables_dir)
     rows = fit_to_ledger(assessed_lines(data_lines(feed.feed_files, feed.feed_lines), lookups)).filter("fits")
-    return rows.select(
-        uuid_text(stable_row_id(F.col("file_name"), F.col("row_index"))).alias("id"),
-        F.col("record_id").alias("registro_id"), F.col("tax_year").alias("anio"), F.col("category").alias("destino"),
-        F.col("tier").alias("estrato"), "consumo", "tax_calculada", "tarifa_sobre_consumo", "minimo", "maximo",
-        "file_name", "line_no", "batch_no", "landed_at",
-    )
+    return ledger_form(rows)
 
 
 def next_audit_rows(audit: DataFrame, start_after: int) -> DataFrame:
@@ -316,5 +309,3 @@ def export_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_by_year_category(rows, root)
     return read_export(spark, root).select(*ASSESSED_COLUMNS)
 
-
-__all__ = ["append", "run_assessment"]

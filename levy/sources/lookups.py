@@ -29,6 +29,15 @@ MAX_REPORTED_PROBLEMS = 20
 STRICT_INT_PATTERN = r"^-?[0-9]+$"
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the answer is "too big"; a larger side is left to a shuffle join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 class LookupValidationError(ValueError):
     """A lookup sheet is empty, malformed or has repeated keys."""
 

@@ -62,6 +62,8 @@ JOBS = {
     "ledger_totals_by_year": ledger,
     "audit_duplicates": ledger,
     "audit_reconciliation": ledger,
+    "ledger_recheck": ledger,
+    "restatement_report": ledger,
 }
 
 
