@@ -32,24 +32,24 @@ VERSION_COLUMN = "version"
 
 
 def fit_to_ledger(assessed: DataFrame) -> DataFrame:
-    """Assessed readings in the ledger's names and stored types, with ``fits``.
+    """Assessed readings in the ledger's names and stored types.
 
     Rates are rounded half-up to three decimals and floors to one; a value
     that overflows its stored type becomes null and sets ``fits`` to false.
+    ``storable`` is true when quantity and tax fit decimal(10,2), the
+    condition for writing a row at all.
     """
     consumo = F.col("quantity").try_cast(STORED_TYPES["consumo"])
     tax = F.col("tax").try_cast(STORED_TYPES["tax_calculada"])
     rate = F.round(F.col("rate"), 3).try_cast(STORED_TYPES["tarifa_sobre_consumo"])
     floor = F.round(F.col("floor_amount"), 1).try_cast(STORED_TYPES["minimo"])
     cap = F.col("cap_amount").cast("double")
-    fits = (
-        fits_decimal(F.col("quantity"), 10, 2) & fits_decimal(F.col("tax"), 10, 2)
-        & (F.col("rate").isNull() | rate.isNotNull()) & (F.col("floor_amount").isNull() | floor.isNotNull())
-    )
+    storable = fits_decimal(F.col("quantity"), 10, 2) & fits_decimal(F.col("tax"), 10, 2)
+    fits = storable & (F.col("rate").isNull() | rate.isNotNull()) & (F.col("floor_amount").isNull() | floor.isNotNull())
     return assessed.select(
         "*",
         consumo.alias("consumo"), tax.alias("tax_calculada"), rate.alias("tarifa_sobre_consumo"),
-        floor.alias("minimo"), cap.alias("maximo"), fits.alias("fits"),
+        floor.alias("minimo"), cap.alias("maximo"), fits.alias("fits"), storable.alias("storable"),
     )
 
 

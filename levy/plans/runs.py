@@ -38,6 +38,7 @@ from levy.policy import AS_WRITTEN, CORRECTED, Policy
 from levy.session import fresh_dir
 from levy.sources.feed import RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
 from levy.sources.lookups import Lookups
+from levy.plans.feed_sql import FEED_CTES
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def run_assessment(
 
     rows = fit_to_ledger(assessed_lines(lines, lookups, batch_size))
     overflowing(rows).write.mode("errorifexists").parquet(f"{out_dir}/overflow")
-    fitting = rows.filter("fits")
+    fitting = rows.filter("storable")
     taxes = fitting.select(
         *[c for c in TAXES_COLUMNS if c not in ("quantity", "tax")],
         F.col("consumo").alias("quantity"), F.col("tax_calculada").alias("tax"),
@@ -166,7 +167,7 @@ def as_written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows a run under the original rules stores, in ledger form, without writing them."""
     lookups = lookups_for(spark, tables_dir, AS_WRITTEN)
     feed = Feed.read(spark, tables_dir)
-    rows = fit_to_ledger(assessed_lines(data_lines(feed.feed_files, feed.feed_lines), lookups)).filter("fits")
+    rows = fit_to_ledger(assessed_lines(data_lines(feed.feed_files, feed.feed_lines), lookups)).filter("storable")
     return ledger_form(rows)
 
 
@@ -309,3 +310,37 @@ def export_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_by_year_category(rows, root)
     return read_export(spark, root).select(*ASSESSED_COLUMNS)
 
+
+# Reference SQL (DuckDB) for the jobs above; see levy.plans.feed_sql.
+_STORABLE = "(quantity IS NULL OR TRY_CAST(quantity AS DECIMAL(10,2)) IS NOT NULL) AND (tax IS NULL OR TRY_CAST(tax AS DECIMAL(10,2)) IS NOT NULL)"
+FIT_SCHEMA_SQL = FEED_CTES + """
+SELECT file_name, line_no, TRY_CAST(quantity AS DECIMAL(10,2)) AS consumo, TRY_CAST(tax AS DECIMAL(10,2)) AS tax_calculada,
+       TRY_CAST(round(rate, 3) AS DECIMAL(4,3)) AS tarifa_sobre_consumo,
+       TRY_CAST(round(floor_amount, 1) AS DECIMAL(12,1)) AS minimo, CAST(cap_amount AS DOUBLE) AS maximo,
+       (quantity IS NULL OR TRY_CAST(quantity AS DECIMAL(10,2)) IS NOT NULL)
+       AND (tax IS NULL OR TRY_CAST(tax AS DECIMAL(10,2)) IS NOT NULL)
+       AND (rate IS NULL OR TRY_CAST(round(rate, 3) AS DECIMAL(4,3)) IS NOT NULL)
+       AND (floor_amount IS NULL OR TRY_CAST(round(floor_amount, 1) AS DECIMAL(12,1)) IS NOT NULL) AS fits
+FROM assessed_as_written
+"""
+OVERFLOW_REPORT_SQL = FEED_CTES + """
+SELECT file_name, line_no, 'quantity' AS "column", CAST(quantity AS DECIMAL(18,2)) AS value
+FROM assessed_corrected WHERE abs(quantity) >= 100000000
+UNION ALL
+SELECT file_name, line_no, 'tax', CAST(tax AS DECIMAL(18,2)) FROM assessed_corrected WHERE abs(tax) >= 100000000
+"""
+LOAD_WITH_AUDIT_SQL = FEED_CTES + f"""
+SELECT file_name, batch_no, 'taxes' AS table_name, CAST(count(*) AS BIGINT) AS count_records,
+       CAST(coalesce(sum(CAST(tax AS DECIMAL(10,2))), 0) AS DECIMAL(20,2)) AS sum_calculated_tax
+FROM assessed_corrected WHERE {_STORABLE} GROUP BY 1, 2
+"""
+PRINT_STATISTICS_SQL = FEED_CTES + f"""
+, stored AS (
+  SELECT tax_calculada FROM tax_ledger
+  UNION ALL SELECT CAST(tax AS DECIMAL(10,2)) FROM assessed_as_written WHERE {_STORABLE})
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(sum(tax_calculada) AS DOUBLE) / nullif(count(tax_calculada), 0) AS avg_tax,
+       CAST(sum(tax_calculada) AS DECIMAL(20,2)) AS sum_tax, min(tax_calculada) AS min_tax, max(tax_calculada) AS max_tax
+FROM stored
+"""
+

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from levy.plans import assessment, ingest, ledger, reports
+from levy.plans import assessment, ingest, ledger, reports, runs
 from sql_compare import compare, duck
 
 JOBS = {
@@ -64,6 +64,10 @@ JOBS = {
     "audit_reconciliation": ledger,
     "ledger_recheck": ledger,
     "restatement_report": ledger,
+    "fit_schema": runs,
+    "overflow_report": runs,
+    "load_with_audit": runs,
+    "print_statistics": runs,
 }
 
 
