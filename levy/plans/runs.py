@@ -343,4 +343,10 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows,
        CAST(sum(tax_calculada) AS DECIMAL(20,2)) AS sum_tax, min(tax_calculada) AS min_tax, max(tax_calculada) AS max_tax
 FROM stored
 """
+EXPORT_PARTITIONED_SQL = FEED_CTES + """
+SELECT file_name, line_no, record_id, tax_year, nullif(trim(category, ' '), '') AS category, tier, quantity, rate,
+       floor_amount, cap_amount, tax
+FROM assessed_corrected
+"""
+ROW_ID_SQL = FEED_CTES + "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct FROM assessed_corrected"
 

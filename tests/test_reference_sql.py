@@ -68,6 +68,8 @@ JOBS = {
     "overflow_report": runs,
     "load_with_audit": runs,
     "print_statistics": runs,
+    "export_partitioned": runs,
+    "row_id": runs,
 }
 
 
