@@ -287,10 +287,19 @@ EXPORT_SCHEMA = (
 )
 
 
-def export_by_year_category(rows: DataFrame, root: str) -> str:
-    """Write assessed rows as a new version laid out by tax_year and trimmed category."""
+def export_by_year_category(rows: DataFrame, root: str, spread: int = 8) -> str:
+    """Write assessed rows as a new version laid out by tax_year and trimmed category.
+
+    Rows are shuffled on (tax_year, category, salt) first, with ``spread``
+    salt values per folder: each task then writes into few folders, and a
+    year and category holding most rows is written by ``spread`` tasks, not one.
+    """
     out = rows.withColumn("category", F.trim(F.col("category")))
-    return write_version(out.select(*[c.split()[0] for c in EXPORT_SCHEMA.split(", ")]), root, ["tax_year", "category"])
+    salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(spread))
+    laid_out = out.repartition("tax_year", "category", salt)
+    return write_version(
+        laid_out.select(*[c.split()[0] for c in EXPORT_SCHEMA.split(", ")]), root, ["tax_year", "category"]
+    )
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
