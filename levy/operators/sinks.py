@@ -173,15 +173,14 @@ class CommittedTables:
         Used for state tables that each batch rewrites whole, so readers never
         scan older versions.
         """
-        commits = self.committed().collect()
-        paths = sorted((r["batch"], r["attempt"]) for r in commits)
-        for batch, attempt in reversed(paths):
-            path = f"{self.root}/{name}/batch={batch}/attempt={attempt}"
-            try:
-                return self.spark.read.schema(schema).parquet(path)
-            except Exception:
-                continue
-        return self.spark.createDataFrame([], schema)
+        newest = self.committed().agg(F.max(F.struct("batch", "attempt")).alias("c")).collect()[0]["c"]
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        path = f"{self.root}/{name}/batch={newest['batch']}/attempt={newest['attempt']}"
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception:
+            return self.spark.createDataFrame([], schema)
 
 
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:
