@@ -88,29 +88,31 @@ def _both(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bound_branch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each bound decided the tax, per year and category, under both rule sets."""
+    """How often each bound decided the tax, per year and category, under both rule sets.
+
+    One aggregation computes the counts of both rule sets; ``stack`` then
+    turns each group into one row per rule set.
+    """
     both = _category_year(_both(spark, tables_dir))
 
-    def counts(branch: str, zeroed=None):
-        b = F.col(branch)
-        capped = b == "cap"
-        zero_cond = capped & zeroed if zeroed is not None else F.lit(False)
-        return [
-            F.count(F.when(b == "within", 1)).alias("n_within"),
-            F.count(F.when(b == "floor", 1)).alias("n_floored"),
-            F.count(F.when(capped & ~zero_cond, 1)).alias("n_capped"),
-            F.count(F.when(zero_cond, 1)).alias("n_zeroed"),
-            F.count(F.when(b == "null", 1)).alias("n_null"),
-        ]
-
-    corrected = both.groupBy("tax_year", "category").agg(*counts("branch_corrected")).withColumn(
-        "preset", F.lit("corrected")
-    )
-    original = both.groupBy("tax_year", "category").agg(
-        *counts("branch_as_written", ~F.col("cap_found_as_written"))
-    ).withColumn("preset", F.lit("as_written"))
-    cols = ["preset", "tax_year", "category", "n_within", "n_floored", "n_capped", "n_zeroed", "n_null"]
-    return corrected.select(*cols).unionByName(original.select(*cols))
+    def n(cond):
+        return F.count(F.when(cond, 1))
+
+    c, w = F.col("branch_corrected"), F.col("branch_as_written")
+    zeroed = (w == "cap") & ~F.col("cap_found_as_written")
+    counts = both.groupBy("tax_year", "category").agg(
+        n(c == "within").alias("c_within"), n(c == "floor").alias("c_floored"), n(c == "cap").alias("c_capped"),
+        F.lit(0).cast("long").alias("c_zeroed"), n(c == "null").alias("c_null"),
+        n(w == "within").alias("w_within"), n(w == "floor").alias("w_floored"),
+        n((w == "cap") & ~zeroed).alias("w_capped"), n(zeroed).alias("w_zeroed"), n(w == "null").alias("w_null"),
+    )
+    stacked = counts.selectExpr(
+        "tax_year", "category",
+        "stack(2, 'corrected', c_within, c_floored, c_capped, c_zeroed, c_null, "
+        "'as_written', w_within, w_floored, w_capped, w_zeroed, w_null) "
+        "AS (preset, n_within, n_floored, n_capped, n_zeroed, n_null)",
+    )
+    return stacked.select("preset", "tax_year", "category", "n_within", "n_floored", "n_capped", "n_zeroed", "n_null")
 
 
 def preset_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
