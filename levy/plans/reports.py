@@ -207,40 +207,59 @@ def quantity_outliers(spark: SparkSession, tables_dir: str, threshold: float = 5
 
 
 def lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys that readings sought in the corrected lookups and did not find."""
+    """Keys that readings sought in the corrected lookups and did not find.
+
+    Each reading yields up to three missing keys (rate, floor, cap), exploded
+    and counted in one aggregation, so the readings are produced once.
+    """
     lookups = lookups_for(spark, tables_dir, CORRECTED)
-    rows = with_bounds(feed_readings(spark, tables_dir), lookups).withColumn("_cat", trimmed_category())
-    capped = lookups.caps.select(F.col("category").alias("_cat")).distinct()
+    capped = lookups.caps.select(F.col("category").alias("_cat")).distinct().withColumn("_has_cap", F.lit(True))
+    rows = (
+        with_bounds(feed_readings(spark, tables_dir), lookups)
+        .withColumn("_cat", trimmed_category())
+        .join(broadcast_if_small(capped), "_cat", "left")
+    )
     null_int = F.lit(None).cast("int")
     null_str = F.lit(None).cast("string")
-    rates = rows.filter(~F.col("rate_found")).groupBy(
-        F.lit("rates").alias("lookup"), null_int.alias("tax_year"), F.col("_cat").alias("category"), "tier"
-    ).count()
-    floors = rows.filter(~F.col("floor_found")).groupBy(
-        F.lit("floors").alias("lookup"), "tax_year", null_str.alias("category"), null_int.alias("tier")
-    ).count()
-    caps = rows.filter(~F.col("cap_found")).join(broadcast_if_small(capped), "_cat", "left_semi").groupBy(
-        F.lit("caps").alias("lookup"), "tax_year", F.col("_cat").alias("category"), null_int.alias("tier")
-    ).count()
-    return rates.unionByName(floors).unionByName(caps).withColumnRenamed("count", "n")
+
+    def key(lookup, year, category, tier):
+        return F.struct(F.lit(lookup).alias("lookup"), year.alias("tax_year"), category.alias("category"), tier.alias("tier"))
+
+    missing = F.array(
+        F.when(~F.col("rate_found"), key("rates", null_int, F.col("_cat"), F.col("tier"))),
+        F.when(~F.col("floor_found"), key("floors", F.col("tax_year"), null_str, null_int)),
+        F.when(~F.col("cap_found") & F.col("_has_cap").isNotNull(), key("caps", F.col("tax_year"), F.col("_cat"), null_int)),
+    )
+    sought = rows.select(F.explode(F.filter(missing, lambda k: k.isNotNull())).alias("k")).select("k.*")
+    return sought.groupBy("lookup", "tax_year", "category", "tier").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lookup_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every corrected lookup entry with the number of readings it served."""
+    """Every corrected lookup entry with the number of readings it served.
+
+    Each reading is counted under the three keys it looks up, in one
+    aggregation; entries then take their count by a join (none: 0).
+    """
     lookups = lookups_for(spark, tables_dir, CORRECTED)
     rows = feed_readings(spark, tables_dir).withColumn("_cat", trimmed_category())
-    by_rate = rows.groupBy(F.col("_cat").alias("category"), "tier").agg(F.count(F.lit(1)).alias("n_matched"))
-    by_floor = rows.groupBy("tax_year").agg(F.count(F.lit(1)).alias("n_matched"))
-    by_cap = rows.groupBy("tax_year", F.col("_cat").alias("category")).agg(F.count(F.lit(1)).alias("n_matched"))
+    null_int = F.lit(None).cast("int")
+    null_str = F.lit(None).cast("string")
+    def key(lookup, year, category, tier):
+        return F.struct(F.lit(lookup).alias("lookup"), year.alias("tax_year"), category.alias("category"), tier.alias("tier"))
+
+    keys = F.array(
+        key("rates", null_int, F.col("_cat"), F.col("tier")),
+        key("floors", F.col("tax_year"), null_str, null_int),
+        key("caps", F.col("tax_year"), F.col("_cat"), null_int),
+    )
+    counted = rows.select(F.explode(keys).alias("k")).select("k.*").groupBy("lookup", "tax_year", "category", "tier").agg(
+        F.count(F.lit(1)).alias("n_matched")
+    )
     entries = lookups.as_rows()
-    rates = entries.filter(F.col("lookup") == "rates").join(by_rate, ["category", "tier"], "left")
-    floors = entries.filter(F.col("lookup") == "floors").join(by_floor, ["tax_year"], "left")
-    caps = entries.filter(F.col("lookup") == "caps").join(by_cap, ["tax_year", "category"], "left")
-    cols = ["lookup", "tax_year", "category", "tier", "value"]
-    out = rates.select(*cols, "n_matched").unionByName(floors.select(*cols, "n_matched")).unionByName(
-        caps.select(*cols, "n_matched")
-    )
-    return out.withColumn("n_matched", F.coalesce("n_matched", F.lit(0).cast("long")))
+    out = join_null_safe(entries, counted, ["lookup", "tax_year", "category", "tier"], "left")
+    return out.select(
+        "lookup", "tax_year", "category", "tier", "value", F.coalesce("n_matched", F.lit(0).cast("long")).alias("n_matched")
+    )
 
 
 def lookup_sanity(spark: SparkSession, tables_dir: str, max_rate: float = 0.5) -> DataFrame:
