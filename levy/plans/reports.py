@@ -10,7 +10,7 @@ from levy.functions.numbers import exact_quantity, integer_part
 from levy.functions.text import ascii_trim, strip_leading_bom, strip_trailing_cr
 from levy.operators.assess import assess_both, with_bounds
 from levy.operators.conform import READING_COLUMNS
-from levy.operators.ordering import exact_quantiles, join_null_safe, rank_within, running_max, running_totals
+from levy.operators.ordering import exact_quantiles, join_null_safe, materialize, rank_within, running_max, running_totals
 from levy.plans.context import assessed, feed_data_lines, feed_readings, lookups_for, trimmed_category
 from levy.plans.feed_sql import FEED_CTES, READING_COLS
 from levy.policy import AS_WRITTEN, CORRECTED
@@ -192,8 +192,11 @@ def quantity_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quantity_outliers(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Readings whose quantity lies more than ``threshold`` MADs from its group median."""
     group = ["tax_year", "_group_category"]
-    rows = feed_readings(spark, tables_dir).filter(F.col("quantity").isNotNull()).withColumn(
-        "_group_category", trimmed_category()
+    rows = materialize(
+        feed_readings(spark, tables_dir)
+        .filter(F.col("quantity").isNotNull())
+        .withColumn("_group_category", trimmed_category())
+        .select("file_name", "line_no", "tax_year", "_group_category", "quantity")
     )
     medians = exact_quantiles(rows, group, "quantity", {"median": 0.5}, ["file_name", "line_no"]).drop("n")
     dev = join_null_safe(rows, medians, group).withColumn(
@@ -370,17 +373,21 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_readings_of(keyed: DataFrame) -> DataFrame:
     """Latest delivered reading per key (landed_at, then file_name, then line_no).
 
-    A max over a struct is a partial aggregate: each task pre-reduces its own
-    rows, so a key held by a third of all readings costs one row per task in
-    the shuffle.
+    One max over a struct per group: a partial aggregate, so a key held by a
+    third of all readings costs one row per task in the shuffle.  Readings
+    without a usable key get a group of their own (their file and line), so
+    they all pass through the same single aggregation unchanged.
     """
     cols = list(READING_COLUMNS)
-    mergeable = keyed.filter(is_mergeable_key(F.col("record_key")))
-    kept = mergeable.groupBy("record_key").agg(
-        F.max(F.struct("landed_at", "file_name", "line_no", *[c for c in cols if c not in ("file_name", "line_no")])).alias("r")
-    ).select("r.*")
-    others = keyed.filter(~is_mergeable_key(F.col("record_key")) | F.col("record_key").isNull())
-    return kept.select(*cols).unionByName(others.select(*cols))
+    mergeable = F.coalesce(is_mergeable_key(F.col("record_key")), F.lit(False))
+    group = F.when(mergeable, F.concat(F.lit("k:"), F.col("record_key"))).otherwise(
+        F.concat(F.lit("l:"), F.col("file_name"), F.lit("\u0000"), F.col("line_no").cast("string"))
+    )
+    others = [c for c in cols if c not in ("file_name", "line_no")]
+    kept = keyed.groupBy(group.alias("_group")).agg(
+        F.max(F.struct("landed_at", "file_name", "line_no", *others)).alias("r")
+    )
+    return kept.select("r.*").select(*cols)
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,15 +419,19 @@ def _ledger_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record keys that are missing, repeated in the feed, or already stored."""
-    rows = _keyed(spark, tables_dir)
-    present = rows.filter(F.col("record_key").isNotNull() & (F.col("record_key") != ""))
-    nulls = rows.filter(F.col("record_key").isNull() | (F.col("record_key") == "")).agg(
-        F.count(F.lit(1)).alias("n")
-    ).filter(F.col("n") > 0).select(F.lit(None).cast("string").alias("record_key"), F.lit("null").alias("kind"), "n")
-    per_key = present.groupBy("record_key").agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.filter(F.col("n") > 1).select("record_key", F.lit("repeated").alias("kind"), "n")
-    stored = per_key.join(_ledger_keys(spark, tables_dir), "record_key", "left_semi").select(
+    """Record keys that are missing, repeated in the feed, or already stored.
+
+    One count per key over all readings; null and empty ids share one group.
+    """
+    per_key = (
+        _keyed(spark, tables_dir)
+        .groupBy(F.nullif(F.col("record_key"), F.lit("")).alias("record_key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    nulls = per_key.filter(F.col("record_key").isNull()).select("record_key", F.lit("null").alias("kind"), "n")
+    present = per_key.filter(F.col("record_key").isNotNull())
+    repeated = present.filter(F.col("n") > 1).select("record_key", F.lit("repeated").alias("kind"), "n")
+    stored = present.join(_ledger_keys(spark, tables_dir), "record_key", "left_semi").select(
         "record_key", F.lit("stored").alias("kind"), "n"
     )
     return nulls.unionByName(repeated).unionByName(stored)
