@@ -229,21 +229,28 @@ def merge_into_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     cols = list(LEDGER_COLUMNS)
     new = new_rows.withColumn("_key", record_key(F.col("registro_id")))
     old = ledger.withColumn("_key", record_key(F.col("registro_id")))
-    mergeable_new = new.filter(F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False)))
-    winners = mergeable_new.groupBy("_key").agg(
+    usable = F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False))
+    winners = new.filter(usable).groupBy("_key").agg(
         F.max(F.struct("landed_at", "line_no", "file_name", *cols)).alias("r")
     ).select("_key", *[F.col(f"r.{c}").alias(c) for c in cols])
-    mergeable_old = old.filter(F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False))).join(
-        winners.select("_key"), "_key", "left_anti"
+    kept_old = (
+        old.filter(usable)
+        .join(winners.select("_key"), "_key", "left_anti")
+        .groupBy("_key")
+        .agg(F.min(F.struct(*cols)).alias("r"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
     )
-    kept_old = mergeable_old.groupBy("_key").agg(F.min(F.struct(*cols)).alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in cols]
+    # Rows without a usable key are all kept.  Their ids are stable, so a
+    # rerun recognises the ones already stored: those are not added twice
+    # and keep the origin 'feed'.
+    new_loose = new.filter(~usable).select(*cols)
+    fed_ids = new_loose.select("id").withColumn("_fed", F.lit(True))
+    old_loose = old.filter(~usable).select(*cols).join(fed_ids, "id", "left").select(
+        *cols, F.when(F.col("_fed"), F.lit("feed")).otherwise(F.lit("ledger")).alias("origin")
     )
-    loose_new = new.filter(~F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False))).select(*cols)
-    loose_old = old.filter(~F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False))).select(*cols)
-    feed = winners.select(*cols).unionByName(loose_new).withColumn("origin", F.lit("feed"))
-    kept = kept_old.unionByName(loose_old).withColumn("origin", F.lit("ledger"))
-    return feed.unionByName(kept)
+    added_loose = new_loose.join(old.select("id"), "id", "left_anti").withColumn("origin", F.lit("feed"))
+    feed = winners.select(*cols).withColumn("origin", F.lit("feed")).unionByName(added_loose)
+    return feed.unionByName(kept_old.withColumn("origin", F.lit("ledger"))).unionByName(old_loose)
 
 
 def ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
