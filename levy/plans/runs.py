@@ -83,7 +83,6 @@ class RunResult:
     quarantine: DataFrame
     overflow: DataFrame
     statistics: DataFrame
-    assessed: DataFrame
 
 
 def run_assessment(
@@ -92,46 +91,49 @@ def run_assessment(
     out_dir: str,
     policy: Policy = CORRECTED,
     batch_size: int = 1000,
-    run_id: str | None = None,
+    run_id: str = "full",
 ) -> RunResult:
-    """Assess every input file of ``tables_dir`` and write the results under ``out_dir``."""
-    lookups = lookups_for(spark, tables_dir, policy)
-    feed = Feed.read(spark, tables_dir)
-    lines_path = f"{out_dir}/lines"
-    data_lines(feed.feed_files, feed.feed_lines).select(*RUN_LINE_COLUMNS).write.mode("errorifexists").parquet(lines_path)
-    lines = spark.read.parquet(lines_path)
-
-    layouts = file_layouts(feed.feed_files, feed.feed_lines)
-    ingest_status_of(layouts, lines).write.mode("errorifexists").parquet(f"{out_dir}/ingest_status")
-    quarantined_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-
-    rows = fit_to_ledger(assessed_lines(lines, lookups, batch_size))
-    overflowing(rows).write.mode("errorifexists").parquet(f"{out_dir}/overflow")
-    fitting = rows.filter("storable")
-    taxes = fitting.select(
-        *[c for c in TAXES_COLUMNS if c not in ("quantity", "tax")],
-        F.col("consumo").alias("quantity"), F.col("tax_calculada").alias("tax"),
-        "landed_at", "row_index",
-        *[c for c in LEDGER_COLUMNS if c not in ("id", "registro_id", "anio", "destino", "estrato", "consumo", "tax_calculada")],
-    )
+    """Assess every input file of ``tables_dir`` and write the results under ``out_dir``.
+
+    All outputs of a run are committed together under ``run_id``: running
+    again into the same folder finds the commit and writes nothing, and a
+    run cut off before its commit leaves only an unread scratch folder and
+    is redone in full.  The parsed lines and the taxes are written once to
+    the scratch folder, so every output reuses them instead of reparsing,
+    and the audit is computed from the taxes as written.
+    """
     store = CommittedTables(spark, f"{out_dir}/committed")
-    batch = f"r{run_id or uuid.uuid4().hex}"
+    batch = f"r{run_id}"
     if not store.is_committed(batch):
-        taxes_dir = f"{out_dir}/staged-taxes-{uuid.uuid4().hex[:8]}"
-        taxes.write.mode("errorifexists").parquet(taxes_dir)
-        written = spark.read.parquet(taxes_dir)
-        store.write(batch, {"taxes": written, "audit": audit_rows(written)})
+        lookups = lookups_for(spark, tables_dir, policy)
+        feed = Feed.read(spark, tables_dir)
+        scratch = f"{out_dir}/scratch-{uuid.uuid4().hex[:12]}"
+        data_lines(feed.feed_files, feed.feed_lines).select(*RUN_LINE_COLUMNS).write.parquet(f"{scratch}/lines")
+        lines = spark.read.parquet(f"{scratch}/lines")
+        rows = fit_to_ledger(assessed_lines(lines, lookups, batch_size))
+        taxes = rows.filter("storable").select(
+            *[c for c in TAXES_COLUMNS if c not in ("quantity", "tax")],
+            F.col("consumo").alias("quantity"), F.col("tax_calculada").alias("tax"),
+            "landed_at", "row_index", "tarifa_sobre_consumo", "minimo", "maximo",
+        )
+        taxes.write.parquet(f"{scratch}/taxes")
+        written = spark.read.parquet(f"{scratch}/taxes")
+        store.write(batch, {
+            "ingest_status": ingest_status_of(file_layouts(feed.feed_files, feed.feed_lines), lines),
+            "quarantine": quarantined_lines(lines),
+            "overflow": overflowing(rows),
+            "taxes": written,
+            "audit": audit_rows(written),
+        })
     stored = store.read("taxes")
-    statistics = summary_statistics_of(stored, "tax")
     return RunResult(
         out_dir=out_dir,
         taxes=stored,
         audit=store.read("audit"),
-        status=spark.read.parquet(f"{out_dir}/ingest_status"),
-        quarantine=spark.read.parquet(f"{out_dir}/quarantine"),
-        overflow=spark.read.parquet(f"{out_dir}/overflow"),
-        statistics=statistics,
-        assessed=rows,
+        status=store.read("ingest_status"),
+        quarantine=store.read("quarantine"),
+        overflow=store.read("overflow"),
+        statistics=summary_statistics_of(stored, "tax"),
     )
 
 
