@@ -154,10 +154,25 @@ SELECT 'floors' AS lookup, anio, CAST(NULL AS VARCHAR) AS destino, minimo AS tex
 UNION ALL
 SELECT 'caps', anio, destino, maximo, {amount_as_written_sql('maximo')}, {amount_corrected_sql('maximo')} FROM caps
 """
-LOOKUP_LOAD_SQL = FEED_CTES + """
-SELECT 'rates' AS lookup, CAST(NULL AS INTEGER) AS tax_year, category, tier, CAST(rate AS DECIMAL(18,6)) AS value FROM rates_c
-UNION ALL SELECT 'floors', tax_year, NULL, NULL, CAST(floor_amount AS DECIMAL(18,6)) FROM floors_c
-UNION ALL SELECT 'caps', tax_year, category, NULL, CAST(cap_amount AS DECIMAL(18,6)) FROM caps_c
+LOOKUP_LOAD_SQL = FEED_CTES + """,
+lookup_failures AS (
+  SELECT 1 FROM rates_c WHERE tier IS NULL OR rate IS NULL
+  UNION ALL SELECT 1 FROM floors_c WHERE tax_year IS NULL OR floor_amount IS NULL
+  UNION ALL SELECT 1 FROM caps_c WHERE tax_year IS NULL OR cap_amount IS NULL
+  UNION ALL SELECT 1 FROM rates_c GROUP BY category, tier HAVING count(*) > 1
+  UNION ALL SELECT 1 FROM floors_c GROUP BY tax_year HAVING count(*) > 1
+  UNION ALL SELECT 1 FROM caps_c GROUP BY tax_year, category HAVING count(*) > 1
+  UNION ALL SELECT 1 WHERE NOT EXISTS (SELECT 1 FROM rates) OR NOT EXISTS (SELECT 1 FROM floors)
+                        OR NOT EXISTS (SELECT 1 FROM caps)
+),
+loaded AS (
+  SELECT 'rates' AS lookup, CAST(NULL AS INTEGER) AS tax_year, category, tier, CAST(rate AS DECIMAL(18,6)) AS value
+  FROM rates_c
+  UNION ALL SELECT 'floors', tax_year, NULL, NULL, CAST(floor_amount AS DECIMAL(18,6)) FROM floors_c
+  UNION ALL SELECT 'caps', tax_year, category, NULL, CAST(cap_amount AS DECIMAL(18,6)) FROM caps_c
+)
+-- A bad sheet fails the whole load: no rows at all.
+SELECT * FROM loaded WHERE NOT EXISTS (SELECT 1 FROM lookup_failures)
 """
 JOIN_RATE_SQL = FEED_CTES + f"SELECT {READING_COLS}, CASE WHEN rate_found THEN rate END AS rate FROM assessed_corrected"
 JOIN_FLOOR_SQL = FEED_CTES + f"SELECT {READING_COLS}, floor_amount FROM assessed_corrected"

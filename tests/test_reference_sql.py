@@ -84,3 +84,34 @@ def test_job_matches_reference_sql(spark, sf_small, con, name):
     got = [tuple(r) for r in getattr(module, name)(spark, sf_small).collect()]
     want = con.execute(getattr(module, f"{name.upper()}_SQL")).fetchall()
     assert compare(got, want) == []
+
+
+# The odd tables carry nulls, repeated rows and repeated keys.  Their lookup
+# sheets are invalid on purpose, so the feed and ledger side is checked against
+# the clean sheets of the smallest scale, and the lookup side on its own below.
+FEED_AND_LEDGER = ("feed_files", "feed_lines", "tax_ledger", "load_audit")
+LOOKUP_SHEETS = ("rates", "floors", "caps")
+
+
+@pytest.fixture(scope="module")
+def odd_feed_dir(tmp_path_factory, data_root, sf_small):
+    folder = tmp_path_factory.mktemp("odd-feed")
+    for t in FEED_AND_LEDGER:
+        (folder / f"{t}.parquet").symlink_to(f"{data_root}/odd/{t}.parquet")
+    for t in LOOKUP_SHEETS:
+        (folder / f"{t}.parquet").symlink_to(f"{sf_small}/{t}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_feed(spark, odd_feed_dir, name):
+    module = JOBS[name]
+    got = [tuple(r) for r in getattr(module, name)(spark, odd_feed_dir).collect()]
+    want = duck(odd_feed_dir).execute(getattr(module, f"{name.upper()}_SQL")).fetchall()
+    assert compare(got, want) == []
+
+
+def test_bad_lookup_sheets_load_nothing(spark, data_root):
+    odd = f"{data_root}/odd"
+    assert assessment.lookup_load(spark, odd).count() == 0
+    assert duck(odd).execute(assessment.LOOKUP_LOAD_SQL).fetchall() == []
