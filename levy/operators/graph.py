@@ -1,12 +1,13 @@
-"""Connected components of a bipartite "node shares key" relation.
-
-Labels start as the node's own name and every round each key takes the
-smallest label among its nodes, then each node the smallest label among its
-keys.  After as many rounds as the longest chain of links, every node carries
-the smallest node name of its component.  Each round is two joins and two
-grouped minima, i.e. partial aggregations, so a key shared by a huge number
-of nodes is pre-reduced inside each task.  The label table is checkpointed
-every round to keep the lineage short.
+"""Connected components of a graph given as a table of links.
+
+Each round has two steps.  First every node hands its larger neighbours to
+the smallest node it knows; then every node hands its smaller neighbours to
+the smallest of them.  The links of a component contract to a star around
+its smallest node in a number of rounds that grows with the logarithm of the
+component's size, so long chains need no round limit.  Both steps are a
+grouped minimum (reduced inside each task first) and an equi-join, whose hot
+nodes Spark splits at run time.  Links are checkpointed every round to keep
+the lineage short.
 """
 
 from __future__ import annotations
@@ -16,24 +17,58 @@ from pyspark.sql import functions as F
 
 from levy.operators.ordering import materialize
 
-MAX_ROUNDS = 64
-
-
-def component_labels(pairs: DataFrame, node: str, key: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per node that has a key: (node, label = smallest node of its component)."""
-    edges = materialize(pairs.select(node, key).distinct())
-    labels = materialize(edges.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        by_key = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("label"))
-        by_node = edges.join(by_key, key).groupBy(node).agg(F.min("label").alias("candidate"))
-        updated = materialize(
-            labels.join(by_node, node, "left").select(
-                node, F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label"),
-                (F.col("candidate") < F.col("label")).alias("_moved"),
-            )
-        )
-        moved = updated.filter("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component = smallest node reachable) for every node that has a link to another one.
+
+    Links have no direction.  Null ends, self-links and repeated links are ignored.
+    """
+    edges = materialize(
+        links.filter(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+        .distinct()
+    )
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
+        if state == before:
+            return edges.union(edges.select(F.col("component").alias("node"), "component").distinct())
+        before = state
+        edges = materialize(_small_star(_large_star(edges)))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select("node", F.col("component").alias("other")).union(
+        edges.select(F.col("component").alias("node"), F.col("node").alias("other"))
+    )
+    smallest = both.groupBy("node").agg(F.min("other").alias("low"))
+    return (
+        both.join(smallest, "node")
+        .filter(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("node"), F.least("node", "low").alias("component"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("node").agg(F.min("component").alias("low"))
+    moved = edges.join(smallest, "node").filter(F.col("component") > F.col("low"))
+    return smallest.select("node", F.col("low").alias("component")).union(
+        moved.select(F.col("component").alias("node"), F.col("low").alias("component"))
+    ).distinct()
+
+
+def component_labels(pairs: DataFrame, node: str, key: str) -> DataFrame:
+    """One row per node that has a key: (node, label = smallest node among those linked by shared keys).
+
+    Each key links its nodes to the smallest of them, so a key held by many
+    nodes gives as many links as nodes, not as many as pairs.
+    """
+    held = materialize(pairs.select(node, key).filter(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct())
+    first = held.groupBy(key).agg(F.min(node).alias("_first"), F.max(node).alias("_last")).filter("_first < _last")
+    links = held.join(first, key).select(F.col(node).alias("_a"), F.col("_first").alias("_b")).distinct()
+    found = connected_components(links, "_a", "_b").withColumnRenamed("node", node)
+    return (
+        held.select(node).distinct().join(found, node, "left")
+        .select(node, F.coalesce("component", node).alias("label"))
+    )

@@ -6,6 +6,10 @@ task becomes the whole job.  The helpers here range-partition on
 (group, order) instead, so a hot group is split over many tasks, and then
 stitch the pieces together with per-partition offsets, which are tiny
 (at most one row per partition and group).
+
+The partition of each row is decided once and stored with the row.  Range
+boundaries are sampled anew each time a plan runs, so offsets and rows that
+came from two runs of the same partitioning would not fit together.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _ranged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df`` range-partitioned on ``order``, with each row's partition stored as ``_part``."""
+    return materialize(df.repartitionByRange(*_cols(order)).withColumn("_part", F.spark_partition_id()))
+
+
 def rank_within(
     df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str = "rank0"
 ) -> DataFrame:
@@ -45,7 +54,7 @@ def rank_within(
     is added.
     """
     group = list(group)
-    ranged = df.repartitionByRange(*_cols(group), *_cols(order)).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, [*group, *order])
     counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -71,7 +80,7 @@ def running_totals(
     order; partition totals (one row per partition) give each partition its
     starting offset.
     """
-    ranged = df.repartitionByRange(*_cols(order)).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, order)
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -95,7 +104,7 @@ def running_totals(
 
 def running_max(df: DataFrame, order: Sequence[str | Column], value: str, name: str, inclusive: bool) -> DataFrame:
     """Add the running maximum of ``value`` in ``order`` (optionally excluding the row itself)."""
-    ranged = df.repartitionByRange(*_cols(order)).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, order)
     totals = ranged.groupBy("_part").agg(F.max(value).alias("_t"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", F.max("_t").over(before).alias("_o"))

@@ -7,8 +7,10 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from levy.operators.graph import component_labels
+from levy.operators.graph import component_labels, connected_components
 from levy.operators.ordering import exact_quantiles, rank_within, running_max, running_totals
 
 
@@ -39,6 +41,29 @@ def test_rank_within_matches_sorting(spark, seed):
     assert got == want
 
 
+def test_ordering_keeps_every_row_of_a_large_table_with_more_columns(spark):
+    rows = spark.range(0, 200_000, numPartitions=9).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("g"),
+        F.xxhash64("id").alias("v"), "id", F.repeat(F.lit("wide "), 5).alias("note"),
+    )
+    window = Window.partitionBy("g").orderBy("v", "id")
+    want = rows.withColumn("want", F.row_number().over(window) - 1).select("id", "want")
+    both = rank_within(rows, ["g"], ["v", "id"]).join(want, "id")
+    assert both.count() == 200_000
+    assert both.filter("rank0 != want").count() == 0
+    totals = running_totals(rows.withColumn("one", F.lit(1).cast("long")), ["id"], ["one"])
+    assert totals.filter("cum_one = id + 1").count() == 200_000
+    highest = running_max(rows.withColumn("w", F.col("id")), ["id"], "w", "m", inclusive=True)
+    assert highest.filter("m = id").count() == 200_000
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    odd = spark.createDataFrame([(500, 500), (None, 3), (601, 600), (600, 601), (602, 601)], "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(links.union(odd), "a", "b").collect()}
+    assert got == {i: 0 for i in range(201)} | {600: 600, 601: 600, 602: 600}
+
+
 def test_running_totals_and_max(spark):
     rows = _rows(3)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
