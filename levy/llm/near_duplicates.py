@@ -312,7 +312,8 @@ def label_documents(sets: DataFrame, links: DataFrame) -> DataFrame:
     named = sets.filter("set_id is not null").join(classes, "set_id", "left").withColumn(
         "_class", F.coalesce("component", "set_id")
     ).drop("component")
-    lowest = named.groupBy("_class").agg(F.min("doc_id").alias("component_id"))
+    # Stored first: the join is then one between two shuffled tables, where Spark splits a class of very many documents.
+    lowest = store(named.groupBy("_class").agg(F.min("doc_id").alias("component_id")), "class-names")
     return (
         named.join(lowest, "_class").select("doc_id", "n_shingles", "set_id", "component_id")
         .union(sets.filter("set_id is null").select("doc_id", "n_shingles", "set_id", F.col("doc_id").alias("component_id")))
