@@ -17,11 +17,11 @@ AMOUNT_TYPE = "decimal(18,2)"
 QUANTITY_TYPE = "decimal(18,2)"
 BASE_TYPE = "decimal(28,8)"
 
-# Accepted shapes of the strict (corrected) rules.
-PERCENT_PATTERN = r"^-?[0-9]+(,[0-9]+)?%$"
-AMOUNT_PATTERN = r"^[0-9]{1,3}(\.[0-9]{3})*(,[0-9]{1,2})?$"
-INTEGER_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-QUANTITY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# Accepted shapes of the strict (corrected) rules.  \z is the very end: $ would let a final line break through.
+PERCENT_PATTERN = r"^-?[0-9]+(,[0-9]+)?%\z"
+AMOUNT_PATTERN = r"^[0-9]{1,3}(\.[0-9]{3})*(,[0-9]{1,2})?\z"
+INTEGER_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+QUANTITY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _percent_of(number_text: Column) -> Column:

@@ -12,10 +12,12 @@ import datetime as _dt
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.functions.money import fits_decimal
+from levy.sources.lookups import broadcast_if_small
 
 # Stored types of the taxes ledger.
 STORED_TYPES = {
@@ -72,6 +74,11 @@ def stable_row_id(file_name: Column, row_index: Column) -> Column:
     return F.sha2(F.concat_ws("\u0000", file_name, row_index.cast("string")), 256)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet; any other failure must stop the job."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append new files to a Parquet table; existing files are never touched."""
     df.write.mode("append").parquet(path)
@@ -131,7 +138,9 @@ class CommittedTables:
     def committed(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self._commits)
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], "batch string, attempt string")
 
     def is_committed(self, batch: str) -> bool:
@@ -155,13 +164,12 @@ class CommittedTables:
         path = f"{self.root}/{name}"
         try:
             data = self.spark.read.option("basePath", path).parquet(path)
-        except Exception:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or not is_missing(error):
                 raise
             return self.spark.createDataFrame([], f"{schema}, batch string")
         data = data.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
-        # One commit record per batch: small next to the rows of any batch.
-        return data.join(F.broadcast(self.committed()), ["batch", "attempt"], "left_semi").drop("attempt")
+        return data.join(broadcast_if_small(self.committed()), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Rows of committed attempts only."""
@@ -179,15 +187,12 @@ class CommittedTables:
         path = f"{self.root}/{name}/batch={newest['batch']}/attempt={newest['attempt']}"
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
 
-def rebalance(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread rows evenly over ``partitions`` tasks before a write (content unchanged)."""
-    return df.repartition(partitions)
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str], batch_size: int = 10_000,
                 max_connections: int | None = None) -> None:
     """Append rows to a relational table over JDBC.

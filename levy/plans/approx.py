@@ -11,7 +11,7 @@ from levy.plans.context import assessed, feed_readings, trimmed_category
 from levy.policy import CORRECTED
 
 
-def approx_distinct_records(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_records(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct record keys per year by HyperLogLog++ (relative error about ``rsd``)."""
     rows = feed_readings(spark, tables_dir).withColumn("record_key", record_key(F.col("record_id")))
     rows = rows.filter(F.col("tax_year").isNotNull() & F.col("record_key").isNotNull() & (F.col("record_key") != ""))

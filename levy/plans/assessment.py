@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,6 @@ from levy.policy import AS_WRITTEN, CORRECTED
 from levy.sources.lookups import LookupValidationError, RawLookups
 from levy.sources.lookups import scan_lookups as scan_lookup_rows
 
-log = logging.getLogger(__name__)
-
 READING_KEY = ("file_name", "line_no", "record_id", "tax_year", "category", "tier", "quantity")
 
 
@@ -46,16 +43,9 @@ def scan_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lookup_rows(raw)
 
 
-LOOKUP_ROW_SCHEMA = "lookup string, tax_year int, category string, tier int, value decimal(18,6)"
-
-
 def lookup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated corrected sheets, one row per entry; no rows when validation fails."""
-    try:
-        return lookups_for(spark, tables_dir, CORRECTED).as_rows()
-    except LookupValidationError as err:
-        log.error("lookup load failed: %s", err)
-        return spark.createDataFrame([], LOOKUP_ROW_SCHEMA)
+    """The validated corrected sheets, one row per entry; an invalid sheet stops the job with an error."""
+    return lookups_for(spark, tables_dir, CORRECTED).as_rows()
 
 
 def normalize_percent(spark: SparkSession, tables_dir: str) -> DataFrame:

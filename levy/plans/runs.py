@@ -190,13 +190,19 @@ def next_audit_rows(audit: DataFrame, start_after: int) -> DataFrame:
     )
 
 
-def append_run_to_ledger(spark: SparkSession, tables_dir: str, ledger_root: str, audit_root: str) -> DataFrame:
+def append_run_to_ledger(
+    spark: SparkSession, tables_dir: str, ledger_root: str, audit_root: str, run_id: str | None = None
+) -> DataFrame:
     """Run under the original rules, appending rows to the ledger and batches to the audit.
 
     Both targets are versioned tables; rows go into their newest version as
     new files.  Returns the appended rows with file, line and batch.
+
+    Row ids are those of the run: another run over the same files gets new
+    ones, a retry with the same ``run_id`` the same.
     """
-    rows = as_written_rows(spark, tables_dir)
+    run = F.lit(run_id or uuid.uuid4().hex)
+    rows = as_written_rows(spark, tables_dir).withColumn("id", uuid_text(F.md5(F.concat_ws("|", run, "id"))))
     staged = fresh_dir(spark, "ledger-append")
     rows.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)

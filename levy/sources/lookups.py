@@ -23,10 +23,8 @@ from levy.sources.tables import CAPS, FLOORS, RATES, read_table
 # Sheets up to this many rows are broadcast into the joins; larger ones are
 # joined by shuffle.  The bound is checked on every load.
 MAX_BROADCAST_ROWS = 200_000
-# How many problems a failed validation reports.
-MAX_REPORTED_PROBLEMS = 20
 
-STRICT_INT_PATTERN = r"^-?[0-9]+$"
+STRICT_INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -190,7 +188,10 @@ def load_lookups(raw: RawLookups, policy: Policy) -> Lookups:
     sizes = scan_lookups(raw).groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).select(
         "lookup", F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("problem"), "n"
     )
-    found = lookup_problems(cleaned).limit(MAX_REPORTED_PROBLEMS).withColumn("n", F.lit(None).cast("long"))
+    # One row per sheet and kind of problem, however many entries have it.
+    found = lookup_problems(cleaned).groupBy("lookup", "problem").agg(
+        F.min("key").alias("key"), F.count(F.lit(1)).alias("n")
+    )
     report = sizes.unionByName(found).collect()
     counts = {r["lookup"]: r["n"] for r in report if r["problem"] is None}
     problems = [r for r in report if r["problem"] is not None]
@@ -198,7 +199,7 @@ def load_lookups(raw: RawLookups, policy: Policy) -> Lookups:
     if empty:
         raise LookupValidationError(f"empty lookup: {', '.join(empty)}")
     if problems:
-        listed = "; ".join(f"{p['lookup']} [{p['key']}]: {p['problem']}" for p in problems)
+        listed = "; ".join(f"{p['lookup']}: {p['problem']} ({p['n']} times, such as [{p['key']}])" for p in problems)
         raise LookupValidationError(f"invalid lookups under '{policy.name}' rules: {listed}")
     return Lookups(
         policy=policy,

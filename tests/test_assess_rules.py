@@ -15,18 +15,13 @@ READINGS_SCHEMA = "file_name string, line_no bigint, record_id string, tax_year
 
 
 def _sheets(spark, rates=None, floors=None, caps=None):
-    # Sample sheets used by the worked examples below: comma decimals, dot thousands.
+    # Invented sheets: comma decimals, dot thousands, one padded name.
     rates = rates or [
-        ("Comercial", None, "1,7%"), ("Industrial", None, "1,7%"), ("Oficial", None, "1,0%"),
-        ("Especial", None, "1,7%"), ("Otros ", None, "1,7%"),
-        ("Residencial", "0", "0,0%"), ("Residencial", "1", "0,0%"), ("Residencial", "4", "1,0%"),
-        ("Residencial", "6", "2,0%"),
-    ]
-    floors = floors or [("2023", "2.120,60"), ("2024", "2.353,25")]
-    caps = caps or [
-        ("2023", "Industrial", "1.804.206,48"), ("2024", "Industrial", "2.002.145,10"),
-        ("2023", "Comercial", "1.484.420,00"), ("2024", "Comercial", "1.647.275,00"),
+        ("Taller", None, "2,5%"), ("Granja", None, "0,8%"), ("Hotel", None, "3,0%"), ("Museo ", None, "1,2%"),
+        ("Hogar", "0", "0,0%"), ("Hogar", "2", "0,4%"), ("Hogar", "5", "1,5%"),
     ]
+    floors = floors or [("2031", "310,40"), ("2032", "1.025,5")]
+    caps = caps or [("2031", "Taller", "45.000,00"), ("2032", "Taller", "52.300,75"), ("2031", "Hotel", "8.150,20")]
     return RawLookups(
         spark.createDataFrame(rates, "destino string, estrato string, tarifa_sobre_consumo string"),
         spark.createDataFrame(floors, "anio string, minimo string"),
@@ -36,21 +31,20 @@ def _sheets(spark, rates=None, floors=None, caps=None):
 
 CASES = [
     # (year, category, tier, quantity, as_written tax, corrected tax)
-    (2023, "Industrial", 0, "16458420.65", "279793.15", "279793.15"),
-    (2023, "Comercial", 0, "6283342.19", "212060.00", "106816.82"),
-    (2024, "Oficial", 0, "3117884.30", "235325.00", "31178.84"),
-    (2023, "Industrial", 0, "5610.84", "212060.00", "2120.60"),
-    (2024, "Especial", 0, "19001522.54", "0.00", "323025.88"),
-    (2023, "Residencial", 6, "13948778.22", "0.00", "278975.56"),
-    (2023, "Otros", 0, "9874411.20", "212060.00", "167864.99"),
-    (2024, "Residencial", 1, "5691272.53", "235325.00", "2353.25"),
-    (2023, "Comercial", 0, "95000000.00", "1615000.00", "1484420.00"),
-    (2023, "Oficial", 0, "21206000.00", "0.00", "212060.00"),
-    (2025, "Comercial", 0, "1000000.00", "0.00", "17000.00"),
-    (2024, "Minero", 0, "1000000.00", "235325.00", "2353.25"),
-    (2024, "Comercial", 0, "-10.00", "235325.00", "2353.25"),
-    (2024, "Comercial", 0, None, None, None),
-    (2024, "Comercial", None, "20000000.00", "235325.00", "2353.25"),
+    (2031, "Taller", 0, "1000000.00", "31040.00", "25000.00"),
+    (2031, "Taller", 0, "2400000.10", "60000.00", "45000.00"),
+    (2032, "Taller", 0, "812.37", "10255.00", "1025.50"),
+    (2031, "Hotel", 0, "123456.78", "31040.00", "3703.70"),
+    (2032, "Hotel", 0, "500000.15", "0.00", "15000.00"),
+    (2031, "Museo", 0, "99999.99", "31040.00", "1200.00"),
+    (2031, "Hogar", 5, "40000.33", "31040.00", "600.00"),
+    (2032, "Hogar", 2, "1000.00", "10255.00", "1025.50"),
+    (2040, "Taller", 0, "100.10", "0.00", "2.50"),
+    (2040, "Granja", 0, "0.63", "0.00", "0.01"),
+    (2031, "Puerto", 0, "100.00", "31040.00", "310.40"),
+    (2031, "Granja", 0, "-10.00", "31040.00", "310.40"),
+    (2031, "Taller", 0, None, None, None),
+    (2031, "Taller", None, "20000.00", "31040.00", "310.40"),
 ]
 
 

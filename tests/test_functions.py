@@ -38,7 +38,7 @@ def test_percent_rules(spark):
 
 def test_amount_rules(spark):
     cases = {
-        "2.353,25": (Decimal("235325.00"), Decimal("2353.25")),
+        "4.816,35": (Decimal("481635.00"), Decimal("4816.35")),
         "9.876,5": (Decimal("98765.00"), Decimal("9876.50")),
         "1.5": (Decimal("15.00"), None),
         "9.876,505": (Decimal("9876505.00"), None),

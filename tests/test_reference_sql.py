@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from levy.plans import assessment, ingest, ledger, reports, runs
+from levy.sources.lookups import LookupValidationError
 from sql_compare import compare, duck
 
 JOBS = {
@@ -113,5 +114,6 @@ def test_job_matches_reference_sql_on_odd_feed(spark, odd_feed_dir, name):
 
 def test_bad_lookup_sheets_load_nothing(spark, data_root):
     odd = f"{data_root}/odd"
-    assert assessment.lookup_load(spark, odd).count() == 0
+    with pytest.raises(LookupValidationError):
+        assessment.lookup_load(spark, odd)
     assert duck(odd).execute(assessment.LOOKUP_LOAD_SQL).fetchall() == []
