@@ -7,8 +7,9 @@
    tile at most k shingles can differ between linked sets.  The hash range is
    cut into more than k slices, so at least one slice is equal in both.  Sets
    that hold an equal slice form a tile group, and each group adds one link
-   per member to its first member.  A slice holds several shingles, so a
-   passage that many documents quote does not bring them together.
+   per member to its first member.  Slices without any shingle but very common
+   ones don't count (a few such slices are allowed for), so a passage that
+   many documents quote does not bring them together.
 3. The groups connected by these links are the candidates.  Within one, bit
    counts of hashed bitmaps bound the overlap of two sets from above; what
    passes is decided by intersecting the sorted arrays.  Sets that are
@@ -38,6 +39,8 @@ from levy.operators.graph import connected_components
 #: Sets that one task compares among themselves at most, and the shingles they hold on average at most.
 BLOCK_SETS = 4096
 MEAN_SHINGLES = 2048
+#: A shingle found in more than one of so many documents is common.
+COMMON = 1000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -87,7 +90,8 @@ def _tiles(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
 
     0 slices: only equal sets can be linked there.  -1: the sets are so small
     that slices would often be empty; the smallest hashes of a set serve instead.
-    A set with more empty slices than spare ones shares its empty slices too.
+    A set in which more slices are idle (empty, or with common shingles only)
+    than there are spare ones shares its idle slices too.
     """
     out, low = [], 1
     while low <= largest:
@@ -97,8 +101,8 @@ def _tiles(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
         count = 0
         if differ:
             for count in range(differ + 1, 2 * differ + 4):
-                empty = count * (1 - 1 / count) ** low
-                if count - differ - 1 >= empty + 3.5 * math.sqrt(empty) - 0.3:
+                idle = count * (1 - 1 / count) ** low + 0.03 * count
+                if count - differ - 1 >= idle + 3 * math.sqrt(idle) - 0.5:
                     break
             else:
                 count = -1
@@ -112,22 +116,35 @@ def _cuts(count: int) -> np.ndarray:
     return np.array([i * (1 << 64) // count for i in range(1, count)], np.uint64)
 
 
-def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of one set; sets with a similarity of ``percent`` or more share a key (or are equal)."""
+def _is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which of ``values`` the sorted ``table`` holds."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
+def tile_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Keys of one set; sets with a similarity of ``percent`` or more share a key (or are equal).
+
+    That holds for any sorted table of ``common`` shingles, as long as it is
+    the same for all sets.
+    """
     n, keys = len(shingles), []
     if not n:
         return np.zeros(0, np.uint64)
-    sums = None
+    sums, rare = None, ~_is_in(shingles, common)
     for number, (low, most, count, spare) in enumerate(_tiles(percent, 1 << max(n - 1, 1).bit_length())):
         if not count or not low <= n <= most:
             continue
         if count == -1:
-            keys.append(mix(shingles[: n - (percent * n + 99) // 100 + 1] + _STEP))
+            ordered = np.concatenate((shingles[rare], shingles[~rare]))
+            keys.append(mix(ordered[: n - (percent * n + 99) // 100 + 1] + _STEP))
             continue
         if sums is None:
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
+            rare_before = np.concatenate(([0], np.cumsum(rare)))
         ends = np.concatenate(([0], np.searchsorted(shingles, _cuts(count)), [n]))
-        held = np.diff(ends) > 0
+        held = np.diff(rare_before[ends]) > 0
         names = np.arange(count, dtype=np.uint64) * _STEP + np.uint64(number)
         found = mix(mix(names) + sums[ends[1:]] - sums[ends[:-1]])
         keys.append(found if count - held.sum() > spare else found[held])
@@ -200,7 +217,41 @@ def _describe(words: int):
     return run
 
 
-def _emit_keys(words: int, percent: int):
+def _count_common(words: int):
+    """Shingles that are common within some thousand documents, with the number of those that have them."""
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        names, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts >= max(2, len(sets) // COMMON)
+        return pa.RecordBatch.from_arrays([pa.array(names[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+    def run(batches):
+        sets, held = [], 0
+        for batch in batches:
+            for s in _sets_of(batch, words):
+                sets.append(s)
+                held += len(s)
+                if held > 4_000_000:
+                    yield counted(sets)
+                    sets, held = [], 0
+        if sets:
+            yield counted(sets)
+
+    return run
+
+
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """The sorted shingles that more than one in ``COMMON`` documents have.
+
+    There are at most ``COMMON`` times as many as an average document has, so
+    the table's size does not grow with the number of documents.
+    """
+    counts = texts.mapInArrow(_count_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = counts.filter(F.col("n") > max(2, texts.count() // COMMON)).select("shingle").toArrow()
+    return np.sort(often.column(0).to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _emit_keys(words: int, percent: int, common: np.ndarray):
     def run(batches):
         done: set[int] = set()  # sets that this task has seen lately: copies add no new keys
         for batch in batches:
@@ -211,7 +262,7 @@ def _emit_keys(words: int, percent: int):
                     if name is None or name in done:
                         continue
                     done.add(name)
-                    keys.append(tile_keys(s, percent).view(np.int64))
+                    keys.append(tile_keys(s, percent, common).view(np.int64))
                     names.append(np.full(len(keys[-1]), name, np.int64))
                 if len(done) > 200_000:
                     done.clear()
@@ -300,7 +351,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, b
         texts.mapInArrow(_describe(words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"),
         "shingle-sets",
     )
-    keys = texts.mapInArrow(_emit_keys(words, percent), "key long, set_id long")
+    keys = texts.mapInArrow(_emit_keys(words, percent, common_shingles(texts, words)), "key long, set_id long")
     tile_links = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_group_links, "a long, b long")
     links = _links_of_candidates(texts, sets, connected_components(tile_links, "a", "b"), words, percent, block_sets)
     return label_documents(sets, links)

@@ -179,8 +179,10 @@ def _counted(batches):
     for batch in batches:
         nodes, links = graph([t or "" for t in batch.column("text").to_pylist()])
         labels = [n[3] if n[3] >= 0 else NOTHING for n in nodes]
-        seen.update((-1, n[4], label) for n, label in zip(nodes, labels))
-        seen.update((kind, labels[a], labels[b]) for a, b, kind in links)
+        # A word that repeats a match is what patterns miss: no evidence that such words are nothing.
+        missed = {x for a, b, kind in links if kind and (labels[a] == NOTHING) != (labels[b] == NOTHING) for x in (a, b) if labels[x] == NOTHING}
+        seen.update((-1, n[4], label) for i, (n, label) in enumerate(zip(nodes, labels)) if i not in missed)
+        seen.update((kind, labels[a], labels[b]) for a, b, kind in links if a not in missed and b not in missed)
     rows = [(*key, n) for key, n in seen.items()]
     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], ["link", "a", "b", "n"])
 
@@ -194,7 +196,7 @@ def learn_factors(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np
     counts = rows.groupBy("link", "a", "b").agg(F.sum("n").alias("n")).collect()
     shapes, pairs = np.full((7 * 4 * 2 * 4, NOTHING + 1), 0.1), np.full((2, NOTHING + 1, NOTHING + 1), 0.5)
     shapes[:, NOTHING] = 1.0
-    pairs[1] += 5 * np.eye(NOTHING + 1)
+    pairs[1] = 0.01 + 5 * np.eye(NOTHING + 1)
     for link, a, b, count in counts:
         if link < 0:
             shapes[a, b] += count

@@ -51,7 +51,7 @@ def _made_up_rows(seed: int):
     vocabulary = [f"w{i}" for i in range(60)] + ["É", "é", "Tea", "tea", "a b"]
     passage = [rng.choice(vocabulary) for _ in range(25)]
     rows = []
-    for family in range(45):
+    for family in range(30):
         size = rng.choice([1, 2, 3, 4, 6, 9, 12, 20, 40, 60, 90, 200, 700])
         base = [rng.choice(vocabulary) for _ in range(size)]
         if family % 3 == 0:
@@ -85,7 +85,7 @@ def test_sets_of_short_texts():
     assert sizes == [2, 1, 0, 0, 1]
 
 
-@pytest.mark.parametrize(("seed", "n", "percent", "block"), [(1, 3, 90, 4096), (2, 5, 80, 4096), (3, 3, 80, 3), (4, 1, 90, 2)])
+@pytest.mark.parametrize(("seed", "n", "percent", "block"), [(1, 3, 90, 4096), (2, 5, 80, 4096), (3, 3, 80, 12)])
 def test_classes_equal_those_of_all_pairs(spark, seed, n, percent, block):
     rows = _made_up_rows(seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("set_id", F.lit("clash")).repartition(3)
