@@ -194,7 +194,7 @@ def learn_factors(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np
     rows = docs.filter(draw < sample / max(n, 1)).select("text").mapInArrow(_counted, "link long, a long, b long, n long")
     # A few thousand rows at most: shapes and labels are few.
     counts = rows.groupBy("link", "a", "b").agg(F.sum("n").alias("n")).collect()
-    shapes, pairs = np.full((7 * 4 * 2 * 4, NOTHING + 1), 0.1), np.full((2, NOTHING + 1, NOTHING + 1), 0.5)
+    shapes, pairs = np.full((7 * 4 * 2 * 4, NOTHING + 1), 0.1), np.full((2, NOTHING + 1, NOTHING + 1), 20.0)
     shapes[:, NOTHING] = 1.0
     pairs[1] = 0.01 + 5 * np.eye(NOTHING + 1)
     for link, a, b, count in counts:
