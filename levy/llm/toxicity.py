@@ -103,7 +103,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.
     taken = known.withColumn("_mixed", draw < sample / n).withColumn("_toxic", (F.col("toxic") == 1) & (draw < sample / n_toxic))
     taken = taken.select("doc_id", (F.col("_mixed").cast("int") + 2 * F.col("_toxic").cast("int")).alias("toxic")).filter("toxic > 0")
     rows = docs.select("doc_id", "text").join(broadcast_if_small(taken), "doc_id").mapInArrow(_word_sets, "doc_id long, toxic int, words binary")
-    found = sorted((r["doc_id"], r["toxic"], bytes(r["words"])) for r in rows.toLocalIterator())
+    found = sorted((r["doc_id"], r["toxic"], bytes(r["words"])) for r in rows.collect())
     sets = [(kind, np.frombuffer(words, np.uint64)) for _, kind, words in found]
     return train([s for k, s in sets if k & 2], [s for k, s in sets if k & 1], n_toxic / n)
 
