@@ -13,7 +13,7 @@ from levy.plans.context import lookups_for
 from levy.plans.feed_sql import FEED_CTES, percent_as_written_sql
 from levy.policy import AS_WRITTEN, CORRECTED
 from levy.sources.lookups import RawLookups, broadcast_if_small, clean_rates
-from levy.sources.tables import LOAD_AUDIT, TAX_LEDGER, read_table
+from levy.sources.tables import AUDIT_BATCHES, LEDGER_BATCHES, LOAD_AUDIT, TAX_LEDGER, read_table
 
 LEDGER_COLUMNS = (
     "id", "registro_id", "anio", "destino", "estrato", "consumo", "tax_calculada",
@@ -159,6 +159,42 @@ def audit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def audit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored batches without an audit row, and audit rows that disagree with the ledger rows they count.
+
+    Audit sums are of unrounded taxes, so a sum may differ by one cent per
+    row.  A batch recorded twice has each of its audit rows judged alone.
+    """
+    ledger_links = read_table(spark, tables_dir, LEDGER_BATCHES).filter(F.col("batch_id").isNotNull()).distinct()
+    audit_links = read_table(spark, tables_dir, AUDIT_BATCHES).filter(F.col("batch_id").isNotNull()).distinct()
+    stored = (
+        read_ledger(spark, tables_dir).select(F.col("id").alias("ledger_id"), "tax_calculada")
+        .join(ledger_links, "ledger_id")
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.coalesce(F.sum("tax_calculada"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("_tax"),
+        )
+    )
+    recorded = (
+        read_table(spark, tables_dir, LOAD_AUDIT)
+        .select(F.col("id").alias("audit_id"), "count_records", "sum_calculated_tax")
+        .join(audit_links, "audit_id")
+    )
+    both = stored.join(recorded, "batch_id", "full_outer").select(
+        F.when(F.col("audit_id").isNull(), "missing").otherwise("differs").alias("kind"), "batch_id", "audit_id",
+        F.coalesce("_rows", F.lit(0)).cast("long").alias("ledger_rows"),
+        F.coalesce("_tax", F.lit(0).cast("decimal(20,2)")).alias("ledger_tax"),
+        "count_records", "sum_calculated_tax",
+    )
+    apart = F.abs(F.col("sum_calculated_tax") - F.col("ledger_tax").cast("double"))
+    agrees = (
+        (F.col("count_records") == F.col("ledger_rows")) & ~F.isnan("sum_calculated_tax")
+        & (apart <= F.col("ledger_rows") * F.lit(0.01))
+    )
+    return both.filter((F.col("kind") == "missing") | ~F.coalesce(agrees, F.lit(False)))
+
+
 def ledger_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows whose tax does not follow from their stored inputs, or whose
     rate differs from the current sheet read under the original rules."""
@@ -256,6 +292,25 @@ SELECT ledger_rows, ledger_tax, audit_rows, audit_count, audit_tax, audit_count
        audit_tax - CAST(ledger_tax AS DOUBLE) AS tax_gap
 FROM l, a
 """
+AUDIT_GAPS_SQL = """
+WITH stored AS (
+  SELECT b.batch_id, count(*) AS n, CAST(coalesce(sum(l.tax_calculada), 0) AS DECIMAL(20,2)) AS tax
+  FROM tax_ledger l JOIN (SELECT DISTINCT ledger_id, batch_id FROM ledger_batches) b ON l.id = b.ledger_id
+  WHERE b.batch_id IS NOT NULL GROUP BY b.batch_id),
+recorded AS (
+  SELECT b.batch_id, a.id AS audit_id, a.count_records, a.sum_calculated_tax
+  FROM load_audit a JOIN (SELECT DISTINCT audit_id, batch_id FROM audit_batches) b ON a.id = b.audit_id
+  WHERE b.batch_id IS NOT NULL)
+SELECT 'missing' AS kind, batch_id, CAST(NULL AS BIGINT) AS audit_id, CAST(n AS BIGINT) AS ledger_rows, tax AS ledger_tax,
+       CAST(NULL AS INTEGER) AS count_records, CAST(NULL AS DOUBLE) AS sum_calculated_tax
+FROM stored WHERE batch_id NOT IN (SELECT batch_id FROM recorded)
+UNION ALL
+SELECT 'differs', r.batch_id, r.audit_id, CAST(coalesce(s.n, 0) AS BIGINT), coalesce(s.tax, 0), r.count_records, r.sum_calculated_tax
+FROM recorded r LEFT JOIN stored s USING (batch_id)
+WHERE r.count_records IS NULL OR r.count_records <> coalesce(s.n, 0)
+   OR r.sum_calculated_tax IS NULL OR isnan(r.sum_calculated_tax)
+   OR abs(r.sum_calculated_tax - CAST(coalesce(s.tax, 0) AS DOUBLE)) > 0.01 * coalesce(s.n, 0)
+"""
 LEDGER_RECHECK_SQL = f"""
 WITH rates_w AS (
   SELECT destino AS category,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levy.functions.keys import UUID_PATTERN, hours_between, is_mergeable_key, period_from_name, record_key, utc_date
@@ -370,6 +370,13 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def record_group(key: Column) -> Column:
+    """Grouping text of a reading: its record key, or its own file and line where the key identifies no record."""
+    return F.when(F.coalesce(is_mergeable_key(key), F.lit(False)), F.concat(F.lit("k:"), key)).otherwise(
+        F.concat(F.lit("l:"), F.col("file_name"), F.lit("\u0000"), F.col("line_no").cast("string"))
+    )
+
+
 def dedupe_readings_of(keyed: DataFrame) -> DataFrame:
     """Latest delivered reading per key (landed_at, then file_name, then line_no).
 
@@ -379,12 +386,8 @@ def dedupe_readings_of(keyed: DataFrame) -> DataFrame:
     they all pass through the same single aggregation unchanged.
     """
     cols = list(READING_COLUMNS)
-    mergeable = F.coalesce(is_mergeable_key(F.col("record_key")), F.lit(False))
-    group = F.when(mergeable, F.concat(F.lit("k:"), F.col("record_key"))).otherwise(
-        F.concat(F.lit("l:"), F.col("file_name"), F.lit("\u0000"), F.col("line_no").cast("string"))
-    )
     others = [c for c in cols if c not in ("file_name", "line_no")]
-    kept = keyed.groupBy(group.alias("_group")).agg(
+    kept = keyed.groupBy(record_group(F.col("record_key")).alias("_group")).agg(
         F.max(F.struct("landed_at", "file_name", "line_no", *others)).alias("r")
     )
     return kept.select("r.*").select(*cols)

@@ -165,12 +165,16 @@ def ledger_form(fitted: DataFrame) -> DataFrame:
     )
 
 
-def as_written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows a run under the original rules stores, in ledger form, without writing them."""
+def as_written_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading assessed under the original rules and fitted to the stored types; ``storable`` says which rows fit."""
     lookups = lookups_for(spark, tables_dir, AS_WRITTEN)
     feed = Feed.read(spark, tables_dir)
-    rows = fit_to_ledger(assessed_lines(data_lines(feed.feed_files, feed.feed_lines), lookups)).filter("storable")
-    return ledger_form(rows)
+    return fit_to_ledger(assessed_lines(data_lines(feed.feed_files, feed.feed_lines), lookups))
+
+
+def as_written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows a run under the original rules stores, in ledger form, without writing them."""
+    return ledger_form(as_written_assessment(spark, tables_dir).filter("storable"))
 
 
 def next_audit_rows(audit: DataFrame, start_after: int) -> DataFrame:
@@ -191,7 +195,8 @@ def next_audit_rows(audit: DataFrame, start_after: int) -> DataFrame:
 
 
 def append_run_to_ledger(
-    spark: SparkSession, tables_dir: str, ledger_root: str, audit_root: str, run_id: str | None = None
+    spark: SparkSession, tables_dir: str, ledger_root: str, audit_root: str, run_id: str | None = None,
+    reports_dir: str | None = None,
 ) -> DataFrame:
     """Run under the original rules, appending rows to the ledger and batches to the audit.
 
@@ -200,12 +205,18 @@ def append_run_to_ledger(
 
     Row ids are those of the run: another run over the same files gets new
     ones, a retry with the same ``run_id`` the same.
+
+    Values too large to store are not appended but listed in ``overflow``
+    below ``reports_dir`` (a new folder by default); ``statistics`` there sums
+    up the ledger after the run.
     """
     run = F.lit(run_id or uuid.uuid4().hex)
-    rows = as_written_rows(spark, tables_dir).withColumn("id", uuid_text(F.md5(F.concat_ws("|", run, "id"))))
+    reports_dir = reports_dir or fresh_dir(spark, "ledger-reports")
     staged = fresh_dir(spark, "ledger-append")
-    rows.write.mode("errorifexists").parquet(staged)
-    written = spark.read.parquet(staged)
+    as_written_assessment(spark, tables_dir).write.mode("errorifexists").parquet(staged)
+    fitted = spark.read.parquet(staged)
+    overflowing(fitted).write.parquet(f"{reports_dir}/overflow")
+    written = ledger_form(fitted.filter("storable")).withColumn("id", uuid_text(F.md5(F.concat_ws("|", run, "id"))))
     append_to_latest(written.select(*LEDGER_COLUMNS), spark, ledger_root)
     existing = read_latest(spark, audit_root)
     top = existing.agg(F.max("id").alias("m")).collect()[0]["m"] or 0
@@ -215,6 +226,8 @@ def append_run_to_ledger(
         spark,
         audit_root,
     )
+    summary_statistics_of(read_latest(spark, ledger_root)).write.parquet(f"{reports_dir}/statistics")
+    log.info("overflowing values and statistics of the run are in %s", reports_dir)
     return written.drop("landed_at")
 
 

@@ -3,7 +3,8 @@
 A feed folder holds one Parquet dataset per table: the delivered lines
 (``feed_lines``), the file listing (``feed_files``), the three lookup sheets
 (``rates``, ``floors``, ``caps``) and what earlier runs stored
-(``tax_ledger``, ``load_audit``).
+(``tax_ledger``, ``load_audit``), with the batch each stored row belongs to
+(``ledger_batches``, ``audit_batches``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ FLOORS = "floors"
 CAPS = "caps"
 TAX_LEDGER = "tax_ledger"
 LOAD_AUDIT = "load_audit"
+LEDGER_BATCHES = "ledger_batches"
+AUDIT_BATCHES = "audit_batches"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("feed_files", "feed_lines", "rates", "floors", "caps", "tax_ledger", "load_audit")
+TABLES = ("feed_files", "feed_lines", "rates", "floors", "caps", "tax_ledger", "load_audit",
+          "ledger_batches", "audit_batches")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from levy.plans import assessment, ingest, ledger, reports, runs
+from levy.plans import assessment, ingest, ledger, reports, revenue, runs
 from levy.sources.lookups import LookupValidationError
 from sql_compare import compare, duck
 
@@ -63,8 +63,11 @@ JOBS = {
     "ledger_totals_by_year": ledger,
     "audit_duplicates": ledger,
     "audit_reconciliation": ledger,
+    "audit_gaps": ledger,
     "ledger_recheck": ledger,
     "restatement_report": ledger,
+    "record_settlement": revenue,
+    "revenue_as_known": revenue,
     "fit_schema": runs,
     "overflow_report": runs,
     "load_with_audit": runs,
@@ -90,7 +93,7 @@ def test_job_matches_reference_sql(spark, sf_small, con, name):
 # The odd tables carry nulls, repeated rows and repeated keys.  Their lookup
 # sheets are invalid on purpose, so the feed and ledger side is checked against
 # the clean sheets of the smallest scale, and the lookup side on its own below.
-FEED_AND_LEDGER = ("feed_files", "feed_lines", "tax_ledger", "load_audit")
+FEED_AND_LEDGER = ("feed_files", "feed_lines", "tax_ledger", "load_audit", "ledger_batches", "audit_batches")
 LOOKUP_SHEETS = ("rates", "floors", "caps")
 
 
