@@ -36,8 +36,9 @@ from levy.plans.ingest import ingest_status_of
 from levy.plans.ledger import read_ledger, summary_statistics_of
 from levy.policy import AS_WRITTEN, CORRECTED, Policy
 from levy.session import fresh_dir
-from levy.sources.feed import RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
-from levy.sources.lookups import Lookups
+from levy.sources.feed import INPUT_FOLDER, RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
+from levy.sources.files import read_delivery_folder, write_feed
+from levy.sources.lookups import Lookups, RawLookups
 from levy.plans.feed_sql import FEED_CTES
 
 log = logging.getLogger(__name__)
@@ -137,6 +138,18 @@ def run_assessment(
     )
 
 
+def run_delivery(spark: SparkSession, root: str, out_dir: str, policy: Policy = CORRECTED) -> RunResult:
+    """Whole run over delivered files: text files in ``incoming`` and the three CSV sheets below ``root``.
+
+    The files are stored as tables under ``out_dir`` first, so that every
+    later step works on the same rows even if new files arrive meanwhile.
+    """
+    tables_dir = f"{out_dir}/delivered-{uuid.uuid4().hex[:12]}"
+    RawLookups.read_sheets(spark, root).write(tables_dir)
+    write_feed(read_delivery_folder(spark, root, INPUT_FOLDER), tables_dir)
+    return run_assessment(spark, tables_dir, out_dir, policy)
+
+
 def tax_run_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole corrected run into a fresh folder; returns the written taxes table."""
     result = run_assessment(spark, tables_dir, fresh_dir(spark, "tax-run"), CORRECTED)

@@ -10,6 +10,7 @@ cleaned sheets to be broadcast into the joins.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from levy.functions.numbers import amount, percent
 from levy.functions.text import ascii_trim
 from levy.policy import Policy
-from levy.sources.tables import CAPS, FLOORS, RATES, read_table
+from levy.sources.tables import CAPS, FLOORS, RATES, read_table, table_path
 
 # Sheets up to this many rows are broadcast into the joins; larger ones are
 # joined by shuffle.  The bound is checked on every load.
@@ -40,6 +41,34 @@ class LookupValidationError(ValueError):
     """A lookup sheet is empty, malformed or has repeated keys."""
 
 
+# Headers of the delivered CSV sheets, in lower case, and the columns they fill.
+SHEET_HEADERS = {
+    RATES: {"destino": "destino", "estrato": "estrato", "tarifa_sobre_consumo": "tarifa_sobre_consumo"},
+    FLOORS: {"año": "anio", "mínimo": "minimo"},
+    CAPS: {"año": "anio", "destino": "destino", "máximo": "maximo"},
+}
+
+
+def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One delivered CSV sheet as text, columns found by header whatever their order and case.
+
+    Further columns, a byte-order mark and CRLF line ends don't matter; empty
+    fields are null.  A missing column or a sheet without rows raises.
+    """
+    sheet = spark.read.csv(path, header=True, escape='"')
+    headers = [unicodedata.normalize("NFC", h.lstrip("\ufeff").strip(' "').lower()) for h in sheet.columns]
+    missing = [h for h in SHEET_HEADERS[name] if h not in headers]
+    if missing:
+        raise LookupValidationError(f"{name}: missing column {', '.join(missing)}")
+    by_position = sheet.toDF(*[f"c{i}" for i in range(len(headers))])
+    rows = by_position.select(*[
+        F.nullif(F.col(f"c{headers.index(h)}"), F.lit("")).alias(column) for h, column in SHEET_HEADERS[name].items()
+    ])
+    if rows.isEmpty():
+        raise LookupValidationError(f"{name}: no data rows")
+    return rows
+
+
 @dataclass(frozen=True)
 class RawLookups:
     rates: DataFrame
@@ -50,6 +79,16 @@ class RawLookups:
     def read(cls, spark: SparkSession, tables_dir: str) -> "RawLookups":
         return cls(*(read_table(spark, tables_dir, n) for n in (RATES, FLOORS, CAPS)))
 
+    @classmethod
+    def read_sheets(cls, spark: SparkSession, folder: str) -> "RawLookups":
+        """The delivered ``rates.csv``, ``floors.csv`` and ``caps.csv`` of a folder."""
+        return cls(*(read_sheet(spark, n, f"{folder.rstrip('/')}/{n}.csv") for n in (RATES, FLOORS, CAPS)))
+
+    def write(self, tables_dir: str) -> None:
+        """Store the sheets as the lookup tables of a feed folder."""
+        for name, sheet in ((RATES, self.rates), (FLOORS, self.floors), (CAPS, self.caps)):
+            sheet.write.mode("errorifexists").parquet(table_path(tables_dir, name))
+
 
 def scan_lookups(raw: RawLookups) -> DataFrame:
     """All rows of the three sheets as text, tagged by sheet, repeats kept."""
