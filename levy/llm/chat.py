@@ -10,10 +10,14 @@ A run of turns acts on the automaton like a 4 x 4 table of costs from state
 to state, and two such tables combine into one.  A long conversation is
 therefore cut into blocks: each block is summed up by its table, the tables
 give every block the states at its ends, and the blocks are repaired apart.
+Where a conversation has very many blocks, their tables are combined in runs,
+level by level, so that no task holds more than one run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -112,19 +116,48 @@ def _summaries(batches):
         )
 
 
+def _combined(batches):
+    for batch in batches:
+        tables = [reduce(combine, map(_table, blocks)).ravel().tolist() for blocks in batch.column("blocks").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("conv_id"), batch.column("run"), pa.array(tables, pa.list_(pa.int64()))], ["conv_id", "block", "costs"]
+        )
+
+
+def _table(block: dict) -> np.ndarray:
+    return np.array(block["costs"]).reshape(4, 4)
+
+
 def _ends(batches):
     for batch in batches:
         found = []
-        for blocks in batch.column("blocks").to_pylist():
-            states = path([np.array(b["costs"]).reshape(4, 4) for b in blocks], START)
+        for blocks, begin, end, last in zip(*(batch.column(c).to_pylist() for c in ("blocks", "begin", "end", "last"))):
+            states = path([_table(b) for b in blocks], begin, end)
             found.append([
-                {"block": b["block"], "begin": x, "end": y, "last": i == len(blocks) - 1}
+                {"block": b["block"], "begin": x, "end": y, "last": last and i == len(blocks) - 1}
                 for i, (b, x, y) in enumerate(zip(blocks, states, states[1:]))
             ])
         kind = pa.list_(pa.struct([("block", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("last", pa.bool_())]))
         yield pa.RecordBatch.from_arrays([batch.column("conv_id"), pa.array(found, kind)], ["conv_id", "ends"])
 
 
+def _end_states(tables: DataFrame, n_blocks: int, run_blocks: int) -> DataFrame:
+    """(conv_id, block, begin, end, last) from (conv_id, block, costs), with at most ``n_blocks`` blocks in a conversation."""
+    kind = tables.schema["conv_id"].dataType.simpleString()
+    runs = tables.groupBy("conv_id", F.floor(F.col("block") / run_blocks).alias("run")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("blocks")  # at most run_blocks
+    )
+    if n_blocks <= run_blocks:
+        bounded = runs.select("*", F.lit(START).alias("begin"), F.lit(None).cast("int").alias("end"), F.lit(True).alias("last"))
+    else:
+        runs = store(runs, "conversation-runs")
+        above = runs.mapInArrow(_combined, f"conv_id {kind}, block long, costs array<long>")
+        states = _end_states(above, -(-n_blocks // run_blocks), run_blocks).withColumnRenamed("block", "run")
+        bounded = join_null_safe(runs, states, ["conv_id", "run"])
+    ends = bounded.mapInArrow(_ends, f"conv_id {kind}, ends array<struct<block: long, begin: int, end: int, last: boolean>>")
+    return ends.select("conv_id", F.explode("ends").alias("e")).select("conv_id", "e.*")
+
+
 def _rendered(batches):
     for batch in batches:
         rows = zip(*(batch.column(c).to_pylist() for c in ("turns", "begin", "end", "last")))
@@ -155,9 +188,8 @@ def format_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
         "conversation-blocks",
     )
     tables = blocks.mapInArrow(_summaries, f"conv_id {kind}, block long, costs array<long>")
-    joined = tables.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("blocks"))
-    ends = joined.mapInArrow(_ends, f"conv_id {kind}, ends array<struct<block: long, begin: int, end: int, last: boolean>>")
-    states = ends.select("conv_id", F.explode("ends").alias("e")).select("conv_id", "e.*")
+    n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    states = _end_states(tables, n_blocks, max(block_turns, 2))
     return join_null_safe(blocks, states, ["conv_id", "block"]).mapInArrow(
         _rendered, f"conv_id {kind}, part long, n_turns long, cost long, text string"
     )

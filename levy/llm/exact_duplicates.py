@@ -83,14 +83,14 @@ def drop_duplicates(docs: DataFrame, index_path: str, buckets: int = BUCKETS) ->
         F.bool_or("kept").alias("_kept"), F.count(F.lit(1)).alias("_n")
     )
     changed = store(verdicts.filter("not _kept or _n > 1"), "dropped")
-    marked = docs.withColumn("_sha", text_digest(F.col("text")))
+    marked = docs.select("doc_id", text_digest(F.col("text")).alias("_sha"), F.struct("*").alias("_row"))
     keys = ["doc_id", "_sha"]
     out = join_null_safe(marked, broadcast_if_small(changed.select(*keys)), keys, "left_anti")
     repeated = changed.filter("_kept").select(*keys)
     if repeated.limit(1).count():
         one_each = join_null_safe(marked, broadcast_if_small(repeated), keys, "left_semi").dropDuplicates(keys)
         out = out.unionByName(one_each)
-    return out.select(*docs.columns)
+    return out.select("_row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def _copies_by_size(docs: DataFrame) -> DataFrame:
 
 
 def with_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, source, size and any others) with source_size, target and copies.
+    """``docs`` (doc_id, source, size and perhaps a struct ``_row``) with source_size, target and copies.
 
     ``copies`` is 0 to ``MOST_COPIES``.  Which documents of equal source and
     size get more follows from a hash of doc_id, so reruns agree.  A null

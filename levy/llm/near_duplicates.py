@@ -312,7 +312,8 @@ def _compare(words: int, percent: int):
                         yield decide(names, sets, n_queries)
                     block, names, sets, held, n_queries = (cluster, number), [], [], set(), 0
                 name = set_hash(shingles)
-                if name not in held:  # equal sets that came under one document number
+                # Rows that repeat a document number bring their texts along: equal sets or none.
+                if name is not None and name not in held:
                     held.add(name)
                     names.append(name)
                     sets.append(shingles)

@@ -160,7 +160,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that :func:`judge` rejects."""
-    return _with_verdict(docs).filter("_q.kept").select(*docs.columns)
+    rows = docs.select("lang", "source", "text", F.struct("*").alias("_row"))
+    return _with_verdict(rows).filter("_q.kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

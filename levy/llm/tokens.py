@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,6 +29,7 @@ from levy.llm.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest part of a text that is encoded in one go, and most tokens decoded in one go.
 PART = 8192
+_WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]++")
 
 
 class Codec:
@@ -37,6 +39,7 @@ class Codec:
         pairs = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.plain = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
         self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
         for token, rank in self.ranks.items():
             self.lengths[rank] = len(token)
@@ -53,7 +56,22 @@ class Codec:
         first, last = self._window(text, begin, middle, end)
         kept_left = len(left) - self._tokens_in(reversed(left), text[first:middle])
         kept_right = self._tokens_in(right, text[middle:last])
-        return left[:kept_left] + self.plain.encode_ordinary(text[first:last]) + right[kept_right:]
+        return left[:kept_left] + self._encode_window(text[first:last]) + right[kept_right:]
+
+    def _encode_window(self, text: str) -> list[int]:
+        """Tokens of a window, which may be long.
+
+        The split pattern looks ahead from every white space, and a run of a
+        million exhausts the stack.  Such a run is one match, up to its last
+        character if something follows, so it is cut out here.
+        """
+        out, at = [], 0
+        for run in _WHITE_SPACE.finditer(text) if len(text) > self.part else ():
+            if run.end() - run.start() > self.part:
+                end = run.end() if run.end() == len(text) else run.end() - 1
+                out += self.plain.encode_ordinary(text[at : run.start()]) + self.unsplit.encode_ordinary(text[run.start() : end])
+                at = end
+        return out + self.plain.encode_ordinary(text[at:])
 
     def _window(self, text: str, begin: int, middle: int, end: int) -> tuple[int, int]:
         first, last, reach = None, None, 32
