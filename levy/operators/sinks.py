@@ -1,7 +1,7 @@
 """Writing results: schema fitting, appends, versioned rewrites, committed batches.
 
 No function here deletes anything.  A rewrite writes a new version folder
-and readers take the newest; a replayed batch writes a new attempt folder
+and then records it; readers take the newest recorded one.  A replayed batch writes a new attempt folder
 and readers take only attempts that have a commit record, so a write cut off
 half-way is invisible instead of being cleaned up.
 """
@@ -31,6 +31,7 @@ LEDGER_COLUMNS = (
     "tarifa_sobre_consumo", "minimo", "maximo",
 )
 VERSION_COLUMN = "version"
+_VERSIONS = "_versions"
 
 
 def fit_to_ledger(assessed: DataFrame) -> DataFrame:
@@ -90,20 +91,25 @@ def _version_stamp() -> str:
 
 
 def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root``; returns the version."""
-    version = _version_stamp()
+    """Write ``df`` as a new version of the table at ``root``; returns the version.
+
+    The version is recorded once all its files are there, so one that was cut
+    off half-way is never read.
+    """
+    version, root = _version_stamp(), root.rstrip("/")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/{VERSION_COLUMN}={version}")
+    writer.parquet(f"{root}/{VERSION_COLUMN}={version}")
+    record = df.sparkSession.createDataFrame([(version,)], f"{VERSION_COLUMN} string")
+    append(record.coalesce(1), f"{root}/{_VERSIONS}")
     return version
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Newest version folder of a versioned table (a single value from the file listing)."""
-    listing = spark.read.parquet(root).select(VERSION_COLUMN).distinct().agg(F.max(VERSION_COLUMN).alias("v"))
-    row = listing.collect()[0]
-    return row["v"]
+    """Newest recorded version of a versioned table; reads the records only."""
+    records = spark.read.parquet(f"{root.rstrip('/')}/{_VERSIONS}")
+    return records.agg(F.max(VERSION_COLUMN)).first()[0]
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:

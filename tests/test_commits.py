@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from levy.functions.numbers import exact_quantity
-from levy.operators.sinks import CommittedTables
+from levy.operators.sinks import CommittedTables, read_latest, write_version
 
 
 def test_unreadable_commit_log_stops_the_write(spark, tmp_path):
@@ -23,6 +23,16 @@ def test_unreadable_commit_log_stops_the_write(spark, tmp_path):
     assert len(list(Path(tmp_path, "store", "t", "batch=b1").iterdir())) == 1
 
 
+def test_a_version_cut_off_half_way_is_never_read(spark, tmp_path):
+    root = str(tmp_path / "table")
+    write_version(spark.createDataFrame([(1,)], "a int"), root)
+    # What a rewrite leaves behind that ended before its record.
+    spark.createDataFrame([(2,)], "a int").write.parquet(f"{root}/version=99991231-cut-off")
+    assert [r["a"] for r in read_latest(spark, root).collect()] == [1]
+    write_version(read_latest(spark, root).selectExpr("a + 2 as a"), root)
+    assert [r["a"] for r in read_latest(spark, root).collect()] == [3]
+
+
 def test_quantity_followed_by_a_line_break_is_malformed(spark):
     texts = spark.createDataFrame([("12.5",), ("12.5\r",), ("12.5\n",)], "q string")
     assert [r[0] is None for r in texts.select(exact_quantity(texts.q)).collect()] == [False, True, True]
