@@ -5,9 +5,9 @@ words with a digit or an at sign may be personal data too, such as a phone
 number that is written in full once and without its prefix later.  They are
 labelled together with the pattern matches: each is a node of a graph, with
 links between neighbours and, as skip links, between words whose digits or
-letters are the same, however far apart.  Loopy message passing gives each
-node its label probabilities, so equal words get equal labels across a
-document.
+letters are the same, however far apart.  A word that repeats a match is
+linked to that match only.  Loopy message passing gives each node its label
+probabilities, so equal words get equal labels across a document.
 
 The field's factors are learned from the patterns' own matches in a bounded
 sample of documents (``SAMPLE``): how often words of a shape carry a label,
@@ -122,29 +122,38 @@ def likeness(word: str) -> str | None:
 
 
 def graph(texts: list[str]):
-    """Nodes and links of several texts: (row, start, end, known label or -1, shape) and (node, node, is skip link)."""
+    """Nodes and links of several texts: (row, start, end, known label or -1, shape) and (node, node, is skip link).
+
+    Words that repeat a match hang on that match alone.  How neighbours agree
+    is learned without such words, so it says nothing about them, and they
+    get the same label wherever and however often they stand.
+    """
     nodes, links = [], []
     for row, text in enumerate(texts):
         spans = pattern_spans(text)
         words = [(a, b, -1) for a, b in other_words(text, spans)]
-        before, seen = None, {}
+        first, alike, repeats = len(nodes), {}, set()
         for a, b, kind in sorted([*spans, *words]):
-            node, word = len(nodes), text[a:b]
+            word = text[a:b]
+            if (key := likeness(word)) is not None:
+                alike.setdefault(key, []).append(len(nodes))
             nodes.append((row, a, b, kind, shape(word)))
-            if before is not None:
-                links.append((before, node, 0))
-            before, key = node, likeness(word)
-            if key is not None:
-                if key in seen:
-                    links.append((seen[key], node, 1))
-                seen[key] = node
+        for same in alike.values():
+            # Straight to one node: from word to word, evidence would fade.
+            match = next((node for node in same if nodes[node][3] >= 0), None)
+            centre = same[0] if match is None else match
+            links += [(centre, node, 1) for node in same if node != centre]
+            if match is not None:
+                repeats.update(node for node in same if nodes[node][3] < 0)
+        chain = [node for node in range(first, len(nodes)) if node not in repeats]
+        links += [(a, b, 0) for a, b in zip(chain, chain[1:])]
     return nodes, links
 
 
 def label_nodes(nodes, links, words_of_shape: np.ndarray, agreement: np.ndarray) -> np.ndarray:
     """Label probabilities of every node by loopy message passing."""
     known, kinds = np.array([n[3] for n in nodes]), np.array([n[4] for n in nodes])
-    own = np.where(known[:, None] < 0, words_of_shape[kinds], np.where(np.arange(NOTHING + 1) == known[:, None], 0.0, -50.0))
+    own = np.where(known[:, None] < 0, words_of_shape[kinds], np.where(np.arange(NOTHING + 1) == known[:, None], 0.0, -np.inf))
     if not links:
         return _normal(own)
     pairs = np.array(links)

@@ -69,6 +69,18 @@ def test_a_number_repeated_without_its_prefix_is_found(spark):
     assert all(found[i]["spans"] == [] for i in (901, 902, 903))
 
 
+@pytest.mark.parametrize("times", [2, 5, 50])
+def test_every_repeat_of_a_number_is_found(spark, times):
+    # Made-up numbers and addresses.
+    known = "Call +1 (743) 555-3824 or write to jo@mail.example.com today."
+    rows = [(i, known.replace("3824", str(3000 + i))) for i in range(200)]
+    rows += [(900, known + " Again: 743-555-3824, not room 12." * times), (901, "743-555-3824, " * times + known)]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in (900, 901):
+        assert [s["kind"] for s in found[i]["spans"]].count("phone") == times + 1
+        assert len(found[i]["spans"]) == times + 2
+
+
 def _cheapest(roles: list[int | None]) -> int:
     """Least cost over all sequences of repairs."""
     best = {0: 0}
