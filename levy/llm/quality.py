@@ -1,11 +1,13 @@
 """Quality rules: a few fixed ones, and limits that each language and source sets for itself.
 
 A document is compared with others of its language and source.  For each
-measure a mergeable quantile sketch per group gives the middle half of its
-documents, and the limit lies several such widths above it.  Groups with few
-documents take the limit of their language, small languages that of the
-whole table, from the merged sketches.  Texts are never shuffled: one pass
-fills the sketches, a second one filters each row with the joined limits.
+measure a mergeable quantile sketch per group gives the median and the lower
+quartile, and the limit lies several times their distance above the median.
+Junk has high shares, so it moves neither far until it makes up half of a
+group.  Groups with few documents take the limit of their language, small
+languages that of the whole table, from the merged sketches.  Texts are never
+shuffled: one pass fills the sketches, a second one filters each row with the
+joined limits.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from levy.operators.ordering import join_null_safe
 _SPACE = r"[ \t\n\x0B\f\r]+"
 _SYMBOLS = "[#*$%&|<>]"
 
-#: Share of a document's characters: measure -> least distance of its limit from the group's upper quartile.
+#: Share of a document's characters: measure -> least distance of its limit from the group's median.
 MEASURES = {"symbol_share": 0.03, "capital_share": 0.2, "repeat_line_share": 0.3}
-#: The limit lies this many times the width of the middle half above the upper quartile.
-WIDTHS = 6.0
+#: The limit lies this many times the distance from lower quartile to median above the median.
+#: In a symmetric group that is six widths of the middle half above the upper quartile.
+WIDTHS = 13.0
 #: A group needs this many documents to set its own limits.
 LEAST_DOCUMENTS = 200
 
@@ -116,8 +119,8 @@ def learn_limits(docs: DataFrame) -> DataFrame:
 
     def limits(table: DataFrame, keys: list[str], name: str) -> DataFrame:
         def limit(measure: str, least: float) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(F.col(measure), F.lit(q)) for q in (0.25, 0.75))
-            return (high + F.greatest((high - low) * WIDTHS, F.lit(least))).alias(measure)
+            low, median = (F.kll_sketch_get_quantile_double(F.col(measure), F.lit(q)) for q in (0.25, 0.5))
+            return (median + F.greatest((median - low) * WIDTHS, F.lit(least))).alias(measure)
 
         return table.filter(F.col("n").isNotNull()).select(
             *keys, F.struct(F.col("n"), *[limit(m, least) for m, least in MEASURES.items()]).alias(name)

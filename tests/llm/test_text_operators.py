@@ -81,6 +81,20 @@ def test_every_repeat_of_a_number_is_found(spark, times):
         assert len(found[i]["spans"]) == times + 2
 
 
+def _prose(rng: random.Random, n: int) -> str:
+    return " ".join(f"word{rng.randrange(10_000)}" for _ in range(n))
+
+
+def test_junk_copies_that_hold_a_third_of_a_source_are_dropped(spark):
+    # Invented texts; the junk is symbols between words.
+    rng = random.Random(7)
+    junk = _prose(rng, 30).replace(" ", " $# ")
+    rows = [(i, junk if i % 3 == 0 else _prose(rng, 30), "en", "shop") for i in range(900)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert all(r["kept"] == (r["doc_id"] % 3 > 0) for r in judged)
+
+
 def _cheapest(roles: list[int | None]) -> int:
     """Least cost over all sequences of repairs."""
     best = {0: 0}
