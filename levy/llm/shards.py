@@ -6,9 +6,10 @@ weighted median of bytes, level by level, until each leaf holds its share.
 Medians are found for all nodes of a level at once by refining histograms, so
 a level costs a few grouped sums over narrow columns, whatever the skew.
 
-All coordinates end in bits of a hash, so that a value held by very many
-documents can be cut as well.  The hash is that of the text: copies stay
-next to each other.
+All coordinates end in bits of two hashes, so that a value held by very many
+documents can be cut as well.  The first is that of the text: copies stay
+next to each other.  The second is that of the document's number, so that
+copies can be cut at 65,536 places.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from levy.llm.tables import broadcast_if_small, read_table, store
 from levy.operators.ordering import rank_within
 
-#: A coordinate is a 31-bit value followed by 17 bits of hash; three histograms of 2**16 bins tell all apart.
-_HASH_BITS, _BIN_BITS, _BITS = 17, 16, 48
+#: A coordinate is a 31-bit value, 15 bits of the text's hash and 16 of the document's; four histograms of 2**16 bins tell all apart.
+_HASH_BITS, _BIN_BITS, _BITS = 31, 16, 64
 DIMENSIONS = ("_at_size", "_at_lang", "_at_source")
 
 
@@ -33,7 +34,8 @@ def _coordinate(value: Column, spread: Column) -> Column:
 def _points(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     named = [F.shiftrightunsigned(F.xxhash64(c), 33) for c in ("lang", "source")]
-    spread = F.xxhash64(F.col("text_crc32"), F.col("size"), F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+    of_text, of_doc = F.xxhash64("text_crc32", "size"), F.xxhash64("doc_id")
+    spread = F.shiftleft(F.shiftrightunsigned(of_text, 49), 49) + F.shiftleft(F.shiftrightunsigned(of_doc, 48), 33)
     sized = docs.select(
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
@@ -69,7 +71,8 @@ def _cuts(rows: DataFrame) -> DataFrame:
         placed = open_rows.join(broadcast_if_small(nodes), ["shard", "leaves"]).withColumn(
             "_at", F.element_at(F.array(*DIMENSIONS), F.col("along") + 1)
         )
-        inside = placed.filter(F.shiftright("_at", shift + _BIN_BITS) == F.shiftright("base", shift + _BIN_BITS))
+        # Shifting by all 64 bits would leave a number as it is; at first every row is inside.
+        inside = placed.filter(F.shiftright("_at", shift + _BIN_BITS) == F.shiftright("base", shift + _BIN_BITS)) if step else placed
         bins = inside.groupBy("shard", "leaves", "along", "wanted", "below", F.shiftright("_at", shift).alias("bin")).agg(
             F.sum("size").alias("bytes")
         )

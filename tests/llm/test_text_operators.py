@@ -138,6 +138,15 @@ def test_shards_have_equal_bytes_though_one_source_is_hot(spark):
     assert shards.shard_documents(docs.limit(0), 8).count() == 0
 
 
+def test_copies_of_one_text_are_cut_at_any_document(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("the same nineteen b").alias("text"), F.lit("en").alias("lang"), F.lit("a").alias("source")
+    )
+    sizes = [r["b"] for r in shards.shard_documents(docs, 8).groupBy("shard").agg(F.sum("size").alias("b")).collect()]
+    assert len(sizes) == 8
+    assert max(sizes) - min(sizes) <= 10 * 20
+
+
 def test_mixture_meets_targets(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.expr("CASE WHEN id % 2 = 0 THEN 'a' WHEN id % 5 = 0 THEN NULL ELSE 's' || id % 7 END").alias("source"),
