@@ -3,11 +3,12 @@
 A document is compared with others of its language and source.  For each
 measure a mergeable quantile sketch per group gives the median and the lower
 quartile, and the limit lies several times their distance above the median.
-Junk has high shares, so it moves neither far until it makes up half of a
-group.  Groups with few documents take the limit of their language, small
-languages that of the whole table, from the merged sketches.  Texts are never
-shuffled: one pass fills the sketches, a second one filters each row with the
-joined limits.
+The measures are ones in which ordinary texts differ a little among
+themselves, so the spread of a group says what is ordinary there.  Junk has
+high shares, so it moves neither quantile far until it makes up half of a
+group.  The fewer documents a group has, the more the limit of its language
+counts, and for small languages that of the whole table; these come from the
+merged sketches.  Texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from levy.operators.ordering import join_null_safe
 
 _SPACE = r"[ \t\n\x0B\f\r]+"
 _SYMBOLS = "[#*$%&|<>]"
+_MARKS = r"[^\p{L}\p{M}\p{N}\s]"
 
-#: Share of a document's characters: measure -> least distance of its limit from the group's median.
-MEASURES = {"symbol_share": 0.03, "capital_share": 0.2, "repeat_line_share": 0.3}
+#: Measure -> least distance of its limit from the group's median, for groups whose texts are all alike.
+#: Shares of a document's characters that are neither letters nor digits, and that are capitals; how few
+#: different words it has for its length (0: all different, 1: all the same).
+MEASURES = {"mark_share": 0.02, "capital_share": 0.02, "sameness": 0.05}
 #: The limit lies this many times the distance from lower quartile to median above the median.
-#: In a symmetric group that is six widths of the middle half above the upper quartile.
-WIDTHS = 13.0
-#: A group needs this many documents to set its own limits.
-LEAST_DOCUMENTS = 200
+WIDTHS = 16.0
+#: The limit of the wider group counts as much as this many documents of the group itself.
+WIDER_WEIGHT = 20
 
 
 def split_words(text: Column) -> Column:
@@ -40,26 +43,29 @@ def _share(part: Column, whole: Column) -> Column:
 
 
 def _with_measures(docs: DataFrame) -> DataFrame:
-    """Adds ``_m``: counts and shares that cost one reading of the text."""
+    """Adds ``_words``, counts ``_m`` and shares ``_shares``, which cost one reading of the text."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
     counted = docs.withColumn("_words", split_words(F.col("text"))).withColumn("_lines", lines).withColumn(
         "_m",
         F.struct(
             F.size("_words").cast("long").alias("n_words"),
+            F.size(F.array_distinct("_words")).cast("long").alias("n_different"),
             F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(_SYMBOLS)).cast("long").alias("n_symbols"),
+            F.regexp_count(text, F.lit(_MARKS)).cast("long").alias("n_marks"),
             F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-            F.size("_lines").cast("long").alias("n_lines"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         ),
     ).drop("_lines")
+    # With a single word both logarithms are 0 and the share is 0.
+    variety = _share(F.log(F.greatest(F.col("_m.n_different"), F.lit(1))), F.log(F.greatest(F.col("_m.n_words"), F.lit(1))))
     return counted.withColumn(
         "_shares",
         F.struct(
-            _share(F.col("_m.n_symbols"), F.col("_m.word_chars")).alias("symbol_share"),
+            _share(F.col("_m.n_marks"), F.col("_m.word_chars")).alias("mark_share"),
             _share(F.col("_m.n_capitals"), F.col("_m.word_chars")).alias("capital_share"),
-            _share(F.col("_m.n_dup_lines"), F.col("_m.n_lines")).alias("repeat_line_share"),
+            F.when(F.col("_m.n_words") > 1, 1 - variety).otherwise(F.lit(0.0)).alias("sameness"),
         ),
     )
 
@@ -105,11 +111,10 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def learn_limits(docs: DataFrame) -> DataFrame:
-    """(lang, source, one limit per measure) for every language and source in ``docs``."""
-    measured = _with_measures(docs.select("lang", "source", "text")).filter("_m.n_words > 0")
+def learn_limits(measured: DataFrame) -> DataFrame:
+    """(lang, source, one limit per measure) for every language and source in ``measured``."""
     groups = store(
-        measured.groupBy("lang", "source").agg(
+        measured.filter("_m.n_words > 0").groupBy("lang", "source").agg(
             F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.col(f"_shares.{m}")).alias(m) for m in MEASURES]
         ),
         "quality-sketches",
@@ -126,28 +131,30 @@ def learn_limits(docs: DataFrame) -> DataFrame:
             *keys, F.struct(F.col("n"), *[limit(m, least) for m, least in MEASURES.items()]).alias(name)
         )
 
+    def blended(measure: str, narrow: Column, wide: Column) -> Column:
+        return (narrow["n"] * narrow[measure] + WIDER_WEIGHT * wide) / (narrow["n"] + WIDER_WEIGHT)
+
     own = join_null_safe(limits(groups, ["lang", "source"], "_own"), limits(languages, ["lang"], "_lang"), ["lang"])
     every = own.crossJoin(F.broadcast(limits(overall, [], "_all")))  # one row
-    chosen = F.when(F.col("_own.n") >= LEAST_DOCUMENTS, F.col("_own")).when(
-        F.col("_lang.n") >= LEAST_DOCUMENTS, F.col("_lang")
-    ).otherwise(F.col("_all"))
-    return store(every.select("lang", "source", chosen.alias("_limits")), "quality-limits")
+    chosen = [blended(m, F.col("_own"), blended(m, F.col("_lang"), F.col(f"_all.{m}"))).alias(m) for m in MEASURES]
+    return store(every.select("lang", "source", F.struct(*chosen).alias("_limits")), "quality-limits")
+
 
+def _with_repeats(measured: DataFrame) -> DataFrame:
+    return measured.withColumn("_repeats", repeated_words(F.col("_words"))).drop("_words")
 
-def _with_verdict(docs: DataFrame) -> DataFrame:
-    """``docs`` with the counts and verdicts in one column ``_q``."""
-    limits = broadcast_if_small(learn_limits(docs))
-    judged = join_null_safe(_with_measures(docs), limits, ["lang", "source"], "left")
+
+def _with_verdict(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """Measured documents with the counts and verdicts in one column ``_q``."""
+    judged = join_null_safe(measured, broadcast_if_small(limits), ["lang", "source"], "left")
     within = F.lit(True)
     for m in MEASURES:
         within = within & F.coalesce(F.col(f"_shares.{m}") <= F.col(f"_limits.{m}"), F.lit(True))
     n_words, repeats = F.col("_m.n_words"), F.col("_repeats")
-    counted = judged.withColumn("_repeats", repeated_words(F.col("_words"))).withColumn(
-        "_failed", (n_words < 10) | (100 * repeats > 20 * n_words)
-    )
+    decided = judged.withColumn("_failed", (n_words < 10) | (100 * repeats > 20 * n_words))
     counts = [F.col(f"_m.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")]
     verdict = [F.col("_failed").alias("base_failed"), (~F.col("_failed") & within).alias("kept")]
-    return counted.select(*docs.columns, F.struct(*counts, repeats.alias("n_repeat_words"), *verdict).alias("_q"))
+    return decided.withColumn("_q", F.struct(*counts, repeats.alias("n_repeat_words"), *verdict))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -157,14 +164,22 @@ def judge(docs: DataFrame) -> DataFrame:
     repeated five-word windows.  ``kept``: not failed, and no measure above
     the limit of the document's language and source.  Null and empty texts
     fail.  Null languages and sources form groups of their own.
+
+    Texts are read once; limits and verdicts come from the stored counts.
     """
-    return _with_verdict(docs.select("doc_id", "lang", "source", "text")).select("doc_id", "_q.*")
+    counted = store(_with_repeats(_with_measures(docs.select("doc_id", "lang", "source", "text"))).drop("text"), "quality-counts")
+    return _with_verdict(counted, learn_limits(counted)).select("doc_id", "_q.*")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that :func:`judge` rejects."""
+    """``docs`` without the documents that :func:`judge` rejects.
+
+    Texts are read twice, for the limits and for the verdicts, so that they
+    needn't be stored in between.
+    """
+    limits = learn_limits(_with_measures(docs.select("lang", "source", "text")))
     rows = docs.select("lang", "source", "text", F.struct("*").alias("_row"))
-    return _with_verdict(rows).filter("_q.kept").select("_row.*")
+    return _with_verdict(_with_repeats(_with_measures(rows)), limits).filter("_q.kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,22 +190,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 #: The counts and the fixed rules; the limits learned from sketches have no SQL here.
 QUALITY_COUNTS_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+') AS w FROM documents
+    SELECT row_number() OVER () AS r, doc_id, coalesce(text, '') AS t, regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+') AS w
+    FROM documents
+), words AS (
+    SELECT r, generate_subscripts(w, 1) AS i, unnest(w) AS x FROM texts
 ), windows AS (
-    SELECT doc_id, t, w, list_transform(range(1, len(w) - 3), lambda i: array_to_string(w[i:i+4], ' ')) AS g FROM texts
+    SELECT r, i, lead(x, 4) OVER after AS fifth,
+           concat_ws(' ', x, lead(x, 1) OVER after, lead(x, 2) OVER after, lead(x, 3) OVER after, lead(x, 4) OVER after) AS g
+    FROM words WINDOW after AS (PARTITION BY r ORDER BY i)
 ), repeated AS (
-    SELECT doc_id, i FROM (
-        SELECT doc_id, r, generate_subscripts(g, 1) AS i, unnest(g) AS x FROM (SELECT *, row_number() OVER () AS r FROM windows)
-    ) QUALIFY count(*) OVER (PARTITION BY r, x) > 1
+    SELECT r, i FROM windows WHERE fifth IS NOT NULL QUALIFY count(*) OVER (PARTITION BY r, g) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT i + k) AS n FROM repeated, range(5) o(k) GROUP BY doc_id
+    SELECT r, count(DISTINCT i + k) AS n FROM repeated, range(5) o(k) GROUP BY r
 ), counts AS (
     SELECT doc_id, len(w) AS n_words, length(array_to_string(w, '')) AS word_chars,
            len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols,
            len(list_filter(string_split(t, chr(10)), lambda l: regexp_matches(l, '[^ \t\n\x0B\f\r]')))
            - len(list_distinct(list_filter(string_split(t, chr(10)), lambda l: regexp_matches(l, '[^ \t\n\x0B\f\r]')))) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words
-    FROM windows LEFT JOIN covered USING (doc_id)
+    FROM texts LEFT JOIN covered USING (r)
 )
 SELECT *, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed FROM counts
 """

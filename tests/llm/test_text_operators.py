@@ -95,6 +95,23 @@ def test_junk_copies_that_hold_a_third_of_a_source_are_dropped(spark):
     assert all(r["kept"] == (r["doc_id"] % 3 > 0) for r in judged)
 
 
+def test_each_source_sets_its_own_limits(spark):
+    """Made-up sources: one writes plain sentences, the other lists full of commas; a list is odd only in the first."""
+    rng = random.Random(5)
+
+    def text(words: int, marked: float) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=5)) + ("," if rng.random() < marked else "") for _ in range(words))
+
+    rows = [(i, text(rng.randrange(60, 200), 0.1 + 0.5 * (i % 2)), "en", "lists" if i % 2 else "prose") for i in range(2000)]
+    rows += [(10_000, text(200, 0.6), "en", "prose"), (10_001, text(200, 0.6), "en", "lists")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(docs).collect()}
+    assert not kept[10_000] and kept[10_001]
+    assert sum(kept.values()) >= 0.99 * len(rows)
+    limits = {r["source"]: r["_limits"]["mark_share"] for r in quality.learn_limits(quality._with_measures(docs)).collect()}
+    assert limits["lists"] > limits["prose"] + 0.02
+
+
 def _cheapest(roles: list[int | None]) -> int:
     """Least cost over all sequences of repairs."""
     best = {0: 0}
