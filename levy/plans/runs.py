@@ -36,8 +36,8 @@ from levy.plans.ingest import ingest_status_of
 from levy.plans.ledger import read_ledger, summary_statistics_of
 from levy.policy import AS_WRITTEN, CORRECTED, Policy
 from levy.session import fresh_dir
-from levy.sources.feed import INPUT_FOLDER, RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
-from levy.sources.files import read_delivery_folder, write_feed
+from levy.sources.feed import INPUT_FOLDER, INPUT_SUFFIX, RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
+from levy.sources.files import read_delivery_folder
 from levy.sources.lookups import Lookups, RawLookups
 from levy.plans.feed_sql import FEED_CTES
 
@@ -93,9 +93,12 @@ def run_assessment(
     policy: Policy = CORRECTED,
     batch_size: int = 1000,
     run_id: str = "full",
+    feed: Feed | None = None,
 ) -> RunResult:
     """Assess every input file of ``tables_dir`` and write the results under ``out_dir``.
 
+    With ``feed`` only the lookups are read from ``tables_dir``.
+
     All outputs of a run are committed together under ``run_id``: running
     again into the same folder finds the commit and writes nothing, and a
     run cut off before its commit leaves only an unread scratch folder and
@@ -107,7 +110,7 @@ def run_assessment(
     batch = f"r{run_id}"
     if not store.is_committed(batch):
         lookups = lookups_for(spark, tables_dir, policy)
-        feed = Feed.read(spark, tables_dir)
+        feed = feed or Feed.read(spark, tables_dir)
         scratch = f"{out_dir}/scratch-{uuid.uuid4().hex[:12]}"
         data_lines(feed.feed_files, feed.feed_lines).select(*RUN_LINE_COLUMNS).write.parquet(f"{scratch}/lines")
         lines = spark.read.parquet(f"{scratch}/lines")
@@ -141,13 +144,13 @@ def run_assessment(
 def run_delivery(spark: SparkSession, root: str, out_dir: str, policy: Policy = CORRECTED) -> RunResult:
     """Whole run over delivered files: text files in ``incoming`` and the three CSV sheets below ``root``.
 
-    The files are stored as tables under ``out_dir`` first, so that every
+    The files' lines are stored once before anything else, so that every
     later step works on the same rows even if new files arrive meanwhile.
     """
     tables_dir = f"{out_dir}/delivered-{uuid.uuid4().hex[:12]}"
     RawLookups.read_sheets(spark, root).write(tables_dir)
-    write_feed(read_delivery_folder(spark, root, INPUT_FOLDER), tables_dir)
-    return run_assessment(spark, tables_dir, out_dir, policy)
+    feed = read_delivery_folder(spark, root, INPUT_FOLDER, INPUT_SUFFIX)
+    return run_assessment(spark, tables_dir, out_dir, policy, feed=feed)
 
 
 def tax_run_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
