@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,16 +58,16 @@ def fit_to_ledger(assessed: DataFrame) -> DataFrame:
 
 def overflowing(assessed: DataFrame, columns: Sequence[str] = ("quantity", "tax"), limit: str = "100000000") -> DataFrame:
     """One row per (reading, column) whose value is too large for decimal(10,2)."""
-    parts = [
-        assessed.filter(F.abs(F.col(c)) >= F.lit(limit).cast("decimal(18,0)")).select(
-            "file_name", "line_no", F.lit(c).alias("column"), F.col(c).cast("decimal(18,2)").alias("value")
+    too_large = [
+        F.when(
+            F.abs(F.col(c)) >= F.lit(limit).cast("decimal(18,0)"),
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("decimal(18,2)").alias("value")),
         )
         for c in columns
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return assessed.select("file_name", "line_no", F.explode(F.array_compact(F.array(*too_large))).alias("v")).select(
+        "file_name", "line_no", "v.*"
+    )
 
 
 def stable_row_id(file_name: Column, row_index: Column) -> Column:
@@ -90,14 +90,16 @@ def _version_stamp() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> str:
     """Write ``df`` as a new version of the table at ``root``; returns the version.
 
+    No file gets more than ``rows_per_file`` rows (0: no limit).
+
     The version is recorded once all its files are there, so one that was cut
     off half-way is never read.
     """
     version, root = _version_stamp(), root.rstrip("/")
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{VERSION_COLUMN}={version}")
@@ -128,7 +130,9 @@ class CommittedTables:
 
     ``write(batch, {"taxes": df, "audit": df2})`` writes each table in the
     given order (``batch`` must not look like a number) into ``<root>/<name>/batch=<batch>/attempt=<id>`` and then
-    records the commit.  A batch already committed is skipped, so replaying
+    records the commit.  A table may be given as a function of those written
+    before it (by name), which it then finds as they are stored.
+    A batch already committed is skipped, so replaying
     it after a failure adds nothing; an attempt cut off before its commit is
     never read.
     """
@@ -152,13 +156,19 @@ class CommittedTables:
     def is_committed(self, batch: str) -> bool:
         return not self.committed().filter(F.col("batch") == batch).isEmpty()
 
-    def write(self, batch: str, tables: Mapping[str, DataFrame], on_written=None) -> bool:
+    def write(
+        self, batch: str, tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]], on_written=None
+    ) -> bool:
         if self.is_committed(batch):
             return False
         # Letters keep partition discovery from reading the folder values as numbers.
         attempt = f"a{uuid.uuid4().hex}"
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch}/attempt={attempt}")
+        written: dict[str, DataFrame] = {}
+        for name, table in tables.items():
+            df = table if isinstance(table, DataFrame) else table(written)
+            path = f"{self.root}/{name}/batch={batch}/attempt={attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            written[name] = self.spark.read.schema(df.schema).parquet(path)
             if on_written is not None:
                 on_written(name, batch)
         record = self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string")

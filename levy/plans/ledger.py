@@ -13,7 +13,7 @@ from levy.plans.context import lookups_for
 from levy.plans.feed_sql import FEED_CTES, percent_as_written_sql
 from levy.policy import AS_WRITTEN, CORRECTED
 from levy.sources.lookups import RawLookups, broadcast_if_small, clean_rates
-from levy.sources.tables import AUDIT_BATCHES, LEDGER_BATCHES, LOAD_AUDIT, TAX_LEDGER, read_table
+from levy.sources.tables import AUDIT_BATCHES, LEDGER_BACKUP, LEDGER_BATCHES, LOAD_AUDIT, TAX_LEDGER, read_table
 
 LEDGER_COLUMNS = (
     "id", "registro_id", "anio", "destino", "estrato", "consumo", "tax_calculada",
@@ -244,6 +244,28 @@ def rewrite_deduped(spark: SparkSession, ledger_root: str) -> str:
     return write_version(dedupe_ledger(read_latest(spark, ledger_root)), ledger_root)
 
 
+def backup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows that the ledger's backup lacks, has in addition or holds otherwise.
+
+    ``kind`` says what happened since the backup: 'added', 'lost' or 'changed',
+    the last with the names of the differing columns in table order.  Nulls
+    equal each other.  Rows that agree aren't listed.
+    """
+    ledger = read_table(spark, tables_dir, TAX_LEDGER).select("id", F.struct(*LEDGER_COLUMNS[1:]).alias("now"))
+    backup = read_table(spark, tables_dir, LEDGER_BACKUP).select("id", F.struct(*LEDGER_COLUMNS[1:]).alias("then"))
+    different = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"then.{c}")), F.lit(c)) for c in LEDGER_COLUMNS[1:]]
+    both = F.col("now").isNotNull() & F.col("then").isNotNull()
+    return (
+        ledger.join(backup, "id", "full_outer")
+        .withColumn("changed_columns", F.when(both, F.concat_ws(",", *different)))
+        .filter(~both | (F.col("changed_columns") != ""))
+        .select(
+            "id", F.when(both, "changed").when(F.col("now").isNull(), "lost").otherwise("added").alias("kind"), "changed_columns",
+            F.col("then.tax_calculada").alias("backup_tax"), F.col("now.tax_calculada").alias("ledger_tax"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _LEDGER = "id, registro_id, anio, destino, estrato, consumo, tax_calculada, tarifa_sobre_consumo, minimo, maximo"
 SCAN_STORED_SQL = f"SELECT {_LEDGER} FROM tax_ledger"
@@ -351,3 +373,12 @@ SELECT id, registro_id, tax_calculada,
 FROM restated
 """
 
+BACKUP_CHECK_SQL = """
+SELECT * FROM (
+  SELECT coalesce(l.id, b.id) AS id, CASE WHEN b.id IS NULL THEN 'added' WHEN l.id IS NULL THEN 'lost' ELSE 'changed' END AS kind,
+         CASE WHEN b.id IS NOT NULL AND l.id IS NOT NULL THEN concat_ws(',', """ + ", ".join(
+    f"CASE WHEN l.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in LEDGER_COLUMNS[1:]
+) + """) END AS changed_columns, b.tax_calculada AS backup_tax, l.tax_calculada AS ledger_tax
+  FROM tax_ledger l FULL JOIN ledger_backup b ON l.id = b.id)
+WHERE changed_columns IS DISTINCT FROM ''
+"""

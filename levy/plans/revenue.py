@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levy.functions.keys import is_mergeable_key, record_key, utc_date
 from levy.operators.assess import assess
+from levy.operators.ordering import materialize
 from levy.plans.context import assessed, feed_readings, lookups_for
 from levy.plans.feed_sql import FEED_CTES
 from levy.plans.ledger import RESTATEMENT_REPORT_SQL, read_ledger
-from levy.plans.reports import record_group
+from levy.plans.reports import DEDUPE_READINGS_SQL, dedupe_readings, record_group
 from levy.policy import CORRECTED
 from levy.sources.feed import Feed, input_files
+from levy.sources.lookups import broadcast_if_small
 
 
 def record_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +102,87 @@ def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Factors on all rates, in thousandths.
+LEAST_FACTOR, MOST_FACTOR = 1000, 2000
+
+
+def revenue_target(spark: SparkSession, tables_dir: str, percent: int = 5) -> DataFrame:
+    """Per tax year the smallest factor on all rates, in steps of 0.001 up to 2, that brings ``percent`` more revenue.
+
+    Floors and caps stay, so revenue grows unevenly and may even fall.  Each
+    reading is at its floor up to some factor and at its cap from another one
+    on.  Sums of such turning points give every factor's revenue, but for the
+    rounding of single taxes.  Only the few factors that rounding leaves in
+    doubt are then computed reading by reading.
+    """
+    kept = materialize(
+        assess(dedupe_readings(spark, tables_dir), lookups_for(spark, tables_dir, CORRECTED))
+        .filter("tax_year is not null and tax is not null").select("tax_year", "base", "floor_amount", "cap_amount", "tax")
+    )
+    known = materialize(kept.groupBy("tax_year").agg(F.count(F.lit(1)).alias("n_readings"), F.sum("tax").alias("revenue")))
+    target = F.col("revenue") * F.lit(100 + percent)
+    unsure = F.col("n_rounded") / 2  # hundredths of 0.01: half a cent for each rounded tax, times 100
+    judged = _revenue_by_factor(kept).join(broadcast_if_small(known), "tax_year").select(
+        "tax_year", "factor", "revenue",
+        (F.col("about") * 100 + unsure >= target).alias("maybe"), (F.col("about") * 100 - unsure >= target).alias("surely"),
+    )
+    sure = judged.groupBy("tax_year").agg(F.min(F.when(F.col("surely"), F.col("factor"))).alias("first"))
+    doubtful = materialize(
+        judged.join(sure, "tax_year").filter("maybe and (first is null or factor <= first)").select("tax_year", "factor")
+    )
+    base = F.col("base") * F.col("factor").cast("decimal(4,0)") * F.lit("0.001").cast("decimal(3,3)")
+    tax = F.when(base < F.col("floor_amount"), F.col("floor_amount")).when(base > F.col("cap_amount"), F.col("cap_amount")).otherwise(F.round(base, 2))
+    exact = kept.join(broadcast_if_small(doubtful), "tax_year").groupBy("tax_year", "factor").agg(F.sum(tax).alias("new_revenue"))
+    reached = exact.join(broadcast_if_small(known), "tax_year").filter(F.col("new_revenue") * 100 >= target)
+    found = reached.groupBy("tax_year").agg(F.min(F.struct("factor", "new_revenue")).alias("f"))
+    return known.join(found, "tax_year", "left").select(
+        "tax_year", "n_readings", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        (F.col("f.factor") / 1000).cast("decimal(4,3)").alias("factor"), F.col("f.new_revenue").cast("decimal(28,2)").alias("new_revenue"),
+    )
+
+
+def _revenue_by_factor(taxed: DataFrame) -> DataFrame:
+    """(tax_year, factor, about, n_rounded): revenue before rounding, and how many taxes are rounded."""
+    base, floor, cap = F.col("base"), F.col("floor_amount"), F.col("cap_amount")
+    end = F.lit(MOST_FACTOR + 1)
+
+    def first(amount: Column, beyond: bool) -> Column:
+        """The first factor that takes a positive base to the amount, or beyond it."""
+        about = F.least(F.floor(amount * 1000 / F.nullif(base, F.lit(0))), end).cast("long")
+        options = [about + i for i in (-1, 0, 1)]
+        there = [(base * k > amount * 1000) if beyond else (base * k >= amount * 1000) for k in options]
+        found = F.when(there[0], options[0]).when(there[1], options[1]).when(there[2], options[2]).otherwise(about + 2)
+        return F.least(F.greatest(found, F.lit(LEAST_FACTOR)), end)
+
+    start = F.lit(LEAST_FACTOR).cast("long")
+    # A base that isn't positive stays below any floor, and no cap is below it.
+    leaves_floor = F.when(floor.isNull(), start).when(base > 0, first(floor, False)).when(base < floor, end).otherwise(start)
+    meets_cap = F.when(cap.isNotNull() & (base > 0), F.greatest(first(cap, True), leaves_floor)).otherwise(end)
+    nothing = F.lit(0).cast("decimal(18,2)")
+
+    def turn(factor: Column, fixed: Column, grows: int) -> Column:
+        return F.struct(
+            factor.cast("long").alias("factor"), F.coalesce(fixed, nothing).cast("decimal(18,2)").alias("fixed"),
+            (base * grows).cast("decimal(28,8)").alias("growing"), F.lit(grows).alias("n"),
+        )
+
+    turns = F.array(
+        turn(start, F.when(leaves_floor > start, floor), 0), turn(leaves_floor, F.when(leaves_floor > start, -floor), 1),
+        turn(meets_cap, F.when(meets_cap < end, cap), -1),
+    )
+    steps = taxed.select("tax_year", F.explode(turns).alias("t")).groupBy("tax_year", "t.factor").agg(
+        *[F.sum(f"t.{c}").alias(c) for c in ("fixed", "growing", "n")]
+    )
+    factors = taxed.select("tax_year").distinct().withColumn("factor", F.explode(F.sequence(start, F.lit(MOST_FACTOR).cast("long"))))
+    so_far = Window.partitionBy("tax_year").orderBy("factor")  # one row per factor
+    summed = factors.join(steps, ["tax_year", "factor"], "left").select(
+        "tax_year", "factor", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("fixed", "growing", "n")]
+    )
+    about = F.col("fixed").cast("double") + F.col("growing").cast("double") * F.col("factor") / 1000
+    # Doubles carry 15 digits; what they may be off by is added to the taxes in doubt.
+    return summed.select("tax_year", "factor", about.alias("about"), (F.col("n") + 1 + F.abs(about) / 1e9).alias("n_rounded"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _KEY = "lower(trim({}, ' '))"
 _USABLE = "coalesce({0} <> '' AND {0} <> '00000000-0000-0000-0000-000000000000', false)"
@@ -129,3 +212,20 @@ known AS (
 SELECT month, tax_year, CAST(count(*) AS BIGINT) AS n_readings, CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS total_tax
 FROM known WHERE rn = 1 OR NOT usable GROUP BY month, tax_year
 """
+REVENUE_TARGET_SQL = DEDUPE_READINGS_SQL.replace(FEED_CTES, FEED_CTES + ", kept AS (") + """)
+, taxed AS (
+  SELECT a.tax_year, a.base, a.floor_amount, a.cap_amount FROM assessed_corrected a JOIN kept USING (file_name, line_no)
+  WHERE a.tax_year IS NOT NULL AND a.tax IS NOT NULL
+), by_factor AS (
+  SELECT tax_year, f AS factor, count(*) AS n, sum(CASE WHEN b < floor_amount THEN floor_amount WHEN b > cap_amount THEN cap_amount
+         ELSE CAST(round(b, 2) AS DECIMAL(18,2)) END) AS revenue
+  FROM (SELECT t.*, f, CAST(base * CAST(f AS DECIMAL(4,0)) AS DECIMAL(34,8)) * 0.001 AS b FROM taxed t, range(1000, 2001) r(f))
+  GROUP BY 1, 2
+), reached AS (
+  SELECT x.tax_year, min(x.factor) AS factor FROM by_factor x JOIN by_factor o ON o.tax_year = x.tax_year AND o.factor = 1000
+  WHERE x.revenue * 100 >= o.revenue * 105 GROUP BY 1
+)
+SELECT o.tax_year, o.n, o.revenue, CAST(r.factor / 1000 AS DECIMAL(4,3)) AS factor, n.revenue AS new_revenue
+FROM by_factor o LEFT JOIN reached r USING (tax_year) LEFT JOIN by_factor n ON n.tax_year = r.tax_year AND n.factor = r.factor
+WHERE o.factor = 1000
+"""

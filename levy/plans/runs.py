@@ -38,7 +38,7 @@ from levy.policy import AS_WRITTEN, CORRECTED, Policy
 from levy.session import fresh_dir
 from levy.sources.feed import INPUT_FOLDER, INPUT_SUFFIX, RUN_LINE_COLUMNS, Feed, data_lines, file_layouts, quarantined_lines
 from levy.sources.files import read_delivery_folder
-from levy.sources.lookups import Lookups, RawLookups
+from levy.sources.lookups import Lookups, RawLookups, broadcast_if_small
 from levy.plans.feed_sql import FEED_CTES
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,29 @@ def audit_rows(taxes: DataFrame) -> DataFrame:
     )
 
 
+def assessment_tables(feed: Feed, lookups: Lookups, scratch: str, batch_size: int = 1000) -> dict:
+    """Everything that a run stores about the input files of ``feed``, for :meth:`CommittedTables.write`.
+
+    The parsed lines are written once to the new folder ``scratch``, so every
+    table reuses them instead of reparsing; the audit is computed from the
+    taxes as they are stored.
+    """
+    data_lines(feed.feed_files, feed.feed_lines).select(*RUN_LINE_COLUMNS).write.parquet(scratch)
+    lines = feed.feed_files.sparkSession.read.parquet(scratch)
+    rows = fit_to_ledger(assessed_lines(lines, lookups, batch_size))
+    return {
+        "ingest_status": ingest_status_of(file_layouts(feed.feed_files, feed.feed_lines), lines),
+        "quarantine": quarantined_lines(lines),
+        "overflow": overflowing(rows),
+        "taxes": rows.filter("storable").select(
+            *[c for c in TAXES_COLUMNS if c not in ("quantity", "tax")],
+            F.col("consumo").alias("quantity"), F.col("tax_calculada").alias("tax"),
+            "landed_at", "row_index", "tarifa_sobre_consumo", "minimo", "maximo",
+        ),
+        "audit": lambda written: audit_rows(written["taxes"]),
+    }
+
+
 @dataclass
 class RunResult:
     out_dir: str
@@ -102,33 +125,14 @@ def run_assessment(
     All outputs of a run are committed together under ``run_id``: running
     again into the same folder finds the commit and writes nothing, and a
     run cut off before its commit leaves only an unread scratch folder and
-    is redone in full.  The parsed lines and the taxes are written once to
-    the scratch folder, so every output reuses them instead of reparsing,
-    and the audit is computed from the taxes as written.
+    is redone in full.
     """
     store = CommittedTables(spark, f"{out_dir}/committed")
     batch = f"r{run_id}"
     if not store.is_committed(batch):
         lookups = lookups_for(spark, tables_dir, policy)
-        feed = feed or Feed.read(spark, tables_dir)
         scratch = f"{out_dir}/scratch-{uuid.uuid4().hex[:12]}"
-        data_lines(feed.feed_files, feed.feed_lines).select(*RUN_LINE_COLUMNS).write.parquet(f"{scratch}/lines")
-        lines = spark.read.parquet(f"{scratch}/lines")
-        rows = fit_to_ledger(assessed_lines(lines, lookups, batch_size))
-        taxes = rows.filter("storable").select(
-            *[c for c in TAXES_COLUMNS if c not in ("quantity", "tax")],
-            F.col("consumo").alias("quantity"), F.col("tax_calculada").alias("tax"),
-            "landed_at", "row_index", "tarifa_sobre_consumo", "minimo", "maximo",
-        )
-        taxes.write.parquet(f"{scratch}/taxes")
-        written = spark.read.parquet(f"{scratch}/taxes")
-        store.write(batch, {
-            "ingest_status": ingest_status_of(file_layouts(feed.feed_files, feed.feed_lines), lines),
-            "quarantine": quarantined_lines(lines),
-            "overflow": overflowing(rows),
-            "taxes": written,
-            "audit": audit_rows(written),
-        })
+        store.write(batch, assessment_tables(feed or Feed.read(spark, tables_dir), lookups, scratch, batch_size))
     stored = store.read("taxes")
     return RunResult(
         out_dir=out_dir,
@@ -331,19 +335,23 @@ EXPORT_SCHEMA = (
 )
 
 
-def export_by_year_category(rows: DataFrame, root: str, spread: int = 8) -> str:
-    """Write assessed rows as a new version laid out by tax_year and trimmed category.
+def export_by_year_category(rows: DataFrame, root: str, rows_per_file: int = 1_000_000) -> str:
+    """Write assessed rows as a new version laid out by tax_year and trimmed category, in files of even size.
 
-    Rows are shuffled on (tax_year, category, salt) first, with ``spread``
-    salt values per folder: each task then writes into few folders, and a
-    year and category holding most rows is written by ``spread`` tasks, not one.
+    Each year and category is dealt into as many pieces as its number of rows
+    asks for, three quarters of ``rows_per_file`` each, so that chance never
+    fills one up.  Large groups are thus written by many tasks and small ones
+    by one; no file exceeds ``rows_per_file``.
     """
-    out = rows.withColumn("category", F.trim(F.col("category")))
-    salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(spread))
-    laid_out = out.repartition("tax_year", "category", salt)
-    return write_version(
-        laid_out.select(*[c.split()[0] for c in EXPORT_SCHEMA.split(", ")]), root, ["tax_year", "category"]
-    )
+    from levy.operators.ordering import join_null_safe, materialize
+
+    groups = ["tax_year", "category"]
+    category = F.nullif(F.trim(F.col("category")), F.lit(""))
+    out = materialize(rows.withColumn("category", category).select(*[c.split()[0] for c in EXPORT_SCHEMA.split(", ")]))
+    pieces = out.groupBy(*groups).agg(F.ceil(F.count(F.lit(1)) / F.lit(0.75 * rows_per_file)).alias("_pieces"))
+    dealt = join_null_safe(out, broadcast_if_small(pieces), groups)
+    laid_out = dealt.repartition(*groups, F.pmod(F.xxhash64("file_name", "line_no"), F.col("_pieces"))).drop("_pieces")
+    return write_version(laid_out, root, groups, rows_per_file)
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
@@ -364,6 +372,23 @@ def export_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_export(spark, root).select(*ASSESSED_COLUMNS)
 
 
+def export_sized(spark: SparkSession, tables_dir: str, rows_per_file: int = 10_000) -> DataFrame:
+    """Rows, tax and files of each year and category, as found in the exported files."""
+    from levy.operators.assess import ASSESSED_COLUMNS
+
+    root = fresh_dir(spark, "sized-export")
+    export_by_year_category(assessed(spark, tables_dir, CORRECTED).select(*ASSESSED_COLUMNS), root, rows_per_file)
+    files = read_export(spark, root).groupBy("tax_year", "category", F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("tax").alias("tax")
+    )
+    return files.groupBy("tax_year", "category").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum("tax"), F.lit(0)).cast("decimal(28,2)").alias("total_tax"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.max("n").alias("largest_file"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above; see levy.plans.feed_sql.
 _STORABLE = "(quantity IS NULL OR TRY_CAST(quantity AS DECIMAL(10,2)) IS NOT NULL) AND (tax IS NULL OR TRY_CAST(tax AS DECIMAL(10,2)) IS NOT NULL)"
 FIT_SCHEMA_SQL = FEED_CTES + """
@@ -403,3 +428,8 @@ FROM assessed_corrected
 """
 ROW_ID_SQL = FEED_CTES + "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct FROM assessed_corrected"
 
+EXPORT_SIZED_TOTALS_SQL = FEED_CTES + """
+SELECT tax_year, nullif(trim(category, ' '), '') AS category, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS total_tax
+FROM assessed_corrected GROUP BY 1, 2
+"""

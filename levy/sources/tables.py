@@ -4,7 +4,9 @@ A feed folder holds one Parquet dataset per table: the delivered lines
 (``feed_lines``), the file listing (``feed_files``), the three lookup sheets
 (``rates``, ``floors``, ``caps``) and what earlier runs stored
 (``tax_ledger``, ``load_audit``), with the batch each stored row belongs to
-(``ledger_batches``, ``audit_batches``).
+(``ledger_batches``, ``audit_batches``).  Files that were sent again under their
+own name are in ``resent_files`` and ``resent_lines``; ``ledger_backup`` is an
+older copy of the ledger.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ TAX_LEDGER = "tax_ledger"
 LOAD_AUDIT = "load_audit"
 LEDGER_BATCHES = "ledger_batches"
 AUDIT_BATCHES = "audit_batches"
+RESENT_FILES = "resent_files"
+RESENT_LINES = "resent_lines"
+LEDGER_BACKUP = "ledger_backup"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("feed_files", "feed_lines", "rates", "floors", "caps", "tax_ledger", "load_audit",
-          "ledger_batches", "audit_batches")
+          "ledger_batches", "audit_batches", "resent_files", "resent_lines", "ledger_backup")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from levy.plans import assessment, ingest, ledger, reports, revenue, runs
+from levy.plans import assessment, deliveries, ingest, ledger, reports, revenue, runs
 from levy.sources.lookups import LookupValidationError
 from sql_compare import compare, duck
 
@@ -74,6 +74,11 @@ JOBS = {
     "print_statistics": runs,
     "export_partitioned": runs,
     "row_id": runs,
+    "ingest_resent_files": deliveries,
+    "refresh_readings": deliveries,
+    "statistics_per_run": deliveries,
+    "backup_check": ledger,
+    "revenue_target": revenue,
 }
 
 
@@ -93,7 +98,8 @@ def test_job_matches_reference_sql(spark, sf_small, con, name):
 # The odd tables carry nulls, repeated rows and repeated keys.  Their lookup
 # sheets are invalid on purpose, so the feed and ledger side is checked against
 # the clean sheets of the smallest scale, and the lookup side on its own below.
-FEED_AND_LEDGER = ("feed_files", "feed_lines", "tax_ledger", "load_audit", "ledger_batches", "audit_batches")
+FEED_AND_LEDGER = ("feed_files", "feed_lines", "tax_ledger", "load_audit", "ledger_batches", "audit_batches", "resent_files",
+                   "resent_lines", "ledger_backup")
 LOOKUP_SHEETS = ("rates", "floors", "caps")
 
 
