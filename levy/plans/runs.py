@@ -14,18 +14,21 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.functions.keys import is_mergeable_key, record_key
 from levy.operators.assess import assess
 from levy.operators.conform import batch_number
-from levy.operators.ordering import rank_within
+from levy.operators.ordering import join_null_safe, materialize, rank_within
 from levy.operators.sinks import (
     CommittedTables,
     LEDGER_COLUMNS,
+    append,
     append_to_latest,
     fit_to_ledger,
+    is_missing,
     overflowing,
     read_latest,
     stable_row_id,
@@ -214,6 +217,22 @@ def next_audit_rows(audit: DataFrame, start_after: int) -> DataFrame:
     )
 
 
+def _audit_start(spark: SparkSession, audit_root: str, run_id: str) -> tuple[int, bool]:
+    """(the audit id after which the run's own ids begin, whether the run was begun before)."""
+    notes = f"{audit_root.rstrip('/')}/_runs"
+    try:
+        known = spark.read.parquet(notes).filter(F.col("run_id") == run_id).agg(F.min("top").alias("top")).first()["top"]
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        known = None
+    if known is not None:
+        return known, True
+    top = read_latest(spark, audit_root).agg(F.max("id").alias("m")).first()["m"] or 0
+    append(spark.createDataFrame([(run_id, top)], "run_id string, top long").coalesce(1), notes)
+    return top, False
+
+
 def append_run_to_ledger(
     spark: SparkSession, tables_dir: str, ledger_root: str, audit_root: str, run_id: str | None = None,
     reports_dir: str | None = None,
@@ -224,28 +243,30 @@ def append_run_to_ledger(
     new files.  Returns the appended rows with file, line and batch.
 
     Row ids are those of the run: another run over the same files gets new
-    ones, a retry with the same ``run_id`` the same.
+    ones, a retry with the same ``run_id`` the same.  The run notes down where
+    its audit ids begin before it writes anything.  A retry finds the note and
+    adds only what is missing, so a run that was cut off between rows and
+    audit can be finished, and one that was complete changes nothing.
 
     Values too large to store are not appended but listed in ``overflow``
     below ``reports_dir`` (a new folder by default); ``statistics`` there sums
     up the ledger after the run.
     """
-    run = F.lit(run_id or uuid.uuid4().hex)
+    run_id = run_id or uuid.uuid4().hex
     reports_dir = reports_dir or fresh_dir(spark, "ledger-reports")
     staged = fresh_dir(spark, "ledger-append")
     as_written_assessment(spark, tables_dir).write.mode("errorifexists").parquet(staged)
     fitted = spark.read.parquet(staged)
     overflowing(fitted).write.parquet(f"{reports_dir}/overflow")
-    written = ledger_form(fitted.filter("storable")).withColumn("id", uuid_text(F.md5(F.concat_ws("|", run, "id"))))
-    append_to_latest(written.select(*LEDGER_COLUMNS), spark, ledger_root)
-    existing = read_latest(spark, audit_root)
-    top = existing.agg(F.max("id").alias("m")).collect()[0]["m"] or 0
+    written = ledger_form(fitted.filter("storable")).withColumn("id", uuid_text(F.md5(F.concat_ws("|", F.lit(run_id), "id"))))
+    top, is_retry = _audit_start(spark, audit_root, run_id)
     batches = audit_rows(written.withColumnRenamed("tax_calculada", "tax"))
-    append_to_latest(
-        next_audit_rows(batches, top).select("id", "table_name", "count_records", "sum_calculated_tax", "timestamp"),
-        spark,
-        audit_root,
-    )
+    audit = next_audit_rows(batches, top).select("id", "table_name", "count_records", "sum_calculated_tax", "timestamp")
+    for rows, root in ((written.select(*LEDGER_COLUMNS), ledger_root), (audit, audit_root)):
+        if is_retry:
+            rows = rows.join(read_latest(spark, root).select("id"), "id", "left_anti").select(*rows.columns)
+            rows = materialize(rows)  # the table that is read here is about to grow
+        append_to_latest(rows, spark, root)
     summary_statistics_of(read_latest(spark, ledger_root)).write.parquet(f"{reports_dir}/statistics")
     log.info("overflowing values and statistics of the run are in %s", reports_dir)
     return written.drop("landed_at")
@@ -343,8 +364,6 @@ def export_by_year_category(rows: DataFrame, root: str, rows_per_file: int = 1_0
     fills one up.  Large groups are thus written by many tasks and small ones
     by one; no file exceeds ``rows_per_file``.
     """
-    from levy.operators.ordering import join_null_safe, materialize
-
     groups = ["tax_year", "category"]
     category = F.nullif(F.trim(F.col("category")), F.lit(""))
     out = materialize(rows.withColumn("category", category).select(*[c.split()[0] for c in EXPORT_SCHEMA.split(", ")]))

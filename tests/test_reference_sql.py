@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from levy.plans import assessment, deliveries, ingest, ledger, reports, revenue, runs
+from levy.plans import answers, assessment, deliveries, ingest, ledger, reports, revenue, runs
 from levy.sources.lookups import LookupValidationError
 from sql_compare import compare, duck
 
@@ -77,6 +77,7 @@ JOBS = {
     "ingest_resent_files": deliveries,
     "refresh_readings": deliveries,
     "statistics_per_run": deliveries,
+    "answer_deliveries": answers,
     "backup_check": ledger,
     "revenue_target": revenue,
 }
