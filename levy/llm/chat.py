@@ -16,6 +16,7 @@ level by level, so that no task holds more than one run.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import numpy as np
@@ -91,6 +92,14 @@ def path(tables: list[np.ndarray], begin: int, end: int | None = None) -> list[i
     return states[::-1]
 
 
+def without_markers(text: str) -> str:
+    """``text`` with a backslash in whatever looks like a turn marker, so that no text can begin or end a turn.
+
+    Taking one backslash out of each ``<\\|im_`` gives the text back.
+    """
+    return re.sub(r"<(\\*)\|im_", r"<\1\\|im_", text)
+
+
 def render(turns: list[tuple[int | None, str]], begin: int, end: int, last: bool) -> tuple[str, int, int]:
     """(text, turns begun, cost) of a block whose ends are in the given states."""
     states = path([_STEPS[role][0] for role, _ in turns], begin, end)
@@ -161,7 +170,7 @@ def _end_states(tables: DataFrame, n_blocks: int, run_blocks: int) -> DataFrame:
 def _rendered(batches):
     for batch in batches:
         rows = zip(*(batch.column(c).to_pylist() for c in ("turns", "begin", "end", "last")))
-        done = [render([(role_number(t["role"]), t["text"] or "") for t in turns], a, b, last) for turns, a, b, last in rows]
+        done = [render([(role_number(t["role"]), without_markers(t["text"] or "")) for t in turns], a, b, last) for turns, a, b, last in rows]
         texts, begun, costs = zip(*done) if done else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [batch.column("conv_id"), batch.column("block"), pa.array(begun, pa.int64()), pa.array(costs, pa.int64()), pa.array(texts, pa.string())],
@@ -177,7 +186,7 @@ def format_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     repairs cost.  Turns are taken in order of ``turn``, null first; equal
     numbers in order of role and text.  Repeated rows are turns like others
     (and merge).  A role that is null or unknown is replaced, a null text is
-    empty.  Turns without conv_id form one conversation.
+    empty, and turn markers inside a text are made harmless.  Turns without conv_id form one conversation.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
     placed = rank_within(turns.select("conv_id", "turn", "role", "text"), ["conv_id"], ["turn", "role", "text"], "at")

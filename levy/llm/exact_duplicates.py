@@ -12,11 +12,13 @@ from __future__ import annotations
 import hashlib
 import string
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.llm.tables import broadcast_if_small, read_table, store
 from levy.operators.ordering import join_null_safe
+from levy.operators.sinks import is_missing
 from levy.session import fresh_dir
 
 #: Buckets of a new index.  An index that is to hold billions of digests wants thousands.
@@ -29,18 +31,26 @@ def text_digest(text: Column) -> Column:
     return F.sha2(lowered.cast("binary"), 256)
 
 
-def open_index(spark: SparkSession, path: str, buckets: int = BUCKETS) -> str:
-    """Name of the table over the index at ``path``, which is created when missing.
+def open_index(spark: SparkSession, path: str, buckets: int = BUCKETS) -> tuple[str, int]:
+    """(name of the table over the index at ``path``, its number of buckets); a missing index is created.
 
-    The same ``buckets`` must be given each time.
+    ``buckets`` counts for a new index only.  The number is kept with the
+    index, because digests are found in the bucket that they were written to.
     """
+    note = f"{path.rstrip('/')}/_buckets"
+    try:
+        buckets = spark.read.parquet(note).first()[0]
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(note)
     name = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
     place = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{place}'"
     )
-    return name
+    return name, buckets
 
 
 def deduplicate(docs: DataFrame, index_path: str, buckets: int = BUCKETS) -> DataFrame:
@@ -50,11 +60,12 @@ def deduplicate(docs: DataFrame, index_path: str, buckets: int = BUCKETS) -> Dat
     as empty.  Of equal texts in a batch the row with the largest doc_id stays,
     unless the index knows the text already: then ``keep_id`` is the document
     kept at that time.  ``group_size`` counts the batch's rows with the text.
-    A batch that is run again gets the same answer.  Of rows that repeat both
+    A batch that is run again gets the same answer.  Only one batch at a time
+    may use an index.  Of rows that repeat both
     doc_id and text one stays.  A null doc_id is smaller than any number.
     """
     spark = docs.sparkSession
-    index = open_index(spark, index_path, buckets)
+    index, buckets = open_index(spark, index_path, buckets)
     rows = store(
         docs.select("doc_id", F.unhex(text_digest(F.col("text"))).alias("digest"))
         .groupBy("digest", "doc_id").agg(F.count(F.lit(1)).alias("n")),
