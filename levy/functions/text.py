@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 PLAIN_FIELD = r'[^,"]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
-LINE_GRAMMAR = f"^{FIELD}(?:,{FIELD})*+$"
+LINE_GRAMMAR = f"^{FIELD}(?:,{FIELD})*+\\z"
 
 BOM = "\ufeff"
 

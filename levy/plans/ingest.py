@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from levy.operators.conform import READING_COLUMNS, batch_number
 from levy.plans.context import feed_data_lines, feed_readings
 from levy.plans.feed_sql import FEED_CTES, READING_COLS
+from levy.session import fresh_dir
 from levy.sources.feed import (
     FIELD_NAMES,
     FREE_TEXT_COLUMN,
@@ -85,8 +86,11 @@ def ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed data lines of accepted files, with the reason."""
-    return quarantined_lines(feed_data_lines(spark, tables_dir))
+    """Malformed data lines of accepted files, with the reason, written to a table of their own and read back."""
+    path = fresh_dir(spark, "quarantine")
+    bad = quarantined_lines(feed_data_lines(spark, tables_dir))
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
