@@ -9,11 +9,13 @@ listing ``feed_files``.  This module turns it into parsed readings:
 * ``data_lines``: one row per distinct non-empty data line of an input file,
   with a dense ``row_index`` in file order and its parsed fields.
 
-Scale: the line data is shuffled exactly once, on (file_name, line bucket).
-Buckets are fixed ``line_no`` ranges, so a file holding a third of all lines
-is spread over many tasks.  Copy removal, per-bucket counts, the rank within a
-bucket and the join to per-bucket offsets all reuse that one partitioning;
-everything else is per file or per bucket and small next to the lines.
+Scale: lines are split and bound to their columns where they are read, then
+shuffled once, on (file_name, line bucket), to remove copies and number them.
+Only the columns that a job uses take part in that shuffle, and no lines of
+files that are not input.  Buckets are fixed ``line_no`` ranges, so a file
+holding a third of all lines is spread over many tasks.  Row positions need
+the line counts of earlier buckets, which come from line numbers alone; jobs
+that don't use positions don't count.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ INPUT_FOLDER = "incoming"
 INPUT_SUFFIX = ".txt"
 # line_no range handled by one bucket; a bucket never holds more lines.
 BUCKET_SPAN = 1 << 20
+# Layouts of up to this many files are sent to every task (about 100 bytes
+# each); with more files, lines and layouts are joined by shuffle.
+MAX_BROADCAST_FILES = 200_000
 
 
 @dataclass(frozen=True)
@@ -67,19 +72,15 @@ def _header_names(header_line: Column) -> Column:
     return F.when(header_line.isNotNull(), F.transform(raw, strip_quotes))
 
 
-def file_layouts(feed_files: DataFrame, feed_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """One row per input file: header names, column positions and acceptance.
-
-    ``headers`` (file_name, header_line) may be given when the caller already
-    has line 0 of each file; otherwise it is read from ``feed_lines``.
-    """
+def file_layouts(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """One row per input file: header names, column positions and acceptance."""
     names = _header_names(F.col("header_line"))
     lower = F.transform(F.coalesce(F.col("names"), F.array().cast("array<string>")), F.lower)
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     missing = F.array_sort(F.filter(required, lambda r: ~F.array_contains(F.col("lower_names"), r)))
     out = (
         input_files(feed_files)
-        .join(header_lines(feed_lines) if headers is None else headers, "file_name", "left")
+        .join(header_lines(feed_lines), "file_name", "left")
         .withColumn("names", names)
         .withColumn("lower_names", lower)
         .withColumn("header", F.array_join("names", ","))
@@ -99,37 +100,27 @@ LAYOUT_COLUMNS = (
 )
 
 
-def distinct_lines(feed_lines: DataFrame, bucket_span: int = BUCKET_SPAN) -> DataFrame:
-    """Header and non-empty lines, copies removed, numbered inside their bucket.
-
-    Lines are hash-partitioned by (file, bucket) and sorted by line_no inside
-    each bucket.  In that one sorted pass ``dense_rank`` numbers the distinct
-    line numbers, ``lag`` spots repeated copies (dropped), and the header
-    (line 0, always in bucket 0) is kept but not counted, so
-    ``rank_in_bucket`` numbers data lines only.  ``text`` is the line without
-    one trailing CR.  Headers come out of the same scan and shuffle as the
-    data, so the feed is read once.
-    """
-    in_bucket = Window.partitionBy("file_name", "bucket").orderBy("line_no")
-    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    header_first = F.when(F.first("line_no").over(so_far) == 0, 1).otherwise(0)
+def _text_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int) -> DataFrame:
+    """Non-empty data lines of input files, copies included: file_name, line_no, bucket, line, text (without one trailing CR)."""
     return (
-        feed_lines.filter(F.col("line_no") >= 0)
+        feed_lines.filter(F.col("line_no") > 0)
+        .withColumn("text", strip_trailing_cr(F.col("line")))
+        .filter(F.col("text") != "")
+        .join(feed_files.select("file_name"), "file_name", "left_semi")
         .withColumn("bucket", F.floor(F.col("line_no") / F.lit(bucket_span)).cast("long"))
-        # Stated here so every consumer of the shuffle carries the same filter,
-        # and ``text`` is derived after the shuffle, so the header and data
-        # consumers ship the same columns and Spark reuses one exchange.
-        .filter(
-            F.col("bucket").isNotNull() & F.col("file_name").isNotNull()
-            & ((F.col("line_no") == 0) | (strip_trailing_cr(F.col("line")) != ""))
-        )
+    )
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """One row per file and bucket: how many distinct lines the file has in earlier buckets."""
+    per_bucket = (
+        lines.select("file_name", "bucket", "line_no")
         .repartition("file_name", "bucket")
-        .withColumn("text", strip_trailing_cr(F.col("line")))
-        .withColumn("rank_in_bucket", F.dense_rank().over(in_bucket) - header_first)
-        .withColumn("_previous", F.lag("line_no").over(in_bucket))
-        .filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("line_no")))
-        .drop("_previous")
+        .groupBy("file_name", "bucket")
+        .agg(F.count_distinct("line_no").alias("_n"))
     )
+    earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select("file_name", "bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("bucket_offset"))
 
 
 def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int = BUCKET_SPAN) -> DataFrame:
@@ -140,25 +131,18 @@ def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int =
     fields' or 'unbalanced quote'), the bound fields id, anio, destino,
     estrato, consumo and observacion (null on malformed lines and on rejected
     files).
+
+    Counts the file listing, to see whether it may be sent to every task.
     """
-    # Split on the lines' side of the join: filters on the parse result that
-    # Spark pushes into the join condition then refer to this one column
-    # instead of repeating the whole splitting expression.
-    shuffled = distinct_lines(feed_lines, bucket_span)
-    headers = shuffled.filter(F.col("line_no") == 0).select("file_name", F.col("line").alias("header_line"))
-    ranked = shuffled.filter(F.col("line_no") > 0).withColumn("_fields", split_fields(F.col("text")))
-    per_bucket = ranked.groupBy("file_name", "bucket").agg(F.max("rank_in_bucket").cast("long").alias("bucket_lines"))
-    earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        per_bucket.withColumn("bucket_offset", F.coalesce(F.sum("bucket_lines").over(earlier), F.lit(0)))
-        .join(file_layouts(feed_files, feed_lines, headers).select("file_name", *LAYOUT_COLUMNS), "file_name")
-        .drop("bucket_lines")
-    )
-    # The offsets (one row per bucket) are the build side; the lines keep
-    # their (file, bucket) partitioning and are never broadcast or reshuffled.
-    joined = ranked.join(offsets.hint("shuffle_hash"), ["file_name", "bucket"]).withColumn(
-        "row_index", F.col("bucket_offset") + F.col("rank_in_bucket") - 1
-    )
+    files = input_files(feed_files)
+    layouts = file_layouts(feed_files, feed_lines).select("file_name", *LAYOUT_COLUMNS)
+    if files.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
+        files, layouts = F.broadcast(files.select("file_name")), F.broadcast(layouts)
+    lines = _text_lines(files, feed_lines, bucket_span)
+    # Split below the join: filters on the parse result that Spark pushes into
+    # the join condition then refer to this one column instead of repeating
+    # the whole splitting expression.
+    split = lines.withColumn("_fields", split_fields(F.col("text"))).join(layouts, "file_name")
     fields = F.col("_fields")
     n = F.size(fields)
     problem = (
@@ -166,22 +150,27 @@ def data_lines(feed_files: DataFrame, feed_lines: DataFrame, bucket_span: int =
         .when(n < F.col("n_fields"), F.lit("too few fields"))
         .when(n > F.col("n_fields"), F.lit("too many fields"))
     )
-    parsed = joined.select("*", problem.alias("problem"))
+    parsed = split.select("*", problem.alias("problem"))
     usable = F.col("accepted") & F.col("problem").isNull()
-    # Pick each raw field once, then unquote it in a second projection, so
-    # the array lookup is not repeated inside the unquoting expression.
-    raw = parsed.select(
-        "*",
-        *[
-            F.when(usable & (F.col(f"pos_{n}") > 0), F.try_element_at(F.col("_fields"), F.col(f"pos_{n}"))).alias(f"_raw_{n}")
-            for n in (*FIELD_NAMES, FREE_TEXT_COLUMN)
-        ],
-    )
-    parsed = raw.select("*", *[unquote(F.col(f"_raw_{n}")).alias(n) for n in (*FIELD_NAMES, FREE_TEXT_COLUMN)])
-    return parsed.select(
-        "file_name", "line_no", "line", "text", "row_index", "landed_at", "accepted", "n_fields",
+    names = (*FIELD_NAMES, FREE_TEXT_COLUMN)
+    bound = parsed.select(
+        "file_name", "bucket", "line_no", "line", "text", "landed_at", "accepted", "n_fields",
         (F.col("pos_observacion") > 0).alias("has_free_text"), "problem",
-        *FIELD_NAMES, FREE_TEXT_COLUMN,
+        *[F.when(usable & (F.col(f"pos_{c}") > 0), F.try_element_at(fields, F.col(f"pos_{c}"))).alias(c) for c in names],
+    )
+    # In one pass over each sorted bucket, ``lag`` spots repeated copies and
+    # ``dense_rank`` numbers the distinct lines.
+    in_bucket = Window.partitionBy("file_name", "bucket").orderBy("line_no")
+    distinct = (
+        bound.repartition("file_name", "bucket")
+        .withColumn("_rank", F.dense_rank().over(in_bucket))
+        .withColumn("_previous", F.lag("line_no").over(in_bucket))
+        .filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("line_no")))
+    )
+    # A left join with one row per bucket: Spark leaves it out where nobody reads row_index.
+    return distinct.join(_line_counts(lines).hint("shuffle_hash"), ["file_name", "bucket"], "left").select(
+        "file_name", "line_no", "line", "text", (F.col("bucket_offset") + F.col("_rank") - 1).alias("row_index"),
+        "landed_at", "accepted", "n_fields", "has_free_text", "problem", *[unquote(F.col(c)).alias(c) for c in names],
     )
 
 

@@ -88,3 +88,13 @@ def test_row_index_matches_brute_force_on_a_hot_file(spark):
     # the hot file is spread over several buckets, so several tasks share it
     buckets = data_lines(files, lines, bucket_span=512).select(F.floor(F.col("line_no") / 512)).distinct().count()
     assert buckets > 10
+
+
+def test_jobs_shuffle_only_what_they_use(spark):
+    files, lines = _feed(spark)
+    used = parsed_fields(data_lines(files, lines)).select("destino", "consumo")
+    plan = used._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "count(distinct" not in plan
+    shipped = plan.split("RepartitionByExpression")[1].splitlines()[1].split(" AS ")
+    assert {part.split("#")[0] for part in shipped[1:]} == {"destino", "consumo"}
+    assert not any(f"{name}#" in shipped[0] for name in ("line", "text"))
