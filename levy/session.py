@@ -27,10 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage; jobs write their outputs and checkpoints there"
         )
-    root = tempfile.mkdtemp(prefix="levy-work-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="levy-work-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
