@@ -118,6 +118,29 @@ def running_max(df: DataFrame, order: Sequence[str | Column], value: str, name:
     )
 
 
+def with_previous(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str], name: str = "previous"
+) -> DataFrame:
+    """Add ``values`` of the row before each row in its group by ``order``, as a struct; null on a group's first row.
+
+    ``order`` must be unique within a group.  Rows are range-partitioned on
+    (group, order), so the row before a partition's first one is the last one
+    of the partition before it: one row per partition is carried over.
+    """
+    keys = [*group, *order]
+    ranged = _ranged(df, keys)
+    row = F.struct(F.struct(*group).alias("group"), F.struct(*values).alias("row"))
+    last = ranged.groupBy("_part").agg(F.max_by(row, F.struct(*keys)).alias("_last"))
+    carried = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carried"))
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_part").orderBy(*keys)), F.col("_carried"))
+    return (
+        ranged.join(F.broadcast(carried), "_part")  # one row per range partition
+        .withColumn("_before", before)
+        .withColumn(name, F.when(F.col("_before.group").eqNullSafe(F.struct(*group)), F.col("_before.row")))
+        .drop("_part", "_carried", "_before")
+    )
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back.
 

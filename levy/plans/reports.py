@@ -10,7 +10,7 @@ from levy.functions.numbers import exact_quantity, integer_part
 from levy.functions.text import ascii_trim, strip_leading_bom, strip_trailing_cr
 from levy.operators.assess import assess_both, with_bounds
 from levy.operators.conform import READING_COLUMNS
-from levy.operators.ordering import exact_quantiles, join_null_safe, materialize, rank_within, running_max, running_totals
+from levy.operators.ordering import exact_quantiles, join_null_safe, materialize, running_max, running_totals, with_previous
 from levy.plans.context import assessed, feed_data_lines, feed_readings, lookups_for, trimmed_category
 from levy.plans.feed_sql import FEED_CTES, READING_COLS
 from levy.policy import AS_WRITTEN, CORRECTED
@@ -401,18 +401,15 @@ def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent readings whose quantity differs from the previous reading of the record."""
     rows = _keyed(spark, tables_dir).filter(is_mergeable_key(F.col("record_key")))
-    ranked = rank_within(rows, ["record_key"], ["landed_at", "file_name", "line_no"]).select(
-        "record_key", "rank0", "file_name", "line_no", "quantity"
+    columns = ["file_name", "line_no", "quantity"]
+    followed = with_previous(
+        rows.select("record_key", "landed_at", *columns), ["record_key"], ["landed_at", "file_name", "line_no"], columns
     )
-    prev = ranked.select(
-        "record_key", (F.col("rank0") + 1).alias("rank0"),
-        F.col("file_name").alias("previous_file"), F.col("line_no").alias("previous_line_no"),
-        F.col("quantity").alias("previous_quantity"),
-    )
-    return (
-        ranked.join(prev, ["record_key", "rank0"])
-        .filter(~F.col("quantity").eqNullSafe(F.col("previous_quantity")))
-        .select("file_name", "line_no", "record_key", "previous_file", "previous_line_no", "previous_quantity", "quantity")
+    return followed.filter(
+        F.col("previous").isNotNull() & ~F.col("quantity").eqNullSafe(F.col("previous.quantity"))
+    ).select(
+        "file_name", "line_no", "record_key", F.col("previous.file_name").alias("previous_file"),
+        F.col("previous.line_no").alias("previous_line_no"), F.col("previous.quantity").alias("previous_quantity"), "quantity",
     )
 
 
@@ -536,10 +533,11 @@ def file_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files linked, directly or through other files, by sharing record keys."""
     from levy.operators.graph import component_labels
 
-    keyed = _keyed(spark, tables_dir)
-    files = keyed.select("file_name").distinct()
-    pairs = keyed.filter(F.coalesce(is_mergeable_key(F.col("record_key")), F.lit(False))).select("file_name", "record_key")
-    labels = component_labels(pairs, "file_name", "record_key")
+    key = F.when(is_mergeable_key(F.col("record_key")), F.col("record_key"))
+    # Files without usable keys keep a row with a null key.
+    pairs = materialize(_keyed(spark, tables_dir).select("file_name", key.alias("record_key")).distinct())
+    files = pairs.select("file_name").distinct()
+    labels = component_labels(pairs.filter("record_key IS NOT NULL"), "file_name", "record_key")
     grouped = files.join(labels, "file_name", "left").withColumn(
         "group_file", F.coalesce(F.col("label"), F.col("file_name"))
     )

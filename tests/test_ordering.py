@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from levy.operators.graph import component_labels, connected_components
-from levy.operators.ordering import exact_quantiles, rank_within, running_max, running_totals
+from levy.operators.ordering import exact_quantiles, rank_within, running_max, running_totals, with_previous
 
 
 def _rows(seed: int, n: int = 600):
@@ -41,6 +41,17 @@ def test_rank_within_matches_sorting(spark, seed):
     assert got == want
 
 
+def test_previous_row_matches_sorting(spark):
+    rows = _rows(3)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    got = {r["id"]: r["previous"] and tuple(r["previous"]) for r in with_previous(df, ["g", "h"], ["v", "id"], ["h", "id"]).collect()}
+    want, last = {}, {}
+    for i, g, h, _, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        want[i] = last.get((g, h))
+        last[g, h] = (h, i)
+    assert got == want
+
+
 def test_ordering_keeps_every_row_of_a_large_table_with_more_columns(spark):
     rows = spark.range(0, 200_000, numPartitions=9).select(
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("g"),
