@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.llm.tables import broadcast_if_small, read_table, store
@@ -200,6 +200,10 @@ def links_within(sets: list[np.ndarray], percent: int, n_queries: int | None = N
 # --- Spark steps ----------------------------------------------------------------------------------
 
 
+#: Names a row by its document number and text, so that rows which only share their number are told apart.
+ROW_COLUMNS = ("doc_id", "text")
+
+
 def _describe(words: int):
     def run(batches):
         for batch in batches:
@@ -210,8 +214,8 @@ def _describe(words: int):
                     sizes.append(len(s))
                     names.append(set_hash(s))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
-                    ["doc_id", "n_shingles", "set_id"],
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), part.column("_row")],
+                    ["doc_id", "n_shingles", "set_id", "_row"],
                 )
 
     return run
@@ -312,7 +316,7 @@ def _compare(words: int, percent: int):
                         yield decide(names, sets, n_queries)
                     block, names, sets, held, n_queries = (cluster, number), [], [], set(), 0
                 name = set_hash(shingles)
-                # Rows that repeat a document number bring their texts along: equal sets or none.
+                # Rows that are repeated whole bring their texts along.
                 if name is not None and name not in held:
                     held.add(name)
                     names.append(name)
@@ -348,8 +352,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, b
     texts.  Other columns of ``docs`` are ignored.
     """
     texts = docs.select("doc_id", "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     sets = store(
-        texts.mapInArrow(_describe(words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"),
+        texts.withColumn("_row", F.xxhash64(*ROW_COLUMNS)).mapInArrow(
+            _describe(words), f"doc_id {id_type}, n_shingles long, set_id long, _row long"
+        ),
         "shingle-sets",
     )
     keys = texts.mapInArrow(_emit_keys(words, percent, common_shingles(texts, words)), "key long, set_id long")
@@ -379,7 +386,7 @@ def _links_of_candidates(
     # One document stands for each set; its text is fetched once.
     standing = candidates.join(
         sets.groupBy(F.col("set_id").alias("node")).agg(
-            F.min(F.xxhash64("doc_id")).alias("_doc"), F.max("n_shingles").alias("_size")
+            F.min("_row").alias("_row"), F.max("n_shingles").alias("_size")
         ),
         "node",
     )
@@ -388,12 +395,12 @@ def _links_of_candidates(
     )
     placed = store(
         standing.join(sizes, "component").select(
-            F.col("node").alias("set_id"), F.col("component").alias("cluster"), "_doc", "n_blocks",
+            F.col("node").alias("set_id"), F.col("component").alias("cluster"), "_row", "n_blocks",
             F.pmod(F.xxhash64("node"), "n_blocks").alias("block"),
         ),
         "candidate-sets",
     )
-    members = texts.withColumn("_doc", F.xxhash64("doc_id")).join(broadcast_if_small(placed), "_doc").drop("doc_id", "_doc")
+    members = texts.withColumn("_row", F.xxhash64(*ROW_COLUMNS)).join(broadcast_if_small(placed), "_row").drop("doc_id", "_row")
     split = placed.filter("n_blocks > 1").limit(1).count() > 0
     links = _verified_links(members.withColumn("query", F.lit(0)), words, percent)
     if not split:
@@ -406,12 +413,13 @@ def _links_of_candidates(
 def _links_across_blocks(members: DataFrame, links: DataFrame, words: int, percent: int, block_sets: int) -> DataFrame:
     """Adds the links between blocks of the split groups.
 
-    Each round takes up to ``block_sets`` sets per group that lie outside the
+    Each round takes about ``block_sets`` sets per group that lie outside the
     group's largest class and compares them with all its blocks.  A set that
-    has been compared with everything is done, so the rounds end.
+    has been compared with everything is done, so the rounds end.  A hash
+    chooses the sets, so no task has to see a whole group.
     """
     nodes = members.select("set_id", "cluster", "n_blocks").distinct()
-    done = None
+    done, turn = None, 0
     while True:
         classes = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
         open_sets = nodes.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -420,12 +428,13 @@ def _links_across_blocks(members: DataFrame, links: DataFrame, words: int, perce
         waiting = open_sets.join(largest, "cluster").filter("component != _largest")
         if done is not None:
             waiting = waiting.join(done, "set_id", "left_anti")
-        rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("set_id"), "set_id"))
-        queries = store(
-            waiting.withColumn("_rank", rank).filter(F.col("_rank") <= block_sets).select("set_id", "n_blocks"), "queries"
-        )
-        if queries.limit(1).count() == 0:
+        waiting = store(waiting.select("set_id", "cluster", "n_blocks"), "waiting-sets")
+        turns = waiting.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("_turns"))
+        if turns.isEmpty():
             return links
+        turn += 1
+        chosen = F.pmod(F.xxhash64("set_id", F.lit(turn)), "_turns") == 0
+        queries = store(waiting.join(turns, "cluster").filter(chosen).select("set_id", "n_blocks"), "queries")
         asked = members.join(queries.select("set_id"), "set_id", "left_semi")
         everywhere = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
         rows = everywhere.withColumn("query", F.lit(1)).unionByName(members.withColumn("query", F.lit(0)))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from levy.llm import near_duplicates
 from levy.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes, shingle_sets
 from levy.llm.words import word_hashes
 
@@ -93,6 +94,17 @@ def test_classes_equal_those_of_all_pairs(spark, seed, n, percent, block):
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=str) == _classes(rows, n, percent)
 
 
+def test_each_text_is_fetched_once_where_numbers_repeat(spark, monkeypatch):
+    common = " ".join(f"w{i}" for i in range(100))
+    rows = [(i % 3 or None, f"{common} number{i}") for i in range(90)]
+    compared = []
+    verify = near_duplicates._verified_links
+    monkeypatch.setattr(near_duplicates, "_verified_links", lambda rows, *a: compared.append(rows.count()) or verify(rows, *a))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in got.collect()} == {1}
+    assert compared == [90]
+
+
 def test_one_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, "x"), (1, text + " more", "y"), (2, "else", None), (4, None, "z"), (None, text, "n")]
