@@ -138,10 +138,13 @@ def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slice_rows(
     spark: SparkSession, tables_dir: str, file_name: str = SLICE_FILE, start: int = 100, size: int = 1000
 ) -> DataFrame:
-    """Data lines [start, start + size) of one file by position, with their fields."""
-    lines = feed_data_lines(spark, tables_dir).filter(
-        (F.col("file_name") == file_name) & F.col("accepted")
-        & (F.col("row_index") >= start) & (F.col("row_index") < start + size)
+    """Data lines [start, start + size) of one file by position, with their fields.
+
+    Only lines of that file are read and counted.
+    """
+    feed, of_file = Feed.read(spark, tables_dir), F.col("file_name") == file_name
+    lines = data_lines(feed.feed_files.filter(of_file), feed.feed_lines.filter(of_file)).filter(
+        F.col("accepted") & (F.col("row_index") >= start) & (F.col("row_index") < start + size)
     )
     return lines.select("row_index", "line_no", "line", *FIELD_NAMES)
 

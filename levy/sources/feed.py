@@ -54,11 +54,14 @@ class Feed:
         return cls(read_table(spark, tables_dir, FEED_FILES), read_table(spark, tables_dir, FEED_LINES))
 
 
+def is_input() -> Column:
+    """Whether a run must read the file: ``.txt`` (case matters) directly in ``incoming``."""
+    return (F.col("folder") == INPUT_FOLDER) & F.col("file_name").endswith(INPUT_SUFFIX)
+
+
 def input_files(feed_files: DataFrame) -> DataFrame:
-    """Files a run must read: ``.txt`` (case matters) directly in ``incoming``."""
-    return feed_files.filter(
-        (F.col("folder") == INPUT_FOLDER) & F.col("file_name").endswith(INPUT_SUFFIX)
-    ).select("file_name", "landed_at")
+    """Name and arrival of the files that a run must read."""
+    return feed_files.filter(is_input()).select("file_name", "landed_at")
 
 
 def header_lines(feed_lines: DataFrame) -> DataFrame:
