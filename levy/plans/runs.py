@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.functions.keys import is_mergeable_key, record_key
@@ -69,12 +70,43 @@ def assessed_lines(lines: DataFrame, lookups: Lookups, batch_size: int = 1000) -
     ).withColumn("row_id", uuid_text(stable_row_id(F.col("file_name"), F.col("row_index"))))
 
 
-def audit_rows(taxes: DataFrame) -> DataFrame:
-    """One row per written (file, batch): row count and sum of rounded taxes (null adds 0)."""
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """Sum of the rows' hashes: the same in any order, another one when a value changes or moves to another row."""
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])  # a null alone leaves a hash as it is
+    return F.sum(row.cast("decimal(20,0)"))
+
+
+def audit_rows(taxes: DataFrame, content: Sequence[str] = ()) -> DataFrame:
+    """One row per written (file, batch): row count and sum of rounded taxes (null adds 0).
+
+    With ``content`` also a ``fingerprint`` of the values in these columns.
+    """
     return taxes.groupBy("file_name", "batch_no").agg(
         F.lit(TABLE_NAME).alias("table_name"),
         F.count(F.lit(1)).alias("count_records"),
         F.coalesce(F.sum("tax"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("sum_calculated_tax"),
+        *([_fingerprint(content).alias("fingerprint")] if content else []),
+    )
+
+
+def recount(taxes: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each stored batch against its audit row: file_name, batch_no, finding, count_records, sum_calculated_tax.
+
+    ``finding`` is 'agrees', or the first of 'no rows', 'no audit', 'count',
+    'sum' and 'content' that applies; the figures are those of the rows, or
+    of the audit where there are none.  A batch recorded twice gives two rows.
+    """
+    rows, noted = audit_rows(taxes, TAXES_COLUMNS).alias("r"), audit.alias("a")
+    keys = ["file_name", "batch_no"]
+    differs = {c: ~F.col(f"r.{c}").eqNullSafe(F.col(f"a.{c}")) for c in ("count_records", "sum_calculated_tax", "fingerprint")}
+    finding = (
+        F.when(F.col("r.table_name").isNull(), "no rows").when(F.col("a.table_name").isNull(), "no audit")
+        .when(differs["count_records"], "count").when(differs["sum_calculated_tax"], "sum")
+        .when(differs["fingerprint"], "content").otherwise("agrees")
+    )
+    return rows.join(noted, keys, "full").select(
+        *keys, finding.alias("finding"),
+        *[F.coalesce(f"r.{c}", f"a.{c}").alias(c) for c in ("count_records", "sum_calculated_tax")],
     )
 
 
@@ -97,7 +129,7 @@ def assessment_tables(feed: Feed, lookups: Lookups, scratch: str, batch_size: in
             F.col("consumo").alias("quantity"), F.col("tax_calculada").alias("tax"),
             "landed_at", "row_index", "tarifa_sobre_consumo", "minimo", "maximo",
         ),
-        "audit": lambda written: audit_rows(written["taxes"]),
+        "audit": lambda written: audit_rows(written["taxes"], TAXES_COLUMNS),
     }
 
 
@@ -179,6 +211,12 @@ def load_with_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.audit.select("file_name", "batch_no", "table_name", "count_records", "sum_calculated_tax")
 
 
+def recount_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a run, then counts every batch again and compares it with its audit row, content included."""
+    result = run_assessment(spark, tables_dir, fresh_dir(spark, "recount"), CORRECTED)
+    return recount(result.taxes, result.audit)
+
+
 def ledger_form(fitted: DataFrame) -> DataFrame:
     """Fitted assessed rows under the ledger's names and stored types (plus file, line, batch)."""
     return fitted.select(
@@ -431,6 +469,7 @@ SELECT file_name, batch_no, 'taxes' AS table_name, CAST(count(*) AS BIGINT) AS c
        CAST(coalesce(sum(CAST(tax AS DECIMAL(10,2))), 0) AS DECIMAL(20,2)) AS sum_calculated_tax
 FROM assessed_corrected WHERE {_STORABLE} GROUP BY 1, 2
 """
+RECOUNT_BATCHES_SQL = f"SELECT file_name, batch_no, 'agrees' AS finding, count_records, sum_calculated_tax FROM ({LOAD_WITH_AUDIT_SQL})"
 PRINT_STATISTICS_SQL = FEED_CTES + f"""
 , stored AS (
   SELECT tax_calculada FROM tax_ledger

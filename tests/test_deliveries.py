@@ -80,3 +80,21 @@ def test_exported_files_are_of_even_size(spark, sf_small, rows_per_file):
     assert compare([tuple(r)[:4] for r in found], duck(sf_small).execute(runs.EXPORT_SIZED_TOTALS_SQL).fetchall()) == []
     for r in found:
         assert r["largest_file"] <= rows_per_file and r["n_files"] <= 1 + 2 * r["n_rows"] / rows_per_file
+
+
+def test_recount_finds_what_count_and_sum_miss(spark, sf_small, tmp_path):
+    """Deliberately altered copies of a run's taxes: two taxes exchanged, a row lost, a batch lost."""
+    result = runs.run_assessment(spark, sf_small, str(tmp_path))
+    taxes, audit = result.taxes, result.audit
+    assert {r["finding"] for r in runs.recount(taxes, audit).collect()} == {"agrees"}
+    batch = taxes.filter("tax > 0").groupBy("file_name", "batch_no").agg(F.min("tax"), F.max("tax")).filter("min(tax) < max(tax)").first()
+    of_batch = (F.col("file_name") == batch["file_name"]) & (F.col("batch_no") == batch["batch_no"])
+    low, high = (taxes.filter(of_batch).filter(F.col("tax") == t).first() for t in batch[2:])
+    swapped = F.when(F.col("row_id") == low["row_id"], high["tax"]).when(F.col("row_id") == high["row_id"], low["tax"]).otherwise(F.col("tax"))
+    for altered, finding in (
+        (taxes.withColumn("tax", swapped.cast("decimal(10,2)")), "content"),
+        (taxes.filter(F.col("row_id") != low["row_id"]), "count"),
+        (taxes.filter(~of_batch), "no rows"),
+    ):
+        found = runs.recount(altered, audit).filter("finding <> 'agrees'").collect()
+        assert [(r["file_name"], r["batch_no"], r["finding"]) for r in found] == [(*batch[:2], finding)]

@@ -71,6 +71,7 @@ JOBS = {
     "fit_schema": runs,
     "overflow_report": runs,
     "load_with_audit": runs,
+    "recount_batches": runs,
     "print_statistics": runs,
     "export_partitioned": runs,
     "row_id": runs,
