@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.llm.tables import read_table
+from levy.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 NOTHING = len(KINDS)
@@ -33,6 +34,8 @@ SAMPLE = 20_000
 #: Probability from which a word counts as personal data though no pattern matches it.
 SURE = 0.9
 ROUNDS, DAMPING = 30, 0.5
+#: Bytes of text whose words are labelled at once; a longer text is taken alone.
+TOGETHER = 1 << 20
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -186,12 +189,14 @@ def _counted(batches):
     """How often shapes carry labels (link -1) and linked nodes have which labels (link 0 or 1)."""
     seen: Counter = Counter()
     for batch in batches:
-        nodes, links = graph([t or "" for t in batch.column("text").to_pylist()])
-        labels = [n[3] if n[3] >= 0 else NOTHING for n in nodes]
-        # A word that repeats a match is what patterns miss: no evidence that such words are nothing.
-        missed = {x for a, b, kind in links if kind and (labels[a] == NOTHING) != (labels[b] == NOTHING) for x in (a, b) if labels[x] == NOTHING}
-        seen.update((-1, n[4], label) for i, (n, label) in enumerate(zip(nodes, labels)) if i not in missed)
-        seen.update((kind, labels[a], labels[b]) for a, b, kind in links if a not in missed and b not in missed)
+        texts = batch.column("text")
+        for first, end in slices(batch.num_rows, texts, TOGETHER):
+            nodes, links = graph([t or "" for t in texts.slice(first, end - first).to_pylist()])
+            labels = [n[3] if n[3] >= 0 else NOTHING for n in nodes]
+            # A word that repeats a match is what patterns miss: no evidence that such words are nothing.
+            missed = {x for a, b, kind in links if kind and (labels[a] == NOTHING) != (labels[b] == NOTHING) for x in (a, b) if labels[x] == NOTHING}
+            seen.update((-1, n[4], label) for i, (n, label) in enumerate(zip(nodes, labels)) if i not in missed)
+            seen.update((kind, labels[a], labels[b]) for a, b, kind in links if a not in missed and b not in missed)
     rows = [(*key, n) for key, n in seen.items()]
     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], ["link", "a", "b", "n"])
 
@@ -229,8 +234,8 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
+            for first, end in slices(batch.num_rows, batch.column("text"), TOGETHER):
+                part = batch.slice(first, end - first)
                 nodes, links = graph([t or "" for t in part.column("text").to_pylist()])
                 base, every = [[] for _ in range(part.num_rows)], [[] for _ in range(part.num_rows)]
                 chances = label_nodes(nodes, links, of_shape, agreement) if nodes else ()

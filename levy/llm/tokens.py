@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levy.llm.tables import read_table
+from levy.llm.words import slices
 
 #: How texts are split before merging; matches are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -134,8 +135,8 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, decoded: boo
     def run(batches):
         own = codec(path)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first, end in slices(batch.num_rows, batch.column("text")):
+                part = batch.slice(first, end - first)
                 ids = [own.encode(text) for text in _texts(part.column("text"))]
                 columns = [
                     part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
