@@ -67,3 +67,16 @@ def test_a_file_that_lands_in_parts_is_stored_whole(spark, sf_small, tmp_path):
         assert sorted(map(tuple, out.table(name).select(*columns).collect())) == sorted(map(tuple, table.select(*columns).collect()))
     assert out.category_totals().agg(F.sum("n_readings")).first()[0] == 5 + 2500 + 7
     assert out.first_readings().count() == 5 + 900 + 7
+
+
+def test_a_micro_batch_takes_all_files_that_landed(spark, sf_small, tmp_path):
+    """Made-up readings: the number of small files doesn't decide how many micro-batches there are."""
+    rows = [(f"f{n}.txt", "incoming", i, line) for n in range(5) for i, line in enumerate(["id,año,destino,estrato,consumo", f"k{n},2024,Otros,,1"])]
+    lines = spark.createDataFrame(rows, "file_name string, folder string, line_no bigint, line string")
+    lines = lines.withColumn("landed_at", F.lit("2024-05-01").cast("timestamp")).withColumn("n_lines", F.lit(None).cast("long"))
+    for n in range(5):
+        lines.filter(F.col("file_name") == f"f{n}.txt").coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    run_available(spark, str(tmp_path / "landing"), sf_small, str(tmp_path / "stream"))
+    out = IngestOutputs(spark, str(tmp_path / "stream"))
+    assert out.table("taxes").count() == 5
+    assert out.store.committed().count() == 1
