@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levy.plans.ingest import ingest_status_of
+from levy.sources import feed as feed_module
 from levy.sources.feed import data_lines, file_layouts, parsed_fields, quarantined_lines
 
 FILES_SCHEMA = "file_name string, folder string, landed_at timestamp"
@@ -98,3 +99,14 @@ def test_jobs_shuffle_only_what_they_use(spark):
     shipped = plan.split("RepartitionByExpression")[1].splitlines()[1].split(" AS ")
     assert {part.split("#")[0] for part in shipped[1:]} == {"destino", "consumo"}
     assert not any(f"{name}#" in shipped[0] for name in ("line", "text"))
+
+
+def test_many_lines_are_dealt_into_more_tasks(spark, monkeypatch):
+    """Made-up lines: 30 files of 40 lines, where a task should get 10 of them."""
+    monkeypatch.setattr(feed_module, "LINES_PER_TASK", 10)
+    files = spark.createDataFrame([(f"f{n}.txt", "incoming", T0) for n in range(30)], FILES_SCHEMA)
+    text = ["id,año,destino,estrato,consumo", *(f"k{i},2024,Otros,,{i}" for i in range(39))]
+    lines = spark.createDataFrame([(f"f{n}.txt", i, line) for n in range(30) for i, line in enumerate(text)], LINES_SCHEMA)
+    parsed = data_lines(files, lines).select("file_name", "line_no", "id")
+    assert parsed.rdd.getNumPartitions() == 120
+    assert parsed.count() == 30 * 39

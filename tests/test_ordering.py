@@ -41,10 +41,13 @@ def test_rank_within_matches_sorting(spark, seed):
     assert got == want
 
 
-def test_previous_row_matches_sorting(spark):
+@pytest.mark.parametrize("tasks", [0, 40])
+def test_previous_row_matches_sorting(spark, tasks):
     rows = _rows(3)
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    got = {r["id"]: r["previous"] and tuple(r["previous"]) for r in with_previous(df, ["g", "h"], ["v", "id"], ["h", "id"]).collect()}
+    followed = with_previous(df, ["g", "h"], ["v", "id"], ["h", "id"], tasks=tasks)
+    assert not tasks or followed.rdd.getNumPartitions() == tasks
+    got = {r["id"]: r["previous"] and tuple(r["previous"]) for r in followed.collect()}
     want, last = {}, {}
     for i, g, h, _, _ in sorted(rows, key=lambda r: (r[3], r[0])):
         want[i] = last.get((g, h))
