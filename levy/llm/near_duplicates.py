@@ -15,8 +15,8 @@
    passes is decided by intersecting the sorted arrays.  Sets that are
    already connected are not compared again.
 4. A candidate group beyond ``BLOCK_SETS`` is split into blocks.  Sets outside
-   the largest class found so far are then compared with all blocks, a
-   bounded number at a time, until none is left.
+   the largest class found so far are then compared with all blocks, more of
+   them in every round, until none is left.
 
 Memory: a task holds one block of sets.  Nothing is capped or sampled.
 """
@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levy.llm.tables import broadcast_if_small, read_table, store
@@ -39,6 +39,8 @@ from levy.operators.graph import connected_components
 #: Sets that one task compares among themselves at most, and the shingles they hold on average at most.
 BLOCK_SETS = 4096
 MEAN_SHINGLES = 2048
+#: How many times as many sets of a split group each round compares as the one before.
+MORE_SETS = 4
 #: A shingle found in more than one of so many documents is common.
 COMMON = 1000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -413,10 +415,13 @@ def _links_of_candidates(
 def _links_across_blocks(members: DataFrame, links: DataFrame, words: int, percent: int, block_sets: int) -> DataFrame:
     """Adds the links between blocks of the split groups.
 
-    Each round takes about ``block_sets`` sets per group that lie outside the
-    group's largest class and compares them with all its blocks.  A set that
-    has been compared with everything is done, so the rounds end.  A hash
-    chooses the sets, so no task has to see a whole group.
+    Each round takes sets that lie outside their group's largest class and
+    compares them with all its blocks: about ``block_sets`` per group at
+    first, ``MORE_SETS`` times as many in every further round.  What the first
+    ones link need not be compared any more, and a group without a large class
+    still takes few rounds.  A set that has been compared with everything is
+    done, so the rounds end.  A hash chooses the sets and deals them into parts
+    of one block's size, so no task has to see a whole group.
     """
     nodes = members.select("set_id", "cluster", "n_blocks").distinct()
     done, turn = None, 0
@@ -429,19 +434,29 @@ def _links_across_blocks(members: DataFrame, links: DataFrame, words: int, perce
         if done is not None:
             waiting = waiting.join(done, "set_id", "left_anti")
         waiting = store(waiting.select("set_id", "cluster", "n_blocks"), "waiting-sets")
-        turns = waiting.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("_turns"))
+        count = F.count(F.lit(1))
+        turns = waiting.groupBy("cluster").agg(
+            F.ceil(count / (block_sets * MORE_SETS**turn)).alias("_turns"), count.alias("_n")
+        ).withColumn("_parts", F.ceil(F.col("_n") / (F.col("_turns") * block_sets))).drop("_n")
         if turns.isEmpty():
             return links
         turn += 1
         chosen = F.pmod(F.xxhash64("set_id", F.lit(turn)), "_turns") == 0
-        queries = store(waiting.join(turns, "cluster").filter(chosen).select("set_id", "n_blocks"), "queries")
-        asked = members.join(queries.select("set_id"), "set_id", "left_semi")
-        everywhere = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-        rows = everywhere.withColumn("query", F.lit(1)).unionByName(members.withColumn("query", F.lit(0)))
+        part = F.pmod(F.xxhash64(F.lit(turn), "set_id"), "_parts")
+        queries = store(waiting.join(turns, "cluster").filter(chosen).select("set_id", part.alias("_part")), "queries")
+        asked = members.join(queries, "set_id").withColumn("block", _each("n_blocks"))
+        others = members.join(turns.drop("_turns"), "cluster").withColumn("_part", _each("_parts")).drop("_parts")
+        rows = asked.withColumn("query", F.lit(1)).unionByName(others.withColumn("query", F.lit(0)))
+        rows = rows.withColumn("block", F.col("_part") * F.col("n_blocks") + F.col("block"))
         links = store(links.union(_verified_links(rows, words, percent)), "links")
         done = queries.select("set_id") if done is None else done.union(queries.select("set_id"))
 
 
+def _each(count: str) -> Column:
+    """A row for each number from 0 to below the value of ``count``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
 def keep_one_of_each_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each class of near copies, that with the smallest doc_id.
 

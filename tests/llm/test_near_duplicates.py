@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levy.llm import near_duplicates
-from levy.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes, shingle_sets
+from levy.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes, set_hash, shingle_sets
 from levy.llm.words import word_hashes
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -105,6 +105,19 @@ def test_each_text_is_fetched_once_where_numbers_repeat(spark, monkeypatch):
     assert compared == [90]
 
 
+def test_a_split_group_of_unlike_texts_takes_few_rounds(spark, monkeypatch):
+    texts = [" ".join(f"t{i // 2}w{j}" for j in range(50)) + f" end{i % 2}" for i in range(40)]  # 20 pairs of near copies
+    names = [set_hash(s) for s in shingle_sets(pa.array(texts), 5)]
+    rows = [(name, 1, 20, i % 20, text) for i, (name, text) in enumerate(zip(names, texts))]
+    members = spark.createDataFrame(rows, "set_id long, cluster long, n_blocks long, block long, text string")
+    stored, store = [], near_duplicates.store
+    monkeypatch.setattr(near_duplicates, "store", lambda df, label: stored.append(label) or store(df, label))
+    no_links = spark.createDataFrame([], "a long, b long")
+    links = near_duplicates._links_across_blocks(members, no_links, 5, 80, block_sets=2).collect()
+    assert {frozenset((r["a"], r["b"])) for r in links} == {frozenset(names[i : i + 2]) for i in range(0, 40, 2)}
+    assert stored.count("queries") <= 4
+
+
 def test_one_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, "x"), (1, text + " more", "y"), (2, "else", None), (4, None, "z"), (None, text, "n")]
