@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from levy.plans.runs import run_assessment
 from levy.sources.feed import Feed
-from levy.streaming.first_seen import FirstSeen
+from levy.streaming.first_seen import PARTITIONS_PER_CORE, FirstSeen
 from levy.streaming.ingest import LANDED_SCHEMA, IngestOutputs, run_available
 
 
@@ -33,6 +33,19 @@ def test_each_key_is_stored_once_and_only_new_rows_are_read(spark, tmp_path):
     assert sorted(map(tuple, seen.read().collect()), key=str) == sorted(expected.items(), key=str)
 
 
+def test_the_state_of_seen_keys_has_partitions_for_the_cores(spark, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        seen = FirstSeen(spark, str(tmp_path), "k string", "k")
+        seen.add(spark.createDataFrame([("a",), ("b",)], "k string"))
+        seen.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    state = [p for p in (tmp_path / "_checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(state) == PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_a_file_that_lands_in_parts_is_stored_whole(spark, sf_small, tmp_path):
     """Made-up readings: one file in three parts, over three micro-batches, between two whole files."""
     header = "id,año,destino,estrato,consumo"
