@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -23,6 +24,30 @@ def test_unreadable_commit_log_stops_the_write(spark, tmp_path):
     assert len(list(Path(tmp_path, "store", "t", "batch=b1").iterdir())) == 1
 
 
+def test_tables_are_written_at_the_same_time_and_committed_after_all_else(spark, tmp_path):
+    store, rows, told, first = CommittedTables(spark, str(tmp_path)), spark.createDataFrame([(1,), (2,)], "a int"), [], Event()
+
+    def wait() -> None:
+        assert first.wait(60)
+        assert store.committed().isEmpty()
+
+    def on_written(name: str, batch: str) -> None:
+        told.append((name, batch))
+        first.set()
+
+    tables = {"t": rows, "u": rows.filter("a > 1"), "sum": lambda written: written["t"].selectExpr("sum(a) as s")}
+    assert store.write("b1", tables, on_written, meanwhile=wait)
+    assert told == [("t", "b1"), ("u", "b1"), ("sum", "b1")]
+    assert store.read("sum").first()["s"] == 3
+
+    def fail() -> None:
+        raise ValueError("made up for this test")
+
+    with pytest.raises(ValueError):
+        store.write("b2", tables, meanwhile=fail)
+    assert store.read("t").count() == 2
+
+
 def test_a_version_cut_off_half_way_is_never_read(spark, tmp_path):
     root = str(tmp_path / "table")
     write_version(spark.createDataFrame([(1,)], "a int"), root)
