@@ -223,13 +223,22 @@ def _describe(words: int):
     return run
 
 
+def held_by_many(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that at least ``least`` sets hold, and how many do.  Empties the list to save memory."""
+    shingles = np.concatenate(sets)
+    sets.clear()
+    shingles.sort()
+    runs = shingles[least - 1 :] == shingles[: max(len(shingles) - least + 1, 0)]
+    names = np.unique(shingles[: len(runs)][runs])
+    return names, np.searchsorted(shingles, names, "right") - np.searchsorted(shingles, names)
+
+
 def _count_common(words: int):
     """Shingles that are common within some thousand documents, with the number of those that have them."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        names, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= max(2, len(sets) // COMMON)
-        return pa.RecordBatch.from_arrays([pa.array(names[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+        names, counts = held_by_many(sets, max(2, len(sets) // COMMON))
+        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
     def run(batches):
         sets, held = [], 0

@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -40,12 +40,16 @@ class Codec:
         pairs = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.plain = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
         self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
         for token, rank in self.ranks.items():
             self.lengths[rank] = len(token)
         self.part = part
 
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """Encodes a text as one match; only very long runs of white space need it."""
+        return tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
     def encode(self, text: str) -> list[int]:
         return self._encode(text, 0, len(text))
 
@@ -122,6 +126,23 @@ def _texts(column: pa.Array):
         yield value.as_py() or ""
 
 
+def encoded_columns(own: Codec, texts: pa.Array, decoded: bool) -> dict[str, pa.Array]:
+    """n_tokens, token_ids and with ``decoded`` the decoded bytes of each text.
+
+    Lists of tokens take ten times the space of the text, so one text's are
+    held at a time.
+    """
+    counts, ids, plain = [], [], []
+    for text in _texts(texts):
+        tokens = own.encode(text)
+        counts.append(len(tokens))
+        ids.append(np.array(tokens, "<u4").tobytes())
+        if decoded:
+            plain.append(own.decode(tokens))
+    columns = {"n_tokens": pa.array(counts, pa.int64()), "token_ids": pa.array(ids, pa.binary())}
+    return columns | ({"decoded": pa.array(plain, pa.binary())} if decoded else {})
+
+
 def encode_documents(docs: DataFrame, rank_file: str | None = None, decoded: bool = False) -> DataFrame:
     """One row per document: doc_id, n_tokens, token_ids, and with ``decoded`` the bytes they stand for.
 
@@ -137,16 +158,8 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, decoded: boo
         for batch in batches:
             for first, end in slices(batch.num_rows, batch.column("text")):
                 part = batch.slice(first, end - first)
-                ids = [own.encode(text) for text in _texts(part.column("text"))]
-                columns = [
-                    part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                    pa.array([np.array(x, "<u4").tobytes() for x in ids], pa.binary()),
-                ]
-                names = ["doc_id", "n_tokens", "token_ids"]
-                if decoded:
-                    columns.append(pa.array([own.decode(x) for x in ids], pa.binary()))
-                    names.append("decoded")
-                yield pa.RecordBatch.from_arrays(columns, names)
+                columns = encoded_columns(own, part.column("text"), decoded)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns.values()], ["doc_id", *columns])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, token_ids binary" + ", decoded binary" * decoded

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed in one go; a longer word is hashed whole all the same.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

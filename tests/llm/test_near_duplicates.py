@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +128,19 @@ def test_one_of_each_class_stays(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, 4, None}
     assert keep_one_of_each_class(docs.limit(0)).count() == 0
+
+
+def test_counting_common_shingles_takes_little_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 50_000, 2000, np.uint64)) for _ in range(500)]
+    names, counts = np.unique(np.concatenate(sets), return_counts=True)
+    size = sum(s.nbytes for s in sets)
+    tracemalloc.start()
+    try:
+        found = near_duplicates.held_by_many(sets, 30)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[0].tolist() == names[counts >= 30].tolist()
+    assert found[1].tolist() == counts[counts >= 30].tolist()
+    assert peak < 2 * size

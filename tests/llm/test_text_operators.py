@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,3 +230,16 @@ def test_held_out_toxic_texts_are_found(spark):
     assert sum(r["predicted"] == r["toxic"] for r in held) >= 0.97 * len(held)
     none = toxicity.score_documents(table.drop("toxic"), table.select("doc_id", F.lit(0).alias("toxic")))
     assert none.agg(F.max("score")).first()[0] < 0.01
+
+
+def test_encoding_many_texts_does_not_hold_all_their_tokens_as_lists():
+    codec = tokens.codec(tokens.default_rank_file())
+    texts = pa.array([f"{i} of the many short texts that were put together here " * 20 for i in range(2000)])
+    tracemalloc.start()
+    try:
+        columns = tokens.encoded_columns(codec, texts, decoded=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [t.decode() for t in columns["decoded"].to_pylist()] == texts.to_pylist()
+    assert peak < 3 * texts.nbytes
