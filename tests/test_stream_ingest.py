@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import functions as F
 
 from levy.plans.runs import run_assessment
 from levy.sources.feed import Feed
+from levy.streaming import ingest
 from levy.streaming.first_seen import PARTITIONS_PER_CORE, FirstSeen
 from levy.streaming.ingest import LANDED_SCHEMA, IngestOutputs, run_available
 
@@ -93,3 +96,25 @@ def test_a_micro_batch_takes_all_files_that_landed(spark, sf_small, tmp_path):
     out = IngestOutputs(spark, str(tmp_path / "stream"))
     assert out.table("taxes").count() == 5
     assert out.store.committed().count() == 1
+
+
+def test_keys_are_taken_in_while_readings_are_assessed(spark, sf_small, tmp_path, monkeypatch):
+    """Made-up readings."""
+    begun, add, assessed = Event(), FirstSeen.add, ingest.assessed_lines
+
+    def added(seen: FirstSeen, rows) -> None:
+        begun.set()
+        add(seen, rows)
+
+    def after_that(*args):
+        assert begun.wait(30)
+        return assessed(*args)
+
+    monkeypatch.setattr(FirstSeen, "add", added)
+    monkeypatch.setattr(ingest, "assessed_lines", after_that)
+    rows = [("a.txt", "incoming", i, line, None) for i, line in enumerate(["id,año,destino,estrato,consumo", "k1,2024,Otros,,1", "k1,2024,Otros,,2"])]
+    lines = spark.createDataFrame(rows, "file_name string, folder string, line_no bigint, line string, n_lines bigint")
+    lines.withColumn("landed_at", F.lit("2024-05-01").cast("timestamp")).write.parquet(str(tmp_path / "landing"))
+    run_available(spark, str(tmp_path / "landing"), sf_small, str(tmp_path / "stream"))
+    out = IngestOutputs(spark, str(tmp_path / "stream"))
+    assert (out.table("taxes").count(), out.first_readings().count()) == (2, 1)
