@@ -74,6 +74,19 @@ def test_a_run_cut_off_before_its_audit_can_be_finished(spark, sf_small, tmp_pat
         assert batches.count() == counted + written.select("file_name", "batch_no").distinct().count()
 
 
+def test_a_run_stages_only_what_its_steps_read(spark, sf_small, tmp_path):
+    ledger, audit, reports = (str(tmp_path / name) for name in ("ledger", "audit", "reports"))
+    for table, root in (("tax_ledger", ledger), ("load_audit", audit)):
+        write_version(spark.read.parquet(f"{sf_small}/{table}.parquet"), root)
+    written = runs.append_run_to_ledger(spark, sf_small, ledger, audit, reports_dir=reports)
+    staged = spark.read.parquet(*written.inputFiles())
+    assert set(staged.columns) == {*written.columns, "quantity", "tax", "storable"}
+    assert staged.join(written, "id", "left_semi").count() == written.count()  # the ids of the run are stored, too
+    columns = ["file_name", "line_no", "column", "value"]
+    too_large = _rows(runs.overflowing(runs.as_written_assessment(spark, sf_small)), *columns)
+    assert too_large and _rows(spark.read.parquet(f"{reports}/overflow"), *columns) == too_large
+
+
 @pytest.mark.parametrize("rows_per_file", [20, 10_000])
 def test_exported_files_are_of_even_size(spark, sf_small, rows_per_file):
     found = runs.export_sized(spark, sf_small, rows_per_file).collect()
