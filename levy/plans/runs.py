ledger_upsert: assess the feed once and merge it in one shuffle

Symptom: Merging a feed of 0.11 GB was stopped after it had used 0.727 GB of disk; on 0.01 GB the merge shuffled 73 MB.
Evidence: Four branches of the merge each had the new rows in their plan, so lines were parsed, sorted and assessed several times. The feed's lines were scanned five times and the ledger three times.
Fix: Store the assessed rows, then take the newest reading and the first ledger row of each record in one aggregation over both tables. Rows without a record id are matched with the ledger in one outer join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1554 -> 1033 s, shuffle 7.69 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 8.33 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 6633 -> 4131 s, shuffle 46.39 -> 32.48 GB, spill 0.00 -> 0.00 GB, read 34.12 -> 50.10 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 1467 -> 920 s, shuffle 7.69 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 8.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from levy.functions.keys import is_mergeable_key, record_key
 from levy.operators.assess import assess
 from levy.operators.conform import batch_number
-from levy.operators.ordering import join_null_safe, materialize, rank_within
+from levy.operators.ordering import join_null_safe, materialize, rank_within, stored
 from levy.operators.sinks import (
     CommittedTables,
     LEDGER_COLUMNS,
@@ -327,39 +327,39 @@ def merge_into_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     For a key present among the new rows, the reading from the latest landed
     file (then highest line number) wins and the ledger's rows for it are dropped; a
     key only in the ledger keeps its row with the smallest id.  Null, empty
-    and placeholder ids are never merged.  Both reductions are max/min over
-    structs, i.e. partial aggregations that stay cheap for a hot key.
+    and placeholder ids are never merged.  Both tables meet in one shuffle; its
+    max and min over structs are partial aggregations that stay cheap for a hot key.
     """
     cols = list(LEDGER_COLUMNS)
-    new = new_rows.withColumn("_key", record_key(F.col("registro_id")))
-    old = ledger.withColumn("_key", record_key(F.col("registro_id")))
     usable = F.coalesce(is_mergeable_key(F.col("_key")), F.lit(False))
-    winners = new.filter(usable).groupBy("_key").agg(
-        F.max(F.struct("landed_at", "line_no", "file_name", *cols)).alias("r")
-    ).select("_key", *[F.col(f"r.{c}").alias(c) for c in cols])
-    kept_old = (
-        old.filter(usable)
-        .join(winners.select("_key"), "_key", "left_anti")
-        .groupBy("_key")
-        .agg(F.min(F.struct(*cols)).alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    new = new_rows.withColumn("_key", record_key(F.col("registro_id"))).withColumn("_usable", usable)
+    old = ledger.withColumn("_key", record_key(F.col("registro_id"))).withColumn("_usable", usable)
+    fed = new.filter("_usable").select("_key", F.struct("landed_at", "line_no", "file_name", *cols).alias("fed"))
+    kept = old.filter("_usable").select("_key", F.struct(*cols).alias("kept"))
+    by_key = fed.unionByName(kept, allowMissingColumns=True).groupBy("_key").agg(
+        F.max("fed").alias("fed"), F.min("kept").alias("kept")
+    )
+    is_fed = F.col("fed").isNotNull()
+    merged = by_key.select(
+        *[F.when(is_fed, F.col(f"fed.{c}")).otherwise(F.col(f"kept.{c}")).alias(c) for c in cols],
+        F.when(is_fed, F.lit("feed")).otherwise(F.lit("ledger")).alias("origin"),
     )
     # Rows without a usable key are all kept.  Their ids are stable, so a
     # rerun recognises the ones already stored: those are not added twice
     # and keep the origin 'feed'.
-    new_loose = new.filter(~usable).select(*cols)
-    fed_ids = new_loose.select("id").withColumn("_fed", F.lit(True))
-    old_loose = old.filter(~usable).select(*cols).join(fed_ids, "id", "left").select(
-        *cols, F.when(F.col("_fed"), F.lit("feed")).otherwise(F.lit("ledger")).alias("origin")
-    )
-    added_loose = new_loose.join(old.select("id"), "id", "left_anti").withColumn("origin", F.lit("feed"))
-    feed = winners.select(*cols).withColumn("origin", F.lit("feed")).unionByName(added_loose)
-    return feed.unionByName(kept_old.withColumn("origin", F.lit("ledger"))).unionByName(old_loose)
+    loose = new.filter("not _usable").select("id", F.struct(*cols).alias("fed"))
+    stored_ids = old.select("id", F.lit(True).alias("_stored"), F.when(~F.col("_usable"), F.struct(*cols)).alias("kept"))
+    matched = loose.join(stored_ids, "id", "full").filter("_stored is null or kept is not null")
+    row = F.coalesce("kept", "fed")
+    return merged.unionByName(matched.select(
+        *[row[c].alias(c) for c in cols], F.when(is_fed, F.lit("feed")).otherwise(F.lit("ledger")).alias("origin")
+    ))
 
 
 def ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge this feed's assessments into the ledger and write the merged ledger."""
-    merged = merge_into_ledger(read_ledger(spark, tables_dir), as_written_rows(spark, tables_dir))
+    new_rows = stored(as_written_rows(spark, tables_dir))  # the merge reads them twice
+    merged = merge_into_ledger(read_ledger(spark, tables_dir), new_rows)
     root = fresh_dir(spark, "merged-ledger")
     write_version(merged, root)
     return read_latest(spark, root)

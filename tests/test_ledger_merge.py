@@ -55,6 +55,30 @@ def test_merge_is_idempotent(spark):
     assert _rows(once) == _rows(twice)
 
 
+def test_merge_of_odd_rows(spark):
+    """Nulls of a winning reading stay null, ids that come twice stay twice, an id stored for another record is not added."""
+    # Made-up rows: rec-a loses its values, n-5 comes twice without a record id, id-2 is stored for rec-b already.
+    blank = (None,) * 8
+    rows = [
+        ("n-1", "rec-a", *blank, "f1.txt", 1, 1, T), ("n-5", None, *blank, "f1.txt", 2, 1, T), ("n-5", None, *blank, "f1.txt", 2, 1, T),
+        ("id-2", "", *blank, "f1.txt", 3, 1, T), ("id-4", None, *blank, "f1.txt", 4, 1, T),
+    ]
+    merged = merge_into_ledger(_ledger(spark), spark.createDataFrame(rows, NEW))
+    found = sorted((r["id"], r["anio"], r["tax_calculada"], r["origin"]) for r in merged.collect())
+    assert found == [
+        ("id-2", 2023, D("2.00"), "ledger"), ("id-3", 2023, D("1.00"), "ledger"), ("id-4", 2023, D("1.00"), "feed"),
+        ("n-1", None, None, "feed"), ("n-5", None, None, "feed"), ("n-5", None, None, "feed"),
+    ]
+
+
+def test_merge_reads_each_table_twice_at_most(spark, tmp_path):
+    _ledger(spark).write.parquet(str(tmp_path / "ledger"))
+    _new(spark).write.parquet(str(tmp_path / "new"))
+    merged = merge_into_ledger(*(spark.read.parquet(str(tmp_path / name)) for name in ("ledger", "new")))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 4
+
+
 def test_ledger_dedupe_keeps_smallest_id_and_is_stable(spark):
     once = dedupe_ledger(_ledger(spark))
     assert sorted(r["id"] for r in once.collect()) == ["id-0", "id-2", "id-3", "id-4"]
