@@ -74,6 +74,13 @@ def test_a_run_cut_off_before_its_audit_can_be_finished(spark, sf_small, tmp_pat
         assert batches.count() == counted + written.select("file_name", "batch_no").distinct().count()
 
 
+def test_long_files_are_sorted_in_pieces(spark, sf_small, monkeypatch):
+    columns = ["id", "file_name", "line_no", "batch_no", "tax_calculada"]
+    whole = _rows(runs.as_written_rows(spark, sf_small), *columns)
+    monkeypatch.setattr(runs, "RUN_BUCKET_SPAN", 50)  # many pieces a file
+    assert whole and _rows(runs.as_written_rows(spark, sf_small), *columns) == whole
+
+
 def test_a_run_stages_only_what_its_steps_read(spark, sf_small, tmp_path):
     ledger, audit, reports = (str(tmp_path / name) for name in ("ledger", "audit", "reports"))
     for table, root in (("tax_ledger", ledger), ("load_audit", audit)):
